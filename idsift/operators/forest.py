@@ -97,15 +97,21 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
     return nodes
 
 
-def _grow_group(seed: int, features: tuple[str, ...]):
-    def grow(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        tree = int(key[0])
+def _grow_group(seed: int, features: tuple[str, ...], group_col: str | None):
+    def grow(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        tree = int(key[-1])
         psi = int(pdf.shape[0])
         x = pdf[list(features)].to_numpy(dtype=float)
-        rng = np.random.default_rng([int(seed), tree])
+        entropy = [int(seed), tree]
+        if group_col is not None:
+            # Each group gets its own stream of draws, derived from its name.
+            entropy.append(int.from_bytes(str(key[0]).encode("utf-8")[:16].ljust(16, b"\0"), "little"))
+        rng = np.random.default_rng(entropy)
         rows = grow_tree(x, rng, max_depth_for(psi))
         out = pd.DataFrame(rows, columns=["node", "depth", "feature", "threshold", "size", "path_length"])
         out.insert(0, "tree", tree)
+        if group_col is not None:
+            out.insert(0, group_col, key[0])
         out["psi"] = psi
         return out.astype(
             {"tree": "int32", "node": "int64", "depth": "int32", "feature": "int32", "size": "int32", "psi": "int32"}
@@ -120,28 +126,50 @@ def fit_forest_nodes(
     max_samples: int = 256,
     seed: int = 42,
     features: tuple[str, ...] = FEATURES,
+    group_col: str | None = None,
 ) -> DataFrame:
-    """Fit the forest on ``training`` and return its node table (see module docs)."""
+    """Fit the forest on ``training`` and return its node table (see module docs).
+
+    With ``group_col`` (for instance ``id_type``), one independent forest is fitted per value
+    of that column, all in the same jobs; the node table then carries the column.
+    """
     if trees < 1 or max_samples < 1:
         raise ValueError("trees and max_samples must be positive")
+    groups = [group_col] if group_col else []
     feats = [F.col(f).cast("double").alias(f) for f in features]
     ranked = training.select(
-        *feats, hash_uniform(seed, "forest-pool", *training.columns).alias("__h")
-    )
-    pool = ranked.orderBy("__h", *features).limit(trees * max_samples)
-    w = Window.orderBy("__h", *features)
-    whole = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pooled = pool.withColumn("__pos", F.row_number().over(w) - 1).withColumn(
-        "__n", F.count(F.lit(1)).over(whole)
+        *groups, *feats, hash_uniform(seed, "forest-pool", *training.columns).alias("__h")
     )
+    order = ["__h", *features]
+    limit = trees * max_samples
+    if group_col:
+        # Per-group top-k; Spark plans it as a window group limit, so each task keeps at
+        # most ``limit`` rows per group before the shuffle.
+        by_rank = Window.partitionBy(group_col).orderBy(*order)
+        pooled = ranked.withColumn("__pos", F.row_number().over(by_rank) - 1).where(
+            F.col("__pos") < limit
+        )
+        whole = Window.partitionBy(group_col)
+        pooled = pooled.withColumn("__n", F.count(F.lit(1)).over(whole))
+    else:
+        pool = ranked.orderBy(*order).limit(limit)
+        whole = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        pooled = pool.withColumn("__pos", F.row_number().over(Window.orderBy(*order)) - 1).withColumn(
+            "__n", F.count(F.lit(1)).over(whole)
+        )
     n, pos = F.col("__n"), F.col("__pos")
     psi = F.least(n, F.lit(max_samples))
     member = F.filter(
         F.sequence(F.lit(0), F.lit(trees - 1)),
         lambda t: F.pmod(pos - F.floor(t * n / F.lit(trees)).cast("long"), n) < psi,
     )
-    assigned = pooled.select(F.explode(member).alias("tree"), *features)
-    return assigned.groupBy("tree").applyInPandas(_grow_group(seed, tuple(features)), NODE_SCHEMA)
+    assigned = pooled.select(*groups, F.explode(member).alias("tree"), *features)
+    schema = NODE_SCHEMA
+    if group_col:
+        schema = T.StructType([T.StructField(group_col, T.StringType(), True)] + NODE_SCHEMA.fields)
+    return assigned.groupBy(*groups, "tree").applyInPandas(
+        _grow_group(seed, tuple(features), group_col), schema
+    )
 
 
 @dataclass
@@ -236,3 +264,51 @@ def fit_forest(
     """Fit on executors and collect the bounded node table into a :class:`ForestModel`."""
     nodes = fit_forest_nodes(training, trees, max_samples, seed, features)
     return ForestModel.from_node_table(nodes, features)
+
+
+@dataclass
+class ForestSet:
+    """One fitted forest per group value (for instance per identifier type)."""
+
+    models: dict
+    group_col: str = "id_type"
+    features: tuple[str, ...] = FEATURES
+
+    @classmethod
+    def from_node_table(
+        cls, nodes: DataFrame, group_col: str = "id_type", features: tuple[str, ...] = FEATURES
+    ) -> "ForestSet":
+        """Collect a grouped node table (bounded by groups x trees x nodes per tree)."""
+        pdf = nodes.toPandas()
+        models = {
+            g: ForestModel.from_nodes(part.drop(columns=[group_col]), features)
+            for g, part in pdf.groupby(group_col, sort=True)
+        }
+        return cls(models, group_col, tuple(features))
+
+    def proba_column(self, spark: SparkSession) -> Column:
+        """``anomaly_proba`` from the row's own group model; NULL for groups without one."""
+        models = spark.sparkContext.broadcast(self.models)
+
+        @F.pandas_udf("double")
+        def proba(
+            g: pd.Series, a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series, e: pd.Series
+        ) -> pd.Series:
+            x = np.column_stack([s.to_numpy(dtype=float, na_value=np.nan) for s in (a, b, c, d, e)])
+            x = np.nan_to_num(x, nan=0.0)
+            out = np.full(x.shape[0], np.nan)
+            keys = g.to_numpy(dtype=object)
+            for key, model in models.value.items():
+                mask = keys == key
+                if mask.any():
+                    out[mask] = model.anomaly_proba(x[mask])
+            return pd.Series(out)
+
+        cols = [F.col(f).cast("double") for f in self.features]
+        ok = F.col(self.group_col).isin(*self.models.keys())
+        for c in cols:
+            ok = ok & c.isNotNull() & ~F.isnan(c)
+        return F.when(ok, proba(F.col(self.group_col), *cols))
+
+    def score(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("anomaly_proba", self.proba_column(df.sparkSession))

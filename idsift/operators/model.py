@@ -42,16 +42,21 @@ def training_sample(
     return cands.where(hash_uniform(seed, "training-sample", *cands.columns) < F.lit(float(rate)))
 
 
-def scaler_fit(training: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+def scaler_fit(
+    training: DataFrame, features: tuple[str, ...] = FEATURES, group_col: str | None = None
+) -> DataFrame:
     """Mean and population standard deviation of each feature over the training rows.
 
-    One row per feature; no rows when the training set is empty.
+    One row per feature (per group value when ``group_col`` is given); no rows when the
+    training set is empty.
     """
+    groups = [group_col] if group_col else []
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in features:
         aggs += [F.avg(f).alias(f"__mean_{f}"), F.stddev_pop(f).alias(f"__sd_{f}")]
-    stats = training.agg(*aggs).where(F.col("__rows") > 0)
+    stats = (training.groupBy(*groups) if groups else training.groupBy()).agg(*aggs).where(F.col("__rows") > 0)
     stacked = stats.select(
+        *groups,
         F.explode(
             F.array(
                 *[
@@ -64,26 +69,54 @@ def scaler_fit(training: DataFrame, features: tuple[str, ...] = FEATURES) -> Dat
                     for f in features
                 ]
             )
-        ).alias("s")
+        ).alias("s"),
     )
-    return stacked.select("s.feature", "s.rows", "s.mean", "s.stddev")
+    return stacked.select(*groups, "s.feature", "s.rows", "s.mean", "s.stddev")
+
+
+def scaler_stats(stats: DataFrame, group_col: str | None = None) -> dict:
+    """Collect the statistics: ``{feature: (mean, stddev)}``, or ``{(group, feature): ...}``.
+
+    The table has one row per feature and group, so this is model-sized.
+    """
+    out = {}
+    for r in stats.collect():
+        key = (r[group_col], r["feature"]) if group_col else r["feature"]
+        out[key] = (r["mean"], r["stddev"])
+    return out
 
 
-def scaler_stats(stats: DataFrame) -> dict[str, tuple[float, float]]:
-    """Collect the (feature -> (mean, stddev)) statistics; at most one row per feature."""
-    return {r["feature"]: (r["mean"], r["stddev"]) for r in stats.collect()}
+def _scaled(col: Column, mean: float, sd: float | None) -> Column:
+    sd = 1.0 if sd is None or sd == 0.0 else float(sd)
+    return (col - F.lit(float(mean))) / F.lit(sd)
 
 
 def scaler_apply(
-    df: DataFrame, stats: dict[str, tuple[float, float]], features: tuple[str, ...] = FEATURES
+    df: DataFrame,
+    stats: dict,
+    features: tuple[str, ...] = FEATURES,
+    group_col: str | None = None,
 ) -> DataFrame:
-    """``(x - mean) / stddev`` for each feature; a zero deviation counts as 1. NULL stays NULL."""
-    missing = [f for f in features if f not in stats]
-    if missing:
-        raise ValueError(f"no scaling statistics for {missing}")
+    """``(x - mean) / stddev`` for each feature; a zero deviation counts as 1. NULL stays NULL.
+
+    With ``group_col``, each row uses its own group's statistics; rows of a group without
+    statistics get NULL features.
+    """
     cols = {}
-    for f in features:
-        mean, sd = stats[f]
-        sd = 1.0 if sd is None or sd == 0.0 else float(sd)
-        cols[f] = (F.col(f) - F.lit(float(mean))) / F.lit(sd)
+    if group_col is None:
+        missing = [f for f in features if f not in stats]
+        if missing:
+            raise ValueError(f"no scaling statistics for {missing}")
+        for f in features:
+            cols[f] = _scaled(F.col(f), *stats[f])
+    else:
+        groups = sorted({g for g, _ in stats})
+        for f in features:
+            expr = None
+            for g in groups:
+                mean, sd = stats[(g, f)]
+                branch = _scaled(F.col(f), mean, sd)
+                cond = F.col(group_col) == F.lit(g)
+                expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
+            cols[f] = expr if expr is not None else F.lit(None).cast("double")
     return df.withColumns(cols)
