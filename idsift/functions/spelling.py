@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idsift.session import spread_for_cpu
+
 # Code points are below 2^21, so (offset, code point) pairs pack into one long.
 _CODE_POINT_SPACE = 1 << 21
 
@@ -131,6 +133,7 @@ def with_spelling_features(
     also get NULL features, which bounds the quadratic cost of the last two.
     """
     codes_col = "__codes"
+    df = spread_for_cpu(df)
     keep = F.col(text).isNotNull()
     if max_length is not None:
         keep = keep & (F.length(F.col(text)) <= F.lit(int(max_length)))

@@ -23,6 +23,7 @@ Scoring
 from __future__ import annotations
 
 import math
+from functools import reduce
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idsift.functions.random import hash_uniform
+from idsift.session import ship_package, spread_for_cpu
 from idsift.types import FEATURES
 
 EULER_GAMMA = 0.5772156649015329
@@ -127,11 +129,12 @@ def fit_forest_nodes(
     seed: int = 42,
     features: tuple[str, ...] = FEATURES,
     group_col: str | None = None,
+    group_values: list[str] | tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Fit the forest on ``training`` and return its node table (see module docs).
 
-    With ``group_col`` (for instance ``id_type``), one independent forest is fitted per value
-    of that column, all in the same jobs; the node table then carries the column.
+    With ``group_col`` (for instance ``id_type``) and its ``group_values``, one independent
+    forest is fitted per value, all in the same job; the node table then carries the column.
     """
     if trees < 1 or max_samples < 1:
         raise ValueError("trees and max_samples must be positive")
@@ -142,21 +145,24 @@ def fit_forest_nodes(
     )
     order = ["__h", *features]
     limit = trees * max_samples
-    if group_col:
-        # Per-group top-k; Spark plans it as a window group limit, so each task keeps at
-        # most ``limit`` rows per group before the shuffle.
-        by_rank = Window.partitionBy(group_col).orderBy(*order)
-        pooled = ranked.withColumn("__pos", F.row_number().over(by_rank) - 1).where(
-            F.col("__pos") < limit
-        )
-        whole = Window.partitionBy(group_col)
-        pooled = pooled.withColumn("__n", F.count(F.lit(1)).over(whole))
-    else:
-        pool = ranked.orderBy(*order).limit(limit)
+
+    def pool(rows: DataFrame) -> DataFrame:
+        # A bounded top-k by hash rank: each task keeps its best ``limit`` rows.
+        top = rows.orderBy(*order).limit(limit)
         whole = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        pooled = pool.withColumn("__pos", F.row_number().over(Window.orderBy(*order)) - 1).withColumn(
+        return top.withColumn("__pos", F.row_number().over(Window.orderBy(*order)) - 1).withColumn(
             "__n", F.count(F.lit(1)).over(whole)
         )
+
+    if group_col:
+        if group_values is None:
+            raise ValueError("group_values are required with group_col")
+        if not group_values:
+            raise EmptyTrainingSample("no groups to fit")
+        pools = [pool(ranked.where(F.col(group_col) == F.lit(g))) for g in group_values]
+        pooled = reduce(DataFrame.unionByName, pools)
+    else:
+        pooled = pool(ranked)
     n, pos = F.col("__n"), F.col("__pos")
     psi = F.least(n, F.lit(max_samples))
     member = F.filter(
@@ -164,10 +170,14 @@ def fit_forest_nodes(
         lambda t: F.pmod(pos - F.floor(t * n / F.lit(trees)).cast("long"), n) < psi,
     )
     assigned = pooled.select(*groups, F.explode(member).alias("tree"), *features)
+    ship_package(training.sparkSession)
     schema = NODE_SCHEMA
     if group_col:
         schema = T.StructType([T.StructField(group_col, T.StringType(), True)] + NODE_SCHEMA.fields)
-    return assigned.groupBy(*groups, "tree").applyInPandas(
+    # At most trees x max_samples rows per group: spread them so trees grow in parallel.
+    tasks = max(1, min(trees * len(group_values or [1]), assigned.sparkSession.sparkContext.defaultParallelism))
+    spread = assigned.repartition(tasks, *groups, "tree")
+    return spread.groupBy(*groups, "tree").applyInPandas(
         _grow_group(seed, tuple(features), group_col), schema
     )
 
@@ -232,6 +242,7 @@ class ForestModel:
     def proba_column(self, spark: SparkSession) -> Column:
         """A Column computing ``anomaly_proba`` from the feature columns; NULL if any is
         NULL or NaN. The model is shipped once per executor as a broadcast variable."""
+        ship_package(spark)
         model = spark.sparkContext.broadcast(self)
 
         @F.pandas_udf("double")
@@ -251,7 +262,7 @@ class ForestModel:
     def score(self, df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         """Add ``anomaly_proba`` to every row of ``df``."""
         spark = spark or df.sparkSession
-        return df.withColumn("anomaly_proba", self.proba_column(spark))
+        return spread_for_cpu(df).withColumn("anomaly_proba", self.proba_column(spark))
 
 
 def fit_forest(
@@ -288,6 +299,7 @@ class ForestSet:
 
     def proba_column(self, spark: SparkSession) -> Column:
         """``anomaly_proba`` from the row's own group model; NULL for groups without one."""
+        ship_package(spark)
         models = spark.sparkContext.broadcast(self.models)
 
         @F.pandas_udf("double")
@@ -311,4 +323,4 @@ class ForestSet:
         return F.when(ok, proba(F.col(self.group_col), *cols))
 
     def score(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("anomaly_proba", self.proba_column(df.sparkSession))
+        return spread_for_cpu(df).withColumn("anomaly_proba", self.proba_column(df.sparkSession))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from idsift.session import ship_package
 from idsift.operators.graph import count_neighbours_of_types, edges_of_type
 
 
@@ -105,6 +106,7 @@ def approx_top_hubs(
     reaches ``0.75 * min_share`` of ``N``, which returns every key at or above ``min_share``
     and none below ``min_share / 2`` while that bound is below ``min_share / 4``.
     """
+    ship_package(edges.sparkSession)
     summaries = edges.select("id", "id_type").mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("id", "id_type", "is_total").agg(F.sum("count").alias("approx_rows"))
     # The merged summaries are bounded (counters x partitions rows), so one window over all

@@ -159,6 +159,7 @@ class ScoreRun:
                 seed=p.seed,
                 features=FEATURES,
                 group_col="id_type",
+                group_values=self.id_types,
             )
             return nodes
 

@@ -75,3 +75,50 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
+
+
+def spread_for_cpu(df, min_partitions: int | None = None):
+    """Give a CPU-heavy stage at least one task per core.
+
+    Small inputs (a one-file table, a stage table read back) arrive as a single split, which
+    would run expensive per-row work on one core. When ``df`` has fewer partitions than the
+    cluster's default parallelism it is spread round-robin; large inputs, which already have
+    many splits, pass through untouched.
+    """
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Pandas UDFs refer to functions of this package by module name, so executors must be able
+    to import it. When the package is not installed on the executors, it is zipped once per
+    application and added with ``addPyFile`` (the same mechanism as ``--py-files``).
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    zip_dir = tempfile.mkdtemp(prefix="idsift-pyfiles-")
+    zip_path = os.path.join(zip_dir, "idsift.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(app)
