@@ -184,10 +184,8 @@ class ScoreRun:
             r["id_type"]
             for r in self.properties().where(complete_features()).select("id_type").distinct().collect()
         }
-        fitted = {
-            r["id_type"]
-            for r in self.spark.read.parquet(self.path("model")).select("id_type").distinct().collect()
-        }
+        schema = T.StructType([T.StructField("id_type", T.StringType())] + NODE_SCHEMA.fields)
+        fitted = {r["id_type"] for r in self._read("model", schema).select("id_type").distinct().collect()}
         missing = sorted(scorable - fitted)
         if missing:
             raise EmptyTrainingSample(

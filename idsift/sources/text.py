@@ -9,6 +9,7 @@ empty and NULL stays NULL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _EXACT = {
@@ -40,15 +41,27 @@ def write_csv(
     )
 
 
+# A quoted empty field is read as this marker and turned back into an empty string, because
+# the reader would otherwise treat it like an unquoted empty field, which means NULL.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
     """Read CSV with a fixed schema bound by position (header names are not used)."""
-    return (
+    raw = (
         spark.read.schema(schema)
         .options(**{k: v for k, v in _EXACT.items() if k not in ("quoteAll", "emptyValue")})
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_MARK)
         .option("header", str(bool(header)).lower())
         .option("enforceSchema", "true")
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    cols = []
+    for field in schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        cols.append(c.alias(field.name))
+    return raw.select(*cols)
