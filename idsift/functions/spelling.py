@@ -20,10 +20,11 @@ is quadratic in the length instead of cubic.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idsift.session import spread_for_cpu
+from idsift.session import ship_package, spread_for_cpu
 
 # Code points are below 2^21, so (offset, code point) pairs pack into one long.
 _CODE_POINT_SPACE = 1 << 21
@@ -121,37 +122,78 @@ def repetitions(codes: Column) -> Column:
     return F.when(n < 3, F.lit(0.0)).otherwise(_let(suffixes, total).cast("double"))
 
 
+_FEATURE_NAMES = ("frequency", "alternating", "periodicity", "repetitions")
+_BATCH_SCHEMA = "frequency double, alternating double, periodicity double, repetitions double"
+
+
+def _batch_udf():
+    from idsift.functions.spelling_batch import spelling_batch
+
+    @F.pandas_udf(_BATCH_SCHEMA)
+    def batch_features(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(spelling_batch(texts.tolist()), columns=list(_FEATURE_NAMES))
+
+    return batch_features
+
+
 def with_spelling_features(
     df: DataFrame,
     text: str,
     prefix: str = "",
     max_length: int | None = None,
+    engine: str = "batch",
 ) -> DataFrame:
     """Add ``frequency``, ``alternating``, ``periodicity`` and ``repetitions`` of column ``text``.
 
     NULL text gives NULL features. With ``max_length``, texts longer than that many code points
     also get NULL features, which bounds the quadratic cost of the last two.
+
+    ``engine='batch'`` (the default) computes texts of up to
+    :data:`idsift.functions.spelling_batch.MAX_LENGTH` code points a whole Arrow batch at a
+    time with NumPy, and longer texts with the Spark expressions of this module;
+    ``engine='jvm'`` uses the Spark expressions for every row. Both give identical values.
     """
-    codes_col = "__codes"
+    from idsift.functions.spelling_batch import MAX_LENGTH
+
     df = spread_for_cpu(df)
     keep = F.col(text).isNotNull()
     if max_length is not None:
         keep = keep & (F.length(F.col(text)) <= F.lit(int(max_length)))
-    staged = df.withColumn(codes_col, F.when(keep, code_points(text)))
+    codes_col = "__codes"
+    if engine == "jvm":
+        staged = df.withColumn(codes_col, F.when(keep, code_points(text)))
+        long_rows = F.lit(True)
+    elif engine == "batch":
+        ship_package(df.sparkSession)
+        long_rows = F.length(F.col(text)) > F.lit(MAX_LENGTH)
+        staged = df.withColumn(codes_col, F.when(keep & long_rows, code_points(text))).withColumn(
+            "__batch", _batch_udf()(F.when(keep & ~long_rows, F.col(text)))
+        )
+    else:
+        raise ValueError(f"unknown engine {engine!r}; use 'batch' or 'jvm'")
     codes = F.col(codes_col)
-    feats = {
-        f"{prefix}frequency": frequency(codes),
-        f"{prefix}alternating": alternating(codes),
-        f"{prefix}periodicity": periodicity(codes),
-        f"{prefix}repetitions": repetitions(codes),
+    exprs = {
+        "frequency": frequency(codes),
+        "alternating": alternating(codes),
+        "periodicity": periodicity(codes),
+        "repetitions": repetitions(codes),
     }
-    feats = {k: F.when(codes.isNotNull(), v) for k, v in feats.items()}
-    return staged.withColumns(feats).drop(codes_col)
-
-
-def spelling_features(df: DataFrame, text: str, max_length: int | None = None) -> DataFrame:
+    feats = {}
+    for name, jvm_value in exprs.items():
+        if engine == "jvm":
+            value = jvm_value
+        else:
+            value = F.when(long_rows, jvm_value).otherwise(F.col(f"__batch.{name}"))
+        feats[f"{prefix}{name}"] = F.when(keep, value)
+    out = staged.withColumns(feats).drop(codes_col)
+    return out.drop("__batch") if engine == "batch" else out
+
+
+def spelling_features(
+    df: DataFrame, text: str, max_length: int | None = None, engine: str = "batch"
+) -> DataFrame:
     """Alias of :func:`with_spelling_features` without a prefix."""
-    return with_spelling_features(df, text, max_length=max_length)
+    return with_spelling_features(df, text, max_length=max_length, engine=engine)
 
 
 def weighted_variance(values: Column, total: Column) -> Column:

@@ -109,10 +109,13 @@ def approx_top_hubs(
     ship_package(edges.sparkSession)
     summaries = edges.select("id", "id_type").mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("id", "id_type", "is_total").agg(F.sum("count").alias("approx_rows"))
-    # The merged summaries are bounded (counters x partitions rows), so one window over all
-    # of them is cheap; it carries the row total to every key.
+    # At most 1 / (0.75 * min_share) keys can reach the threshold, since estimates sum to at
+    # most N, so keeping the ``counters`` largest estimates loses none; the window then runs
+    # over at most counters + 1 rows and carries the row total to every key.
+    keys = merged.where(~F.col("is_total")).orderBy(F.col("approx_rows").desc()).limit(counters)
+    total = merged.where(F.col("is_total"))
     everything = Window.partitionBy()
-    with_n = merged.withColumn(
+    with_n = keys.unionByName(total).withColumn(
         "n", F.sum(F.when(F.col("is_total"), F.col("approx_rows"))).over(everything)
     ).where(~F.col("is_total"))
     return with_n.where(F.col("approx_rows") >= F.lit(0.75 * min_share) * F.col("n")).select(

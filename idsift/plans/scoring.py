@@ -194,11 +194,12 @@ class ScoreRun:
             )
 
     def training_scores(self) -> DataFrame:
-        """Scores of the training-sample rows (recomputed from the stored model)."""
-        forests = self.forests()
-        return forests.score(self.model_inputs(self.training())).select(
-            "id", "id_type", "anomaly_proba"
-        )
+        """Scores of the training-sample rows, written once as a stage of their own."""
+        path = f"{self.out}/training_scores"
+        if not stage_complete(self.spark, path):
+            scored = self.forests().score(self.model_inputs(self.training()))
+            write_stage(scored.select("id", "id_type", "anomaly_proba"), path, partition_by=["id_type"])
+        return self.spark.read.schema(SCORES_SCHEMA).parquet(path).select(*SCORES_SCHEMA.fieldNames())
 
 
 def score_edges(

@@ -8,6 +8,7 @@ folder when that setting is unset; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 
@@ -77,15 +78,37 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
+_NARROW_NODES = {
+    "Project",
+    "Filter",
+    "LogicalRelation",
+    "LocalRelation",
+    "LogicalRDD",
+    "SubqueryAlias",
+    "Generate",
+    "DataSourceV2Relation",
+}
+
+
+def _is_narrow(df) -> bool:
+    """True when the optimised plan only scans, filters and projects (no shuffle)."""
+    try:
+        nodes = json.loads(df._jdf.queryExecution().optimizedPlan().toJSON())
+    except Exception:
+        return False
+    return all(str(n.get("class", "")).rsplit(".", 1)[-1] in _NARROW_NODES for n in nodes)
+
+
 def spread_for_cpu(df, min_partitions: int | None = None):
     """Give a CPU-heavy stage at least one task per core.
 
-    Small inputs (a one-file table, a stage table read back) arrive as a single split, which
-    would run expensive per-row work on one core. When ``df`` has fewer partitions than the
-    cluster's default parallelism it is spread round-robin; large inputs, which already have
-    many splits, pass through untouched.
+    A small table read from storage arrives as a single split, which would run expensive
+    per-row work on one core. When ``df`` is such a scan (no shuffle in its plan, so counting
+    its splits runs nothing) and has fewer splits than the default parallelism, it is spread
+    round-robin. Large inputs, which already have many splits, and shuffled inputs, which AQE
+    sizes, pass through untouched.
     """
-    if df.isStreaming:
+    if df.isStreaming or not _is_narrow(df):
         return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:

@@ -160,3 +160,33 @@ def test_approx_count_quantiles(spark):
         hi = sum(1 for x in values if x <= v)
         assert lo <= (q + 0.01) * n and hi >= (q - 0.01) * n
     assert [v for _, v in qs] == sorted(v for _, v in qs)
+
+
+@pytest.mark.parametrize("q", [0.0, 0.37, 0.9, 0.999, 1.0])
+def test_exact_quantile_matches_numpy(spark, q):
+    rnd = np.random.default_rng(8)
+    a = np.round(rnd.random(20000), 3)  # many ties
+    b = rnd.normal(size=3000)
+    rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("c", 1.5), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r[0]: (r[1], r[2]) for r in scores.quantile_by_group(df, "v", q, "g", band_rows=200).collect()}
+    assert got["a"] == (20000, pytest.approx(np.quantile(a, q), rel=1e-12))
+    assert got["b"] == (3000, pytest.approx(np.quantile(b, q), rel=1e-12))
+    assert got["c"] == (1, 1.5)
+
+
+def test_evaluate_scores_with_coarse_buckets(spark):
+    rnd = random.Random(9)
+    s = [(f"i{i}", "gaid", round(rnd.random(), 4)) for i in range(300)]
+    labels = [(i, t, int(rnd.random() < 0.4)) for i, t, _ in s]
+    pos = [p for (_, _, p), (_, _, l) in zip(s, labels) if l == 1]
+    neg = [p for (_, _, p), (_, _, l) in zip(s, labels) if l == 0]
+    auc = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+    for bits in (2, 6, 20):
+        got = scores.evaluate_scores(
+            spark.createDataFrame(s, SCORE_SCHEMA),
+            spark.createDataFrame(labels, "id string, id_type string, label int"),
+            ("gaid",),
+            resolution_bits=bits,
+        ).collect()
+        assert got[0]["auc"] == pytest.approx(auc, rel=1e-12)

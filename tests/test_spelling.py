@@ -37,20 +37,25 @@ EXPECTED = {
 FEATURES = ["frequency", "alternating", "periodicity", "repetitions"]
 
 
-def _features(spark, values):
+def _features(spark, values, engine="batch"):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, s string")
-    rows = spelling_features(df, "s").orderBy("k").collect()
+    rows = spelling_features(df, "s", engine=engine).orderBy("k").collect()
     return [tuple(r[f] for f in FEATURES) for r in rows]
 
 
-def test_expected_values(spark):
-    got = _features(spark, list(EXPECTED))
+ENGINES = ["batch", "jvm"]
+
+
+@pytest.mark.parametrize("engine", ENGINES)
+def test_expected_values(spark, engine):
+    got = _features(spark, list(EXPECTED), engine)
     for (value, want), have in zip(EXPECTED.items(), got):
         assert have == pytest.approx(want, rel=1e-12, abs=1e-12), value
 
 
-def test_null_text_gives_null_features(spark):
-    assert _features(spark, [None]) == [(None, None, None, None)]
+@pytest.mark.parametrize("engine", ENGINES)
+def test_null_text_gives_null_features(spark, engine):
+    assert _features(spark, [None], engine) == [(None, None, None, None)]
 
 
 def test_length_limit_gives_null_features(spark):
@@ -69,18 +74,30 @@ ALPHABET = list("abcAB01@-. \n,\"'") + ["я", "ж", "́", "é", "​", "Ａ", "
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=24), min_size=1, max_size=150))
 def test_features_match_definitions(spark, values):
     got = _features(spark, values)
+    assert got == _features(spark, values, "jvm")
     for v, have in zip(values, got):
         want = (brute.frequency(v), brute.alternating(v), brute.periodicity(v), brute.repetitions(v))
         assert have == pytest.approx(want, rel=1e-12, abs=1e-12), repr(v)
 
 
-def test_long_periodic_text(spark):
+@pytest.mark.parametrize("engine", ENGINES)
+def test_long_periodic_text(spark, engine):
     v = "4b063db2" * 40 + "x"
-    got = _features(spark, [v])[0]
+    got = _features(spark, [v], engine)[0]
     want = (brute.frequency(v), brute.alternating(v), brute.periodicity(v), brute.repetitions(v))
     assert got == pytest.approx(want, rel=1e-12)
 
 
+def test_texts_beyond_the_batch_limit_use_spark_expressions(spark):
+    from idsift.functions.spelling_batch import MAX_LENGTH
+
+    v = ("ab" * MAX_LENGTH)[: MAX_LENGTH + 7]
+    got = _features(spark, [v, "abcdd"])
+    assert got[0] == pytest.approx((brute.frequency(v), brute.alternating(v), brute.periodicity(v),
+                                    brute.repetitions(v)), rel=1e-12)
+    assert got[1] == pytest.approx((0.24, 0.1875, 0.0, 0.0))
+
+
 def test_weighted_variance_of_array(spark):
     df = spark.createDataFrame([([1, 1, 1, 2], 5), ([], 0), ([3], 3)], "v array<int>, n int")
     got = [r[0] for r in df.select(weighted_variance(F.col("v"), F.col("n"))).collect()]
