@@ -251,7 +251,8 @@ def score_requests(spark: SparkSession, tables_dir: str, output_dir: str | None
     model_in = feats.withColumn("link_count", F.col("neighbours")).withColumn(
         "neighbours", F.col("neighbours").cast("double")
     )
-    scored = run.forests().score(run.model_inputs(model_in))
+    forests = run.forests()
+    scored = forests.score(run.model_inputs(model_in).select("request_id", "id", "id_type", "link_count", *forests.features))
     return scored.select(
         "request_id", "id", "id_type", F.col("link_count").alias("neighbours"), "anomaly_proba"
     )

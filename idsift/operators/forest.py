@@ -260,9 +260,8 @@ class ForestModel:
         return F.when(ok, proba(*cols))
 
     def score(self, df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-        """Add ``anomaly_proba`` to every row of ``df``."""
-        spark = spark or df.sparkSession
-        return spread_for_cpu(df).withColumn("anomaly_proba", self.proba_column(spark))
+        """Add ``anomaly_proba`` to every row of ``df`` (NULL when a feature is NULL or NaN)."""
+        return ForestSet({None: self}, None, self.features).score(df)
 
 
 def fit_forest(
@@ -323,4 +322,39 @@ class ForestSet:
         return F.when(ok, proba(F.col(self.group_col), *cols))
 
     def score(self, df: DataFrame) -> DataFrame:
-        return spread_for_cpu(df).withColumn("anomaly_proba", self.proba_column(df.sparkSession))
+        """Add ``anomaly_proba`` to every row of ``df`` with the row's group model.
+
+        Rows of a group without a model, or with a NULL or NaN feature, get NULL. The models
+        are broadcast once; each Arrow batch is walked down the trees with NumPy inside
+        ``mapInPandas``, a plan node of its own, so the feature columns it reads are
+        materialised by the operator below it.
+        """
+        spark = df.sparkSession
+        ship_package(spark)
+        models = spark.sparkContext.broadcast(self.models)
+        features = list(self.features)
+        group_col = self.group_col
+        schema = T.StructType(
+            [f for f in df.schema.fields if f.name != "anomaly_proba"]
+            + [T.StructField("anomaly_proba", T.DoubleType(), True)]
+        )
+        names = schema.fieldNames()
+
+        def apply(batches):
+            for pdf in batches:
+                x = np.column_stack(
+                    [pd.to_numeric(pdf[f], errors="coerce").to_numpy(dtype=float, na_value=np.nan) for f in features]
+                ) if len(pdf) else np.zeros((0, len(features)))
+                ok = np.isfinite(x).all(axis=1) if len(pdf) else np.zeros(0, dtype=bool)
+                out = np.full(len(pdf), np.nan)
+                keys = pdf[group_col].to_numpy(dtype=object) if group_col else None
+                for key, model in models.value.items():
+                    mask = ok if group_col is None else ok & (keys == key)
+                    if mask.any():
+                        out[mask] = model.anomaly_proba(x[mask])
+                proba = pd.array(out, dtype="Float64")
+                proba[np.isnan(out)] = pd.NA
+                pdf = pdf.assign(anomaly_proba=proba)
+                yield pdf[names]
+
+        return spread_for_cpu(df).mapInPandas(apply, schema)
