@@ -97,7 +97,7 @@ def lookup_neighbours(
 
 def attach_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct request with the stored count of its exact (id, id_type)."""
-    reqs = lookup.unique_requests(tables.requests(spark, tables_dir)).select("request_id", "id", "id_type")
+    reqs = lookup.unique_requests(tables.requests(spark, tables_dir), ["request_id", "id", "id_type"])
     joined = lookup.attach_neighbours(reqs, tables.counts(spark, tables_dir))
     return joined.select("request_id", "id", "id_type", "neighbours_number")
 

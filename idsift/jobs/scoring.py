@@ -230,7 +230,7 @@ def evaluate_scores(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def request_features(requests: DataFrame, neighbours: DataFrame) -> DataFrame:
     """Requests once each with spelling features and their graph link count (0 if none)."""
-    reqs = unique_requests(requests).select("request_id", "id", "id_type")
+    reqs = unique_requests(requests, ["request_id", "id", "id_type"])
     joined = reqs.join(neighbours.select("id", "id_type", "neighbours_number"), ["id", "id_type"], "left")
     staged = joined.withColumns(
         {

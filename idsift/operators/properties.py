@@ -62,7 +62,7 @@ def properties_from_counts_text(counts: DataFrame) -> DataFrame:
 
 def profile_ids(requests: DataFrame, counts: DataFrame) -> DataFrame:
     """Each distinct request with its normalised and cleared id, features and stored count."""
-    reqs = unique_requests(requests).select("request_id", "id", "id_type")
+    reqs = unique_requests(requests, ["request_id", "id", "id_type"])
     staged = reqs.withColumns(
         {
             "normalized": normalize_id("id", "id_type"),

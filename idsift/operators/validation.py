@@ -12,7 +12,9 @@ from idsift.types import ALL_TYPES
 
 def id_families(requests: DataFrame) -> DataFrame:
     """Each distinct request labelled device, human or unknown by its exact type."""
-    return unique_requests(requests).select("request_id", "id_type", id_family("id_type").alias("family"))
+    return unique_requests(requests, ["request_id", "id_type"]).select(
+        "request_id", "id_type", id_family("id_type").alias("family")
+    )
 
 
 def device_id_matches(values: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def request_coverage(requests: DataFrame, edges: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("__known", F.lit(True))
     )
-    reqs = unique_requests(requests).select("request_id", "id", "id_type", "channel")
+    reqs = unique_requests(requests, ["request_id", "id", "id_type", "channel"])
     joined = reqs.join(sources, ["id", "id_type"], "left")
     return (
         joined.groupBy("channel")
