@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idsift.sources.tables import read_table
+from idsift.sources.tables import edges_by_position, read_table
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full edge table (six columns: the four edge strings and the two timestamps)."""
-    return read_table(spark, tables_dir, "id_edges")
+    """The edge table: the four edge strings bound by position, then the two timestamps."""
+    return edges_by_position(read_table(spark, tables_dir, "id_edges"), keep_rest=True)
 
 
 def counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,8 +60,11 @@ def properties_from_counts_text(counts: DataFrame) -> DataFrame:
     return feats.select(*PROPERTY_COLUMNS)
 
 
-def profile_ids(requests: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each distinct request with its normalised and cleared id, features and stored count."""
+def profile_ids(requests: DataFrame, counts: DataFrame | None, with_features: bool = True) -> DataFrame:
+    """Each distinct request with its normalised and cleared id, features and stored count.
+
+    With ``with_features=False`` the four features and the count are NULL.
+    """
     reqs = unique_requests(requests, ["request_id", "id", "id_type"])
     staged = reqs.withColumns(
         {
@@ -69,6 +72,11 @@ def profile_ids(requests: DataFrame, counts: DataFrame) -> DataFrame:
             "cleared": clear_id("id", "id_type"),
         }
     )
+    if not with_features:
+        nulls = {f: F.lit(None).cast("double") for f in SPELLING_FEATURES}
+        return staged.withColumns(nulls).withColumn(
+            "neighbours_number", F.lit(None).cast("long")
+        ).select("request_id", "id", "id_type", "normalized", "cleared", *SPELLING_FEATURES, "neighbours_number")
     feats = with_spelling_features(staged, "cleared")
     with_counts = attach_neighbours(feats, counts)
     return with_counts.select(

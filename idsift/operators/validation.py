@@ -29,10 +29,16 @@ def email_matches(values: DataFrame) -> DataFrame:
     return ids.select("id", email_match("id").alias("is_email"))
 
 
-def validate_ids(ids: DataFrame) -> DataFrame:
-    """Distinct non-NULL (id, id_type) pairs with ``is_valid`` and the failure ``reason``."""
+def validate_ids(ids: DataFrame, strict: bool = False) -> DataFrame:
+    """Distinct non-NULL (id, id_type) pairs with ``is_valid`` and the failure ``reason``.
+
+    With ``strict``, the job fails on the first invalid identifier instead.
+    """
     pairs = ids.where(F.col("id").isNotNull() & F.col("id_type").isNotNull()).select("id", "id_type").distinct()
     reason = invalid_reason("id", "id_type")
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("invalid identifier ("), reason, F.lit("): "), F.col("id")))
+        reason = F.when(reason.isNull(), reason).otherwise(failure.cast("string"))
     return pairs.select("id", "id_type", reason.isNull().alias("is_valid"), reason.alias("reason"))
 
 

@@ -202,6 +202,23 @@ class ScoreRun:
         return self.spark.read.schema(SCORES_SCHEMA).parquet(path).select(*SCORES_SCHEMA.fieldNames())
 
 
+def export_csv(run: "ScoreRun", folder: str, header: bool = False, mode: str = "errorifexists") -> None:
+    """Write the run's neighbours, properties and scores tables of each type as CSV files
+    named ``neighbours_number_<type>.csv``, ``properties_<type>.csv`` and
+    ``anomaly_probas_<type>.csv``, columns in the declared order."""
+    from idsift.sources.text import write_csv
+
+    tables = [
+        ("neighbours_number", run.neighbours(), NEIGHBOURS_SCHEMA.fieldNames()),
+        ("properties", run.properties(), PROPERTIES_SCHEMA.fieldNames()),
+        ("anomaly_probas", run.scores(), SCORES_SCHEMA.fieldNames()),
+    ]
+    for id_type in run.id_types:
+        for name, df, cols in tables:
+            part = df.where(F.col("id_type") == F.lit(id_type))
+            write_csv(part, f"{folder}/{name}_{id_type}.csv", columns=cols, header=header, mode=mode)
+
+
 def score_edges(
     spark: SparkSession,
     edges: DataFrame,

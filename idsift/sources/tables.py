@@ -22,15 +22,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def edges_by_position(df: DataFrame) -> DataFrame:
-    """Bind the first four columns to the edge schema by position, as strings, values unchanged."""
+def edges_by_position(df: DataFrame, keep_rest: bool = False) -> DataFrame:
+    """Bind the first four columns to the edge schema by position, as strings, values unchanged.
+
+    With ``keep_rest``, columns after the fourth (such as event and arrival times) are kept
+    under their own names.
+    """
     if len(df.columns) < len(EDGE_COLUMNS):
         raise ValueError(
             f"an edge table needs at least {len(EDGE_COLUMNS)} columns, got {df.columns}"
         )
-    return df.select(
-        [F.col(f"`{src}`").cast("string").alias(dst) for src, dst in zip(df.columns, EDGE_COLUMNS)]
-    )
+    head = [F.col(f"`{src}`").cast("string").alias(dst) for src, dst in zip(df.columns, EDGE_COLUMNS)]
+    rest = [F.col(f"`{c}`") for c in df.columns[len(EDGE_COLUMNS):]] if keep_rest else []
+    return df.select(*head, *rest)
 
 
 def read_edges(spark: SparkSession, path: str, fmt: str = "parquet", header: bool = True) -> DataFrame:

@@ -133,3 +133,24 @@ def test_attach_neighbours_exact_keys(spark):
 @pytest.mark.parametrize("text,expected", [("1", 1), ("-0", 0), ("00", 0)])
 def test_parse_count_small(spark, text, expected):
     assert _one(spark, parse_count, [text]) == [expected]
+
+
+def test_strict_validation_fails_on_invalid_ids(spark):
+    ok = spark.createDataFrame([("a@b.c", "email"), ("x", "login")], "id string, id_type string")
+    assert validation.validate_ids(ok, strict=True).count() == 2
+    bad = spark.createDataFrame([("not-an-email", "email")], "id string, id_type string")
+    with pytest.raises(Exception, match="invalid identifier"):
+        validation.validate_ids(bad, strict=True).collect()
+
+
+def test_attach_without_counts_gives_one(spark):
+    ids = spark.createDataFrame([(1, "a", "login")], "request_id long, id string, id_type string")
+    assert [r["neighbours_number"] for r in lookup.attach_neighbours(ids, None).collect()] == [1]
+
+
+def test_profile_without_features(spark):
+    from idsift.operators.properties import profile_ids
+
+    reqs = spark.createDataFrame([(1, "AB-cd", "idfa", "signup")], "request_id long, id string, id_type string, channel string")
+    row = profile_ids(reqs, None, with_features=False).collect()[0]
+    assert (row["normalized"], row["cleared"], row["frequency"], row["neighbours_number"]) == ("AB-CD", "ABCD", None, None)
