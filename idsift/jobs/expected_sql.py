@@ -334,6 +334,22 @@ SELECT id, id_type, sum(v)::BIGINT AS links,
 FROM v GROUP BY id, id_type
 """
 
+NEIGHBOUR_IN_DEGREE_SQL = """
+SELECT neighbour_id, neighbour_id_type, count(*) AS links,
+       count(DISTINCT CASE WHEN id IS NOT NULL THEN (id, id_type) END) AS sources
+FROM id_edges WHERE neighbour_id IS NOT NULL AND neighbour_id_type IS NOT NULL
+GROUP BY neighbour_id, neighbour_id_type
+"""
+
+NORMALIZED_PROPERTIES_IDFA_SQL = f"""
+SELECT normalized, id_type, frequency, alternating, periodicity, repetitions, neighbours_number::DOUBLE AS neighbours
+FROM ({_features(
+    "SELECT upper(id) AS normalized, id_type, count(*) AS neighbours_number, "
+    "replace(upper(id), '-', '') AS cleared FROM id_edges "
+    "WHERE id_type = 'idfa' AND id IS NOT NULL GROUP BY upper(id), id_type"
+)})
+"""
+
 # Query name -> SQL, for the jobs whose result these statements define exactly.
 EXPECTED_SQL = {
     "feature_frequency": FEATURE_FREQUENCY_SQL,
@@ -378,4 +394,6 @@ EXPECTED_SQL = {
     "invalid_id_rates": INVALID_ID_RATES_SQL,
     "request_coverage": REQUEST_COVERAGE_SQL,
     "neighbour_type_mix": NEIGHBOUR_TYPE_MIX_SQL,
+    "neighbour_in_degree": NEIGHBOUR_IN_DEGREE_SQL,
+    "normalized_properties": NORMALIZED_PROPERTIES_IDFA_SQL,
 }

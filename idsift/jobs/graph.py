@@ -78,6 +78,11 @@ def neighbour_only_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.neighbour_only_ids(tables.edges(spark, tables_dir))
 
 
+def neighbour_in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct sources linking to each identifier seen as a neighbour."""
+    return graph.neighbour_in_degree(tables.edges(spark, tables_dir))
+
+
 def neighbour_type_mix(spark: SparkSession, tables_dir: str, id_type: str = "login") -> DataFrame:
     """Links per source id broken down by the neighbour's type."""
     return graph.neighbour_type_mix(tables.edges(spark, tables_dir), id_type)

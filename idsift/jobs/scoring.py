@@ -42,6 +42,11 @@ def capped_properties(
     return properties.id_properties(tables.edges(spark, tables_dir), id_type, max_length=max_length)
 
 
+def normalized_properties(spark: SparkSession, tables_dir: str, id_type: str = "idfa") -> DataFrame:
+    """Properties of one type keyed by the normalised id (case variants merged)."""
+    return properties.normalized_properties(tables.edges(spark, tables_dir), id_type)
+
+
 def build_properties(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the stored neighbours table into the properties table, row for row, and write it."""
     out = output_dir or new_run_dir(spark, "properties")

@@ -190,3 +190,19 @@ def link_variance(edges: DataFrame) -> DataFrame:
     exact = F.try_subtract(F.try_multiply(n, s3), F.try_multiply(s2, s2)) / F.try_multiply(n, n)
     approx = F.col("s3d") / n - (F.col("s2d") / n) * (F.col("s2d") / n)
     return sums.select("id", "id_type", "links", F.coalesce(exact, approx).alias("link_variance"))
+
+
+def neighbour_in_degree(edges: DataFrame) -> DataFrame:
+    """Inbound side of the graph: per exact (neighbour_id, neighbour_id_type), neither NULL,
+    the rows linking to it and its distinct non-NULL source ids.
+
+    The scoring run only counts outbound rows; hub neighbours show up here.
+    """
+    return (
+        edges.where(F.col("neighbour_id").isNotNull() & F.col("neighbour_id_type").isNotNull())
+        .groupBy("neighbour_id", "neighbour_id_type")
+        .agg(
+            F.count(F.lit(1)).alias("links"),
+            F.count_distinct(F.when(F.col("id").isNotNull(), F.struct("id", "id_type"))).alias("sources"),
+        )
+    )

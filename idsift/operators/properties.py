@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from idsift.functions.counts import parse_decimal
 from idsift.functions.identifiers import clear_id, normalize_id
 from idsift.functions.spelling import with_spelling_features
-from idsift.operators.graph import count_neighbours, count_neighbours_of_types
+from idsift.operators.graph import count_neighbours, count_neighbours_of_types, normalized_neighbour_counts
 from idsift.operators.lookup import attach_neighbours, unique_requests
 from idsift.types import ALL_TYPES, FEATURES, SPELLING_FEATURES
 
@@ -125,3 +125,20 @@ def feature_summary(properties: DataFrame) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
+
+
+def normalized_properties(edges: DataFrame, id_type: str, max_length: int | None = None) -> DataFrame:
+    """Properties keyed by the normalised id, so the case variants of a device id get one row.
+
+    Rows of ``id_type`` with a non-NULL id are counted per normalised id; spelling features are
+    measured on the cleared form of the normalised id.
+    """
+    counts = normalized_neighbour_counts(edges, id_type)
+    staged = counts.withColumn("__cleared", clear_id("normalized", "id_type"))
+    feats = with_spelling_features(staged, "__cleared", max_length=max_length)
+    return feats.select(
+        "normalized",
+        "id_type",
+        *SPELLING_FEATURES,
+        F.col("neighbours_number").cast("double").alias("neighbours"),
+    )

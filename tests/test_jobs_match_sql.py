@@ -50,6 +50,8 @@ JOBS = {
     "invalid_id_rates": graph.invalid_id_rates,
     "request_coverage": graph.request_coverage,
     "neighbour_type_mix": graph.neighbour_type_mix,
+    "neighbour_in_degree": graph.neighbour_in_degree,
+    "normalized_properties": scoring.normalized_properties,
 }
 
 
