@@ -28,7 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -239,26 +239,6 @@ class ForestModel:
     def anomaly_proba(self, x: np.ndarray) -> np.ndarray:
         return (1.0 + self.isolation_score(x)) / 2.0
 
-    def proba_column(self, spark: SparkSession) -> Column:
-        """A Column computing ``anomaly_proba`` from the feature columns; NULL if any is
-        NULL or NaN. The model is shipped once per executor as a broadcast variable."""
-        ship_package(spark)
-        model = spark.sparkContext.broadcast(self)
-
-        @F.pandas_udf("double")
-        def proba(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series, e: pd.Series) -> pd.Series:
-            x = np.column_stack([s.to_numpy(dtype=float, na_value=np.nan) for s in (a, b, c, d, e)])
-            x = np.nan_to_num(x, nan=0.0)
-            return pd.Series(model.value.anomaly_proba(x))
-
-        if len(self.features) != 5:
-            raise ValueError("the scoring column expects five features")
-        cols = [F.col(f).cast("double") for f in self.features]
-        ok = F.lit(True)
-        for c in cols:
-            ok = ok & c.isNotNull() & ~F.isnan(c)
-        return F.when(ok, proba(*cols))
-
     def score(self, df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         """Add ``anomaly_proba`` to every row of ``df`` (NULL when a feature is NULL or NaN)."""
         return ForestSet({None: self}, None, self.features).score(df)
@@ -296,31 +276,6 @@ class ForestSet:
         }
         return cls(models, group_col, tuple(features))
 
-    def proba_column(self, spark: SparkSession) -> Column:
-        """``anomaly_proba`` from the row's own group model; NULL for groups without one."""
-        ship_package(spark)
-        models = spark.sparkContext.broadcast(self.models)
-
-        @F.pandas_udf("double")
-        def proba(
-            g: pd.Series, a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series, e: pd.Series
-        ) -> pd.Series:
-            x = np.column_stack([s.to_numpy(dtype=float, na_value=np.nan) for s in (a, b, c, d, e)])
-            x = np.nan_to_num(x, nan=0.0)
-            out = np.full(x.shape[0], np.nan)
-            keys = g.to_numpy(dtype=object)
-            for key, model in models.value.items():
-                mask = keys == key
-                if mask.any():
-                    out[mask] = model.anomaly_proba(x[mask])
-            return pd.Series(out)
-
-        cols = [F.col(f).cast("double") for f in self.features]
-        ok = F.col(self.group_col).isin(*self.models.keys())
-        for c in cols:
-            ok = ok & c.isNotNull() & ~F.isnan(c)
-        return F.when(ok, proba(F.col(self.group_col), *cols))
-
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``anomaly_proba`` to every row of ``df`` with the row's group model.
 

@@ -26,15 +26,15 @@ def _scores(df):
 
 
 @pytest.fixture(scope="module")
-def reference_run(spark, tmp_path_factory):
+def uninterrupted_run(spark, tmp_path_factory):
     out = str(tmp_path_factory.mktemp("ref"))
     run = ScoreRun(spark, out, ("login",), PARAMS)
     return run, _scores(run.run(tables.edges(spark, data_dir(SMALL))))
 
 
 @pytest.mark.parametrize("stop", ["neighbours", "properties", "model", "scores"])
-def test_restart_after_any_stage_gives_same_outputs(spark, reference_run, out_dir, stop):
-    ref_run, ref = reference_run
+def test_restart_after_any_stage_gives_same_outputs(spark, uninterrupted_run, out_dir, stop):
+    ref_run, ref = uninterrupted_run
     edges = tables.edges(spark, data_dir(SMALL))
     run = ScoreRun(spark, out_dir, ("login",), PARAMS)
     with pytest.raises(StopRun):
@@ -45,8 +45,8 @@ def test_restart_after_any_stage_gives_same_outputs(spark, reference_run, out_di
     )
 
 
-def test_partial_stage_output_is_redone(spark, reference_run, out_dir):
-    _, ref = reference_run
+def test_partial_stage_output_is_redone(spark, uninterrupted_run, out_dir):
+    _, ref = uninterrupted_run
     edges = tables.edges(spark, data_dir(SMALL))
     run = ScoreRun(spark, out_dir, ("login",), PARAMS)
     with pytest.raises(StopRun):
@@ -59,8 +59,8 @@ def test_partial_stage_output_is_redone(spark, reference_run, out_dir):
     assert _scores(run.run(edges)) == ref
 
 
-def test_score_properties(spark, reference_run):
-    run, ref = reference_run
+def test_score_properties(spark, uninterrupted_run):
+    run, ref = uninterrupted_run
     props = {(r["id"], r["id_type"]): tuple(r)[2:] for r in run.properties().collect()}
     values = [p for _, _, p in ref if p is not None]
     assert values and all(0.5 < p <= 1.0 for p in values)
@@ -72,15 +72,15 @@ def test_score_properties(spark, reference_run):
     assert all(len(v) == 1 for v in by_features.values())
 
 
-def test_anomaly_rate_changes_no_score(spark, reference_run, out_dir):
-    _, ref = reference_run
+def test_anomaly_rate_changes_no_score(spark, uninterrupted_run, out_dir):
+    _, ref = uninterrupted_run
     other = ScoreParams(trees=30, seed=5, anomaly_rate=0.4)
     run = ScoreRun(spark, out_dir, ("login",), other)
     assert _scores(run.run(tables.edges(spark, data_dir(SMALL)))) == ref
 
 
-def test_flags_use_training_quantile(spark, reference_run):
-    run, _ = reference_run
+def test_flags_use_training_quantile(spark, uninterrupted_run):
+    run, _ = uninterrupted_run
     flagged = scores.flag_anomalies(run.scores(), run.training_scores(), 0.1).collect()
     train = np.array([r[0] for r in run.training_scores().select("anomaly_proba").collect()])
     cutoff = np.quantile(train, 0.9)
@@ -102,8 +102,8 @@ def test_empty_training_sample_fails_clearly(spark, out_dir):
         run.run(tables.edges(spark, data_dir(SMALL)))
 
 
-def test_training_sample_is_seeded_and_bounded(spark, reference_run):
-    run, _ = reference_run
+def test_training_sample_is_seeded_and_bounded(spark, uninterrupted_run):
+    run, _ = uninterrupted_run
     props = run.properties()
     n = props.where(model.complete_features()).count()
     a = model.training_sample(props, 0.5, seed=9)
@@ -115,8 +115,8 @@ def test_training_sample_is_seeded_and_bounded(spark, reference_run):
     assert model.training_sample(props, 0.0).count() == 0
 
 
-def test_scaler_standardises_training_rows(spark, reference_run):
-    run, _ = reference_run
+def test_scaler_standardises_training_rows(spark, uninterrupted_run):
+    run, _ = uninterrupted_run
     train = model.training_sample(run.properties(), 1.0)
     stats = model.scaler_stats(model.scaler_fit(train))
     scaled = model.scaler_apply(train, stats).toPandas()
@@ -126,8 +126,8 @@ def test_scaler_standardises_training_rows(spark, reference_run):
             assert scaled[f].std(ddof=0) == pytest.approx(1.0, rel=1e-9)
 
 
-def test_scaling_keeps_keys_and_range(spark, reference_run, out_dir):
-    _, ref = reference_run
+def test_scaling_keeps_keys_and_range(spark, uninterrupted_run, out_dir):
+    _, ref = uninterrupted_run
     run = ScoreRun(spark, out_dir, ("login",), ScoreParams(trees=30, seed=5, with_scaling=True))
     got = _scores(run.run(tables.edges(spark, data_dir(SMALL))))
     assert [(i, t) for i, t, _ in got] == [(i, t) for i, t, _ in ref]
