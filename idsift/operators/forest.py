@@ -71,32 +71,60 @@ def max_depth_for(psi: int) -> int:
 
 
 def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
-    """Grow one isolation tree on rows ``x``; returns (node, depth, feature, threshold, size, path)."""
-    nodes = []
-    queue = [(1, np.arange(x.shape[0]), 0)]
-    head = 0
-    while head < len(queue):
-        node, idx, depth = queue[head]
-        head += 1
-        size = idx.shape[0]
-        feature = -1
-        if size > 1 and depth < max_depth:
-            sub = x[idx]
-            lo, hi = sub.min(axis=0), sub.max(axis=0)
-            varying = np.flatnonzero(hi > lo)
-            if varying.size:
-                feature = int(varying[rng.integers(varying.size)])
-                threshold = float(rng.uniform(lo[feature], hi[feature]))
-                if threshold >= hi[feature]:
-                    threshold = float(lo[feature])
-                left = sub[:, feature] <= threshold
-                queue.append((2 * node, idx[left], depth + 1))
-                queue.append((2 * node + 1, idx[~left], depth + 1))
-                nodes.append((node, depth, feature, threshold, size, None))
-                continue
-        path = depth + float(average_path_length(np.array([size]))[0])
-        nodes.append((node, depth, -1, None, size, path))
-    return nodes
+    """Grow one isolation tree on rows ``x``; returns (node, depth, feature, threshold, size, path).
+
+    The tree grows one level at a time: the rows of every node at a depth are grouped
+    together, their per-node minima and maxima come from one ``reduceat``, and all splits of
+    the level are drawn at once (nodes in heap order, so draws are reproducible).
+    """
+    rows, width = x.shape
+    node = np.ones(rows, dtype=np.int64)
+    out: list[tuple] = []
+    for depth in range(max_depth + 1):
+        order = np.argsort(node, kind="stable")
+        ids, starts, sizes = np.unique(node[order], return_index=True, return_counts=True)
+        if ids.size == 0:
+            break
+        xs = x[order]
+        lo = np.minimum.reduceat(xs, starts, axis=0)
+        hi = np.maximum.reduceat(xs, starts, axis=0)
+        varying = hi > lo
+        can_split = (sizes > 1) & varying.any(axis=1) & (depth < max_depth)
+        k = int(can_split.sum())
+        feat = np.full(ids.size, -1, dtype=np.int64)
+        thr = np.full(ids.size, np.nan)
+        if k:
+            counts = varying[can_split].sum(axis=1)
+            pick = np.minimum((rng.random(k) * counts).astype(np.int64), counts - 1)
+            # index of the pick-th varying feature of each splitting node
+            ranks = np.cumsum(varying[can_split], axis=1) - 1
+            chosen = np.argmax((ranks == pick[:, None]) & varying[can_split], axis=1)
+            lo_f = lo[can_split, chosen]
+            hi_f = hi[can_split, chosen]
+            cut = lo_f + rng.random(k) * (hi_f - lo_f)
+            cut = np.where(cut >= hi_f, lo_f, cut)
+            feat[can_split] = chosen
+            thr[can_split] = cut
+        leaf_path = depth + average_path_length(sizes.astype(float))
+        for i in range(ids.size):
+            if feat[i] >= 0:
+                out.append((int(ids[i]), depth, int(feat[i]), float(thr[i]), int(sizes[i]), None))
+            else:
+                out.append((int(ids[i]), depth, -1, None, int(sizes[i]), float(leaf_path[i])))
+        if not k:
+            break
+        # Send each row of a splitting node left (x <= cut) or right; leaves' rows are done.
+        pos = np.searchsorted(ids, node)
+        f_row = feat[pos]
+        moving = f_row >= 0
+        go_right = np.zeros(rows, dtype=bool)
+        go_right[moving] = x[moving, f_row[moving]] > thr[pos[moving]]
+        node = np.where(moving, 2 * node + go_right, -1)
+        keep = node > 0
+        x, node, rows = x[keep], node[keep], int(keep.sum())
+        if rows == 0:
+            break
+    return out
 
 
 def _grow_group(seed: int, features: tuple[str, ...], group_col: str | None):
