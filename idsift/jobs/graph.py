@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idsift.jobs import tables
-from idsift.operators import graph, lookup, sketches, validation
+from idsift.operators import graph, sketches, validation
 from idsift.plans import maintenance
 from idsift.plans.storage import VersionedTable
 from idsift.session import new_run_dir
@@ -186,8 +186,3 @@ def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_top_hubs(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
     """Sources holding at least ``min_share`` of all rows, from mergeable summaries."""
     return sketches.approx_top_hubs(tables.edges(spark, tables_dir), min_share)
-
-
-def latest_neighbour_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored snapshot reduced to one count per key (largest parsed count)."""
-    return lookup.counts_by_key(tables.counts(spark, tables_dir))
