@@ -12,17 +12,22 @@ from idsift.session import ship_package
 from idsift.operators.graph import count_neighbours_of_types, edges_of_type
 
 
-def approx_distinct_neighbours(edges: DataFrame, id_type: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of each source's distinct (neighbour_id, neighbour_id_type) pairs.
+def approx_distinct_neighbours(edges: DataFrame, id_type: str, lg_k: int = 12) -> DataFrame:
+    """HyperLogLog estimate of each source's distinct (neighbour_id, neighbour_id_type) pairs.
 
-    ``rsd`` 0.02 gives 4096 registers per source (a few KB): about 1.6 % standard error,
-    and small counts come out exact through linear counting.
+    Uses Spark's DataSketches HLL: a sketch starts as a short exact list of hashed values and
+    only grows to ``2^lg_k`` registers for sources with many neighbours, so the memory per
+    source follows its own cardinality. ``lg_k`` 12 gives about 1.6 % standard error at high
+    cardinality; small counts are exact.
     """
     pair = F.when(F.col("neighbour_id").isNotNull(), F.xxhash64("neighbour_id", "neighbour_id_type"))
-    return (
+    sketches = (
         edges_of_type(edges, id_type)
         .groupBy("id", "id_type")
-        .agg(F.approx_count_distinct(pair, rsd).alias("approx_neighbours"))
+        .agg(F.hll_sketch_agg(pair, lg_k).alias("__sketch"))
+    )
+    return sketches.select(
+        "id", "id_type", F.coalesce(F.hll_sketch_estimate("__sketch"), F.lit(0)).cast("long").alias("approx_neighbours")
     )
 
 
