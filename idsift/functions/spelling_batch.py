@@ -16,7 +16,8 @@ never match anything):
   prefix of the suffixes at ``p - m`` and ``p``; with ``best(p)`` the longest over all lags,
   repetitions is ``sum_p max(best(p) - 1, 0)``.
 
-Memory per chunk is ``rows * L * L``; chunks are sized to stay below ``_CELLS`` cells.
+Memory per chunk is ``rows * L * L`` cells (one byte for the match tensors, four for the run
+lengths); chunks are sized to stay below ``_CELLS`` cells, about 120 MB at the peak.
 """
 
 from __future__ import annotations
@@ -77,13 +78,13 @@ def _chunk(texts: list[str], lengths: np.ndarray) -> np.ndarray:
         periodic += hit.sum(axis=1)
 
     # Run of matches at each lag starting at each position: distance to the next miss.
-    idx = np.broadcast_to(p_idx, (rows, width, width))
-    miss_at = np.where(lag, width, idx)
+    idx = np.broadcast_to(p_idx.astype(np.int32), (rows, width, width))
+    miss_at = np.where(lag, np.int32(width), idx)
     next_miss = np.minimum.accumulate(miss_at[:, :, ::-1], axis=2)[:, :, ::-1]
     runs = next_miss - idx
     runs[:, 0, :] = 0
     best = runs.max(axis=1)
-    rep = np.maximum(best - 1, 0).sum(axis=1)
+    rep = np.maximum(best.astype(np.int64) - 1, 0).sum(axis=1)
 
     three = n >= 3
     out[three, 2] = periodic[three]
