@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from idsift.jobs import tables
 from idsift.operators import graph, sketches, validation
 from idsift.plans import maintenance
-from idsift.plans.storage import VersionedTable
+from idsift.plans.storage import DeltaLog, VersionedTable
 from idsift.session import new_run_dir
 from idsift.types import ALL_TYPES, NEIGHBOURS_SCHEMA
 
@@ -156,7 +156,7 @@ def incremental_neighbour_counts(
     e = tables.edges(spark, tables_dir)
     cuts = cutoffs if cutoffs is not None else arrival_cutoffs(e, batches)
     out = output_dir or new_run_dir(spark, "incremental-neighbours")
-    return maintenance.incremental_neighbour_counts(e, VersionedTable(spark, f"{out}/neighbours"), id_type, cuts)
+    return maintenance.incremental_neighbour_counts(e, DeltaLog(spark, f"{out}/neighbours"), id_type, cuts)
 
 
 def export_neighbours_csv(

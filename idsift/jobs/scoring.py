@@ -51,7 +51,7 @@ def build_properties(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Turn the stored neighbours table into the properties table, row for row, and write it."""
     out = output_dir or new_run_dir(spark, "properties")
     props = properties.properties_from_counts_text(tables.counts(spark, tables_dir))
-    props.write.mode("overwrite").parquet(f"{out}/properties")
+    props.write.parquet(f"{out}/properties")
     return spark.read.parquet(f"{out}/properties")
 
 

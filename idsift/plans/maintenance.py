@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from idsift.operators.graph import count_neighbours, edges_of_type
 from idsift.operators.lookup import refresh_neighbour_counts
 from idsift.plans.scoring import ScoreParams, ScoreRun
-from idsift.plans.storage import VersionedTable
+from idsift.plans.storage import DeltaLog, VersionedTable
 from idsift.sources.tables import neighbours_from_text
 from idsift.sources.text import read_csv, write_csv
 from idsift.types import NEIGHBOURS_SCHEMA, NEIGHBOURS_TEXT_SCHEMA
@@ -21,28 +22,24 @@ def _micros(ts: datetime) -> int:
     return int(round(ts.timestamp() * 1_000_000))
 
 
-def merge_counts(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """Add fresh per-key counts to stored ones (keys compared exactly, NULL id included)."""
-    if stored is None:
-        return fresh
-    return (
-        stored.unionByName(fresh)
-        .groupBy("id", "id_type")
-        .agg(F.sum("neighbours_number").alias("neighbours_number"))
-    )
-
-
 def incremental_neighbour_counts(
-    edges: DataFrame, table: VersionedTable, id_type: str, cutoffs: list[datetime]
+    edges: DataFrame,
+    log: DeltaLog,
+    id_type: str,
+    cutoffs: list[datetime],
+    compact_every: int | None = None,
 ) -> DataFrame:
     """Merge each arrival batch ``(previous cutoff, cutoff]`` of edge rows into stored counts.
 
-    The table's commit mark is the last merged cutoff, committed together with the counts,
-    so a restarted run skips merged batches and neither loses nor double-counts a batch.
-    Each batch reads only its own arrival window (a filter pushed into the scan).
+    Each batch reads only its own arrival window (a filter pushed into the scan) and appends
+    its per-id counts as a delta; the log's commit mark is the last merged cutoff, committed
+    together with the delta, so a restarted run skips merged batches and neither loses nor
+    double-counts one. The stored table is the sum of the deltas; with ``compact_every`` the
+    deltas are folded into one folder after that many batches.
     """
-    mark = table.mark()
+    mark = log.mark()
     done = int(mark) if mark else None
+    merged = 0
     for cutoff in sorted(cutoffs):
         hi = _micros(cutoff)
         if done is not None and hi <= done:
@@ -51,15 +48,25 @@ def incremental_neighbour_counts(
         cond = arrived <= F.lit(hi)
         if done is not None:
             cond = cond & (arrived > F.lit(done))
-        fresh = count_neighbours(edges.where(cond), id_type)
-        table.commit(merge_counts(table.read(), fresh), mark=str(hi))
+        log.append(count_neighbours(edges.where(cond), id_type), mark=str(hi))
         done = hi
-    result = table.read()
+        merged += 1
+        if compact_every and merged % compact_every == 0:
+            log.compact(stored_counts(log))
+    result = stored_counts(log)
     if result is None:
         return count_neighbours(edges.limit(0), id_type)
     return result
 
 
+def stored_counts(log: DeltaLog) -> DataFrame | None:
+    """The neighbours table held by a delta log: per-key sums over the committed deltas."""
+    deltas = log.read_deltas()
+    if deltas is None:
+        return None
+    return deltas.groupBy("id", "id_type").agg(F.sum("neighbours_number").alias("neighbours_number"))
+
+
 def refresh_snapshot(edges: DataFrame, counts: DataFrame, table: VersionedTable) -> DataFrame:
     """Upsert fresh edge counts into the stored neighbours snapshot as a new version."""
     table.commit(refresh_neighbour_counts(edges, counts))
@@ -118,8 +125,9 @@ def split_by_status(df: DataFrame, good: F.Column, path: str) -> tuple[DataFrame
     """Write ``df`` once, partitioned into good and bad rows, and read both parts back."""
     spark = df.sparkSession
     status = F.when(good, F.lit("good")).otherwise(F.lit("bad"))
-    df.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
-    both = spark.read.parquet(path)
+    df.withColumn("status", status).write.partitionBy("status").parquet(path)
+    schema = T.StructType(df.schema.fields + [T.StructField("status", T.StringType(), True)])
+    both = spark.read.schema(schema).parquet(path)
     keep = [c for c in df.columns]
     return (
         both.where(F.col("status") == "good").select(*keep),

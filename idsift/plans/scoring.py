@@ -29,7 +29,7 @@ from idsift.operators.model import (
     training_sample,
 )
 from idsift.operators.properties import PROPERTY_COLUMNS, properties_from_neighbours
-from idsift.plans.storage import stage_complete, write_stage
+from idsift.plans.storage import stage_complete, stage_folder, write_stage
 from idsift.types import FEATURES, NEIGHBOURS_SCHEMA, PROPERTIES_SCHEMA, SCORES_SCHEMA
 
 STAGES = ("neighbours", "properties", "scaler", "model", "scores")
@@ -79,8 +79,14 @@ class ScoreRun:
         return f"{self.out}/{names[stage]}"
 
     def _read(self, stage: str, schema: T.StructType) -> DataFrame:
+        return self._read_path(self.path(stage), schema)
+
+    def _read_path(self, path: str, schema: T.StructType) -> DataFrame:
+        folder = stage_folder(self.spark, path)
+        if folder is None:
+            raise RuntimeError(f"stage output {path} is not complete")
         # The type is a partition folder, which Spark appends last; restore the schema order.
-        return self.spark.read.schema(schema).parquet(self.path(stage)).select(*schema.fieldNames())
+        return self.spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
 
     def _stage(self, stage: str, build, stop_after: str | None) -> None:
         if not stage_complete(self.spark, self.path(stage)):
@@ -199,7 +205,7 @@ class ScoreRun:
         if not stage_complete(self.spark, path):
             scored = self.forests().score(self.model_inputs(self.training()))
             write_stage(scored.select("id", "id_type", "anomaly_proba"), path, partition_by=["id_type"])
-        return self.spark.read.schema(SCORES_SCHEMA).parquet(path).select(*SCORES_SCHEMA.fieldNames())
+        return self._read_path(path, SCORES_SCHEMA)
 
 
 def export_csv(run: "ScoreRun", folder: str, header: bool = False, mode: str = "errorifexists") -> None:

@@ -52,9 +52,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file (overwriting it) - used to mark a unit of work complete."""
+    """Create a small new file - used to mark a unit of work complete. Fails if it exists."""
     p, fs = _fs(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
