@@ -120,15 +120,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the session's Python workers.
+    """Make this package importable by a local-mode session's Python workers.
 
     Pandas UDFs refer to functions of this package by module name, so executors must be able
-    to import it. When the package is not installed on the executors, it is zipped once per
-    application and added with ``addPyFile`` (the same mechanism as ``--py-files``).
+    to import it. On a cluster the package is installed on the executors or passed with
+    ``--py-files``; a local-mode session (driver and workers on one machine) gets it zipped once
+    per application and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not _local_master(spark):
         return
     import os
     import zipfile
