@@ -1,7 +1,7 @@
 """Command-line scoring job.
 
-    spark-submit --py-files idsift.zip -m idsift.plans.score_job \\
-        --edges s3://bucket/edges --output s3://bucket/runs/login --id-type login
+    spark-submit --py-files idsift.zip idsift/plans/score_job.py \\
+        --edges hdfs:///graph/edges --output hdfs:///runs/login --id-type login
 
 Reads the edge table (Parquet, or CSV with a header row) as four strings bound by position,
 runs (or resumes) the scoring stages under ``--output`` and prints the twenty most unusual
