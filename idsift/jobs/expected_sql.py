@@ -350,6 +350,17 @@ FROM ({_features(
 )})
 """
 
+STREAM_DAILY_LINK_COUNTS_SQL = """
+WITH d AS (
+  SELECT id, id_type, DATE '1970-01-01' + CAST(floor(epoch_us(observed_at) / 86400000000) AS INTEGER) AS day,
+         epoch_us(ingested_at) AS arrived
+  FROM id_edges WHERE id_type = 'login' AND observed_at IS NOT NULL
+)
+SELECT id, id_type, day, count(*) AS links FROM d
+WHERE arrived <= (epoch_us(CAST(day AS TIMESTAMP)) + 2 * 86400000000)
+GROUP BY id, id_type, day
+"""
+
 # Query name -> SQL, for the jobs whose result these statements define exactly.
 EXPECTED_SQL = {
     "feature_frequency": FEATURE_FREQUENCY_SQL,
