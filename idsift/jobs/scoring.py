@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from idsift.functions.identifiers import clear_id
 from idsift.functions.spelling import with_spelling_features
 from idsift.jobs import tables
-from idsift.operators import model, properties, reviews, scores
+from idsift.operators import graph, model, properties, reviews, scores
 from idsift.operators.forest import fit_forest_nodes
 from idsift.operators.lookup import unique_requests
 from idsift.plans import maintenance
@@ -252,7 +252,9 @@ def request_features(requests: DataFrame, neighbours: DataFrame) -> DataFrame:
 def score_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **params) -> DataFrame:
     """Score each distinct request with the forest fitted on the graph for its type."""
     run = _scored_run(spark, tables_dir, output_dir, params)
-    feats = request_features(tables.requests(spark, tables_dir), run.neighbours())
+    # Link counts of every type: a request of an unscored type still reports its edge rows.
+    links = graph.link_counts(tables.edges(spark, tables_dir))
+    feats = request_features(tables.requests(spark, tables_dir), links)
     model_in = feats.withColumn("link_count", F.col("neighbours")).withColumn(
         "neighbours", F.col("neighbours").cast("double")
     )

@@ -188,3 +188,22 @@ def test_upsert_scores_key_set(spark, out_dir):
     # Running the merge again is a no-op.
     again = scoring_jobs.upsert_scores(spark, data_dir(SMALL), "login", cutoff, out_dir, trees=20, seed=3)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+
+
+def test_request_scores(spark, out_dir):
+    got = scoring_jobs.score_requests(spark, data_dir(SMALL), output_dir=out_dir, trees=20, seed=2).collect()
+    e = tables.edges(spark, data_dir(SMALL)).groupBy("id", "id_type").count().collect()
+    links = {(r["id"], r["id_type"]): r["count"] for r in e}
+    reqs = tables.requests(spark, data_dir(SMALL)).select("request_id").distinct().count()
+    assert len(got) == reqs
+    by_key = {}
+    for r in got:
+        key = (r["id"], r["id_type"])
+        want = links.get(key, 0) if r["id"] is not None and r["id_type"] is not None else 0
+        assert r["neighbours"] == want
+        if r["id"] is None or r["id_type"] not in ("login", "email", "idfa", "gaid"):
+            assert r["anomaly_proba"] is None
+        else:
+            assert 0.5 < r["anomaly_proba"] <= 1.0
+        by_key.setdefault(key, set()).add(r["anomaly_proba"])
+    assert all(len(v) == 1 for v in by_key.values())
