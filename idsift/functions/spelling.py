@@ -1,4 +1,8 @@
-"""Spelling features of an identifier's cleared form, as Spark higher-order functions.
+"""Spelling features of an identifier's cleared form.
+
+The column functions here are Spark higher-order functions over an array of code points;
+:func:`with_spelling_features` adds all four to a DataFrame, by default through the batched
+NumPy engine of :mod:`idsift.functions.spelling_batch` (same values, much less CPU).
 
 All four features work on the code points of the text (case-sensitive, no Unicode
 normalisation). Sums are kept in 64-bit integers and divided once, so results are exact
@@ -44,6 +48,7 @@ def _long(x: Column) -> Column:
 
 
 def frequency(codes: Column) -> Column:
+    """How unevenly the code points are used (0 with fewer than two distinct ones)."""
     n = _long(F.size(codes))
     counts = F.transform(F.array_distinct(codes), lambda d: F.size(F.filter(codes, lambda x: x == d)))
 
@@ -56,6 +61,7 @@ def frequency(codes: Column) -> Column:
 
 
 def alternating(codes: Column) -> Column:
+    """Mix of rises and falls between adjacent code points (0 below two code points)."""
     n = F.size(codes)
     steps = F.transform(
         F.slice(codes, 2, F.greatest(n - 1, F.lit(0))), lambda x, i: F.signum(x - F.get(codes, i))
@@ -71,6 +77,7 @@ def alternating(codes: Column) -> Column:
 
 
 def periodicity(codes: Column) -> Column:
+    """Code points recurring at the same offset for each stride 2..n-1 (0 below three)."""
     n = F.size(codes)
     per_stride = F.aggregate(
         F.sequence(F.lit(2), n - 1),
@@ -96,6 +103,7 @@ def _let(value: Column, body) -> Column:
 
 
 def repetitions(codes: Column) -> Column:
+    """Repeated substrings of every length 2..n-1, overlaps included (0 below three)."""
     n = F.size(codes)
     suffixes = F.sort_array(F.transform(F.sequence(F.lit(1), n), lambda i: F.slice(codes, i, n)))
 
