@@ -185,13 +185,19 @@ class ScoreRun:
         return self._read("scores", SCORES_SCHEMA)
 
     def _check_model(self) -> None:
-        """Fail clearly when a type with scorable rows got no training rows."""
+        """Fail clearly when a type with scorable rows got no training rows.
+
+        The model's own (small) table says which types were fitted; the properties are only
+        scanned when some requested type is missing from it.
+        """
+        schema = T.StructType([T.StructField("id_type", T.StringType())] + NODE_SCHEMA.fields)
+        fitted = {r["id_type"] for r in self._read("model", schema).select("id_type").distinct().collect()}
+        if fitted >= set(self.id_types):
+            return
         scorable = {
             r["id_type"]
             for r in self.properties().where(complete_features()).select("id_type").distinct().collect()
         }
-        schema = T.StructType([T.StructField("id_type", T.StringType())] + NODE_SCHEMA.fields)
-        fitted = {r["id_type"] for r in self._read("model", schema).select("id_type").distinct().collect()}
         missing = sorted(scorable - fitted)
         if missing:
             raise EmptyTrainingSample(
