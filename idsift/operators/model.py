@@ -26,6 +26,16 @@ def training_candidates(properties: DataFrame, features: tuple[str, ...] = FEATU
     return properties.where(complete_features(features))
 
 
+def training_flag(
+    columns: list[str], rate: float, seed: int = 42, features: tuple[str, ...] = FEATURES
+) -> Column:
+    """True for the rows of a table with ``columns`` that belong to the training sample."""
+    if not 0.0 <= rate <= 1.0:
+        raise ValueError(f"training sample rate must lie in [0, 1], got {rate}")
+    draw = hash_uniform(seed, "training-sample", *columns)
+    return complete_features(features) & (draw < F.lit(float(rate)))
+
+
 def training_sample(
     properties: DataFrame,
     rate: float,
@@ -36,10 +46,7 @@ def training_sample(
 
     The draw hashes the whole row with the seed, so equal seeds give equal samples.
     """
-    if not 0.0 <= rate <= 1.0:
-        raise ValueError(f"training sample rate must lie in [0, 1], got {rate}")
-    cands = training_candidates(properties, features)
-    return cands.where(hash_uniform(seed, "training-sample", *cands.columns) < F.lit(float(rate)))
+    return properties.where(training_flag(properties.columns, rate, seed, features))
 
 
 def scaler_fit(

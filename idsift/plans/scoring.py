@@ -26,6 +26,7 @@ from idsift.operators.model import (
     scaler_apply,
     scaler_fit,
     scaler_stats,
+    training_flag,
     training_sample,
 )
 from idsift.operators.properties import PROPERTY_COLUMNS, properties_from_neighbours
@@ -34,6 +35,10 @@ from idsift.types import FEATURES, NEIGHBOURS_SCHEMA, PROPERTIES_SCHEMA, SCORES_
 
 STAGES = ("neighbours", "properties", "scaler", "model", "scores")
 
+_SCORES_STAGE_SCHEMA = T.StructType(
+    SCORES_SCHEMA.fields + [T.StructField("in_training", T.BooleanType(), True)]
+)
+
 
 @dataclass(frozen=True)
 class ScoreParams:
@@ -174,15 +179,20 @@ class ScoreRun:
         forests = self.forests()
 
         def score() -> DataFrame:
+            # Training membership is the same row hash as the sample, recorded in this pass so
+            # reports over training scores need no second scoring pass.
             props = self.properties()
-            scored = forests.score(self.model_inputs(props))
-            return scored.select("id", "id_type", "anomaly_proba")
+            flagged = props.withColumn(
+                "in_training", training_flag(props.columns, p.training_sample_rate, p.seed)
+            )
+            scored = forests.score(self.model_inputs(flagged))
+            return scored.select("id", "id_type", "anomaly_proba", "in_training")
 
         self._stage("scores", score, stop_after)
         return self.scores()
 
     def scores(self) -> DataFrame:
-        return self._read("scores", SCORES_SCHEMA)
+        return self._read("scores", _SCORES_STAGE_SCHEMA).select(*SCORES_SCHEMA.fieldNames())
 
     def _check_model(self) -> None:
         """Fail clearly when a type with scorable rows got no training rows.
@@ -206,12 +216,12 @@ class ScoreRun:
             )
 
     def training_scores(self) -> DataFrame:
-        """Scores of the training-sample rows, written once as a stage of their own."""
-        path = f"{self.out}/training_scores"
-        if not stage_complete(self.spark, path):
-            scored = self.forests().score(self.model_inputs(self.training()))
-            write_stage(scored.select("id", "id_type", "anomaly_proba"), path, partition_by=["id_type"])
-        return self._read_path(path, SCORES_SCHEMA)
+        """Scores of the training-sample rows."""
+        return (
+            self._read("scores", _SCORES_STAGE_SCHEMA)
+            .where(F.col("in_training"))
+            .select(*SCORES_SCHEMA.fieldNames())
+        )
 
 
 def export_csv(run: "ScoreRun", folder: str, header: bool = False, mode: str = "errorifexists") -> None:

@@ -81,6 +81,8 @@ def test_anomaly_rate_changes_no_score(spark, uninterrupted_run, out_dir):
 
 def test_flags_use_training_quantile(spark, uninterrupted_run):
     run, _ = uninterrupted_run
+    sample_keys = {(r["id"], r["id_type"]) for r in run.training().collect()}
+    assert {(r["id"], r["id_type"]) for r in run.training_scores().collect()} == sample_keys
     flagged = scores.flag_anomalies(run.scores(), run.training_scores(), 0.1).collect()
     train = np.array([r[0] for r in run.training_scores().select("anomaly_proba").collect()])
     cutoff = np.quantile(train, 0.9)
