@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from idsift.plans.storage import DeltaLog, VersionedTable
 from idsift.session import new_run_dir
 from idsift.types import ALL_TYPES, NEIGHBOURS_SCHEMA
 
+_log = logging.getLogger("idsift")
+
 
 def edges_of_type(spark: SparkSession, tables_dir: str, id_type: str = "login") -> DataFrame:
     """Edge rows whose source type equals ``id_type`` exactly, all six columns."""
@@ -116,6 +119,8 @@ def quarantine_bad_edges(spark: SparkSession, tables_dir: str, output_dir: str |
     out = output_dir or new_run_dir(spark, "edge-quarantine")
     checked = validation.check_edges(tables.edges(spark, tables_dir))
     good, bad = maintenance.split_by_status(checked, F.col("reason").isNull(), f"{out}/checked_edges")
+    kept, held = good.count(), bad.count()
+    _log.info("edges checked into %s: %d usable, %d quarantined", out, kept, held)
     return bad
 
 
