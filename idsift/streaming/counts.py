@@ -3,16 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from idsift.operators.graph import count_neighbours, utc_day
-from idsift.session import ship_package
 from idsift.streaming.io import BatchFolderSink, KeyedChangeLog, run_until_caught_up
 from idsift.types import NEIGHBOURS_SCHEMA
 
@@ -25,7 +20,6 @@ DAILY_SCHEMA = T.StructType(
     ]
 )
 
-_DAY_MS = 86_400_000
 
 
 class StreamingNeighbourCounts:
@@ -54,31 +48,21 @@ class StreamingNeighbourCounts:
         return self.sink.read(self.spark, NEIGHBOURS_SCHEMA)
 
 
-def _day_counter(lateness_ms: int):
-    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            # The day closed: its final count was already emitted; free the state.
-            state.remove()
-            return
-        added = sum(len(b) for b in batches)
-        total = (state.get[0] if state.exists else 0) + added
-        state.update((total,))
-        day = key[2]
-        day_start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-        closes_ms = int(day_start.timestamp() * 1000) + _DAY_MS + lateness_ms
-        state.setTimeoutTimestamp(max(closes_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"id": [key[0]], "id_type": [key[1]], "day": [day], "links": [total]})
-
-    return count
+_WINDOW_SCHEMA = T.StructType(
+    DAILY_SCHEMA.fields[:3]
+    + [T.StructField("arrival_start", T.TimestampType(), True), T.StructField("links", T.LongType(), True)]
+)
 
 
 class StreamingDailyLinks:
     """Links per (source id, observed UTC day) of one type from the edge stream.
 
     A row is late when it arrives (``ingested_at``) more than ``lateness`` after the end of
-    its observed day; late rows go to a side table and are not counted. Each (id, day)
-    keeps its count in state until arrivals (the watermark on ``ingested_at``) pass the day's
-    end plus the lateness, then the day is closed and its state dropped.
+    its observed day; late rows go to a side table and are not counted. The others are counted
+    by a built-in streaming aggregate keyed by (id, day, one-day arrival window) with the
+    watermark on ``ingested_at``: a group's state is dropped once arrivals pass its window by
+    the lateness, so every day is closed after its last on-time arrival window. The sink keeps
+    the latest count of each (id, day, window) and reads sum the windows of a day.
     """
 
     def __init__(
@@ -92,7 +76,7 @@ class StreamingDailyLinks:
         self.out = out_dir.rstrip("/")
         self.id_type = id_type
         self.lateness = lateness
-        self.counts = KeyedChangeLog(f"{self.out}/daily", ["id", "id_type", "day"])
+        self.counts = KeyedChangeLog(f"{self.out}/daily", ["id", "id_type", "day", "arrival_start"])
         self.late = BatchFolderSink(f"{self.out}/late")
 
     def _deadline(self) -> F.Column:
@@ -108,13 +92,10 @@ class StreamingDailyLinks:
         )
         late_ms = int(self.lateness.total_seconds() * 1000)
         on_time = rows.where(~F.col("__late")).withWatermark("ingested_at", f"{late_ms} milliseconds")
-        ship_package(self.spark)
-        daily = on_time.groupBy("id", "id_type", "day").applyInPandasWithState(
-            _day_counter(late_ms),
-            DAILY_SCHEMA,
-            "links long",
-            "update",
-            GroupStateTimeout.EventTimeTimeout,
+        daily = (
+            on_time.groupBy("id", "id_type", "day", F.window("ingested_at", "1 day").alias("arrival"))
+            .agg(F.count(F.lit(1)).alias("links"))
+            .select("id", "id_type", "day", F.col("arrival.start").alias("arrival_start"), "links")
         )
         late_rows = rows.where(F.col("__late")).drop("__late")
         run_until_caught_up(
@@ -126,7 +107,12 @@ class StreamingDailyLinks:
         return self.result()
 
     def result(self) -> DataFrame:
-        return self.counts.read(self.spark, DAILY_SCHEMA)
+        per_window = self.counts.read(self.spark, _WINDOW_SCHEMA)
+        return (
+            per_window.groupBy("id", "id_type", "day")
+            .agg(F.sum("links").alias("links"))
+            .select(*DAILY_SCHEMA.fieldNames())
+        )
 
     def late_rows(self, schema: T.StructType) -> DataFrame:
         return self.late.read(self.spark, schema)
