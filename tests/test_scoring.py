@@ -209,3 +209,35 @@ def test_request_scores(spark, out_dir):
             assert 0.5 < r["anomaly_proba"] <= 1.0
         by_key.setdefault(key, set()).add(r["anomaly_proba"])
     assert all(len(v) == 1 for v in by_key.values())
+
+
+def test_score_from_counts_keeps_every_row(spark, out_dir):
+    from idsift.operators.properties import properties_from_counts_text
+
+    rnd = np.random.default_rng(6)
+    # Made-up stored counts: repeated keys, exact copies, junk, NaN and NULL counts and ids.
+    rows = [(f"user{i:03d}", "login", str(int(rnd.integers(1, 50)))) for i in range(120)]
+    rows += [("user000", "login", "7"), ("user001", "login", rows[1][2]), ("junk", "login", "12a"),
+             ("nan", "login", "NaN"), ("nul", "login", None), (None, "login", "3"), ("other", "email", "4")]
+    counts = spark.createDataFrame(rows, "id string, id_type string, neighbours_number string")
+    run = ScoreRun(spark, out_dir, ("login",), ScoreParams(trees=20, seed=1))
+    got = run.run_from_properties(properties_from_counts_text(counts)).collect()
+    assert len(got) == sum(1 for r in rows if r[1] == "login")
+    by_id = {}
+    for r in got:
+        by_id.setdefault(r["id"], []).append(r["anomaly_proba"])
+    assert by_id["junk"] == [None] and by_id["nan"] == [None] and by_id["nul"] == [None] and by_id[None] == [None]
+    assert len(by_id["user000"]) == 2 and all(0.5 < p <= 1.0 for p in by_id["user000"])
+    assert "other" not in by_id
+
+
+def test_each_type_gets_its_own_forest(spark, out_dir):
+    run = ScoreRun(spark, out_dir, ("login", "email", "idfa", "gaid"), ScoreParams(trees=10, seed=8))
+    scores_all = run.run(tables.edges(spark, data_dir(SMALL)))
+    forests = run.forests()
+    train = run.training().groupBy("id_type").count().collect()
+    for r in train:
+        model = forests.models[r["id_type"]]
+        assert model.psi == min(256, r["count"])
+    types = {r["id_type"] for r in scores_all.select("id_type").distinct().collect()}
+    assert types <= {"login", "email", "idfa", "gaid"}
