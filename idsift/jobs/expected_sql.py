@@ -91,13 +91,13 @@ SELECT id, id_type, count(*) AS neighbours_number FROM id_edges WHERE id_type =
 """
 
 
-def _properties(id_type: str, max_length: int | None = None) -> str:
+def _properties(id_type: str, max_length: int | None = None, where: str = "TRUE") -> str:
     cleared = _cleared()
     if max_length is not None:
         cleared = f"CASE WHEN length({cleared}) <= {max_length} THEN {cleared} END"
     base = (
         f"SELECT id, id_type, count(*) AS neighbours_number, {cleared} AS cleared "
-        f"FROM id_edges WHERE id_type = '{id_type}' GROUP BY id, id_type"
+        f"FROM id_edges WHERE id_type = '{id_type}' AND ({where}) GROUP BY id, id_type"
     )
     return (
         "SELECT id, id_type, frequency, alternating, periodicity, repetitions, "
@@ -361,6 +361,24 @@ WHERE arrived <= (epoch_us(CAST(day AS TIMESTAMP)) + 2 * 86400000000)
 GROUP BY id, id_type, day
 """
 
+def _summary(where: str) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT id_type, '{f}' AS feature, count({f}) AS rows, avg({f}) AS mean
+        FROM ({_properties(t, where=where)}) GROUP BY id_type HAVING count({f}) > 0"""
+        for t in ("login", "email", "idfa", "gaid")
+        for f in ("frequency", "alternating", "periodicity", "repetitions", "neighbours")
+    )
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH b AS ({_summary("ingested_at < TIMESTAMPTZ '2026-11-01 00:00:00+00'")}),
+a AS ({_summary("TRUE")})
+SELECT coalesce(a.id_type, b.id_type) AS id_type, coalesce(a.feature, b.feature) AS feature,
+       coalesce(b.rows, 0) AS rows_before, b.mean AS mean_before,
+       coalesce(a.rows, 0) AS rows_after, a.mean AS mean_after, a.mean - b.mean AS mean_change
+FROM b FULL OUTER JOIN a ON a.id_type = b.id_type AND a.feature = b.feature
+"""
+
 # Query name -> SQL, for the jobs whose result these statements define exactly.
 EXPECTED_SQL = {
     "feature_frequency": FEATURE_FREQUENCY_SQL,
@@ -407,4 +425,5 @@ EXPECTED_SQL = {
     "neighbour_type_mix": NEIGHBOUR_TYPE_MIX_SQL,
     "neighbour_in_degree": NEIGHBOUR_IN_DEGREE_SQL,
     "normalized_properties": NORMALIZED_PROPERTIES_IDFA_SQL,
+    "feature_drift": FEATURE_DRIFT_SQL,
 }

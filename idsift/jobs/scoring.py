@@ -66,6 +66,19 @@ def feature_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return properties.feature_summary(props)
 
 
+def feature_drift(
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: datetime = datetime(2026, 11, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Per known type and feature: mean before an arrival cutoff, over all rows, and the change."""
+    edges = tables.edges(spark, tables_dir)
+    before = edges.where(F.col("ingested_at") < F.lit(cutoff))
+    return properties.feature_drift(
+        properties.properties_of_types(before, ALL_TYPES), properties.properties_of_types(edges, ALL_TYPES)
+    )
+
+
 # ---- model pieces ---------------------------------------------------------------------
 
 

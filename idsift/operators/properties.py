@@ -142,3 +142,27 @@ def normalized_properties(edges: DataFrame, id_type: str, max_length: int | None
         *SPELLING_FEATURES,
         F.col("neighbours_number").cast("double").alias("neighbours"),
     )
+
+
+def feature_drift(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per type and feature: rows and mean in two properties tables, and the change of mean.
+
+    Typically ``before`` is built from the edges that had arrived by some cutoff and ``after``
+    from all edges, to see how the model's inputs move as the graph grows.
+    """
+    b = feature_summary(before).select(
+        "id_type", "feature", F.col("rows").alias("rows_before"), F.col("mean").alias("mean_before")
+    )
+    a = feature_summary(after).select(
+        "id_type", "feature", F.col("rows").alias("rows_after"), F.col("mean").alias("mean_after")
+    )
+    both = b.join(a, ["id_type", "feature"], "full_outer")
+    return both.select(
+        "id_type",
+        "feature",
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+        "mean_before",
+        F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+        "mean_after",
+        (F.col("mean_after") - F.col("mean_before")).alias("mean_change"),
+    )

@@ -52,6 +52,7 @@ JOBS = {
     "neighbour_type_mix": graph.neighbour_type_mix,
     "neighbour_in_degree": graph.neighbour_in_degree,
     "normalized_properties": scoring.normalized_properties,
+    "feature_drift": scoring.feature_drift,
 }
 
 
