@@ -278,6 +278,25 @@ def score_requests(spark: SparkSession, tables_dir: str, output_dir: str | None
     )
 
 
+def score_drift(
+    spark: SparkSession,
+    tables_dir: str,
+    id_type: str = "login",
+    cutoff: datetime = datetime(2026, 11, 1, tzinfo=timezone.utc),
+    threshold: float = 0.05,
+    output_dir: str | None = None,
+    **params,
+) -> DataFrame:
+    """How much scores of one type move between a run over the edges that arrived before
+    ``cutoff`` and a run over all edges (same seed and parameters)."""
+    out = output_dir or new_run_dir(spark, "score-drift")
+    edges = tables.edges(spark, tables_dir)
+    p = _params(**params)
+    before = ScoreRun(spark, f"{out}/before", (id_type,), p).run(edges.where(F.col("ingested_at") < F.lit(cutoff)))
+    after = ScoreRun(spark, f"{out}/after", (id_type,), p).run(edges)
+    return scores.score_drift(before, after, threshold)
+
+
 def upsert_scores(
     spark: SparkSession,
     tables_dir: str,

@@ -241,3 +241,19 @@ def test_each_type_gets_its_own_forest(spark, out_dir):
         assert model.psi == min(256, r["count"])
     types = {r["id_type"] for r in scores_all.select("id_type").distinct().collect()}
     assert types <= {"login", "email", "idfa", "gaid"}
+
+
+def test_score_drift_against_both_runs(spark, out_dir):
+    cutoff = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    got = scoring_jobs.score_drift(spark, data_dir(SMALL), "login", cutoff, 0.01, out_dir, trees=15, seed=3).collect()
+    before = {(r["id"], r["id_type"]): r["anomaly_proba"] for r in ScoreRun(
+        spark, os.path.join(out_dir, "before"), ("login",), ScoreParams(trees=15, seed=3)).scores().collect()}
+    after = {(r["id"], r["id_type"]): r["anomaly_proba"] for r in ScoreRun(
+        spark, os.path.join(out_dir, "after"), ("login",), ScoreParams(trees=15, seed=3)).scores().collect()}
+    common = [k for k in before if k in after and before[k] is not None and after[k] is not None]
+    diffs = [after[k] - before[k] for k in common]
+    assert len(got) == 1
+    row = got[0]
+    assert row["ids_compared"] == len(common)
+    assert row["moved"] == sum(1 for d in diffs if abs(d) > 0.01)
+    assert row["mean_change"] == pytest.approx(sum(diffs) / len(diffs))
