@@ -175,6 +175,17 @@ def score_from_counts(
     return run.run_from_properties(properties.properties_from_counts_text(counts))
 
 
+def normalized_scores(
+    spark: SparkSession, tables_dir: str, id_type: str = "idfa", output_dir: str | None = None, **params
+) -> DataFrame:
+    """Score device ids of one type keyed by the normalised id, so the case variants of an id
+    share one row of features, one link count and one score."""
+    run = _run(spark, "score-normalized", (id_type,), output_dir, _params(**params))
+    props = properties.normalized_properties(tables.edges(spark, tables_dir), id_type)
+    scored = run.run_from_properties(props.withColumnRenamed("normalized", "id"))
+    return scored.select(F.col("id").alias("normalized"), "id_type", "anomaly_proba")
+
+
 def resume_score_run(
     spark: SparkSession,
     tables_dir: str,

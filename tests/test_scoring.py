@@ -257,3 +257,13 @@ def test_score_drift_against_both_runs(spark, out_dir):
     assert row["ids_compared"] == len(common)
     assert row["moved"] == sum(1 for d in diffs if abs(d) > 0.01)
     assert row["mean_change"] == pytest.approx(sum(diffs) / len(diffs))
+
+
+def test_normalized_scores(spark, out_dir):
+    from idsift.operators.properties import normalized_properties
+
+    got = scoring_jobs.normalized_scores(spark, data_dir("odd"), "idfa", out_dir, trees=10, seed=2).collect()
+    keys = {(r["normalized"], r["id_type"]) for r in normalized_properties(tables.edges(spark, data_dir("odd")), "idfa").collect()}
+    assert {(r["normalized"], r["id_type"]) for r in got} == keys and len(got) == len(keys)
+    assert all(r["anomaly_proba"] is None or 0.5 < r["anomaly_proba"] <= 1.0 for r in got)
+    assert all(r["normalized"] == r["normalized"].upper() for r in got)
