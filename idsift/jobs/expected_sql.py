@@ -379,6 +379,13 @@ SELECT coalesce(a.id_type, b.id_type) AS id_type, coalesce(a.feature, b.feature)
 FROM b FULL OUTER JOIN a ON a.id_type = b.id_type AND a.feature = b.feature
 """
 
+REQUEST_VELOCITY_SQL = f"""
+SELECT id, id_type, channel, to_timestamp(CAST(floor(epoch_us(requested_at) / 3600000000) AS BIGINT) * 3600) AS hour,
+       count(*) AS requests, count(*) >= 5 AS is_burst
+FROM ({_UNIQUE_REQUESTS}) WHERE id IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
+
 # Query name -> SQL, for the jobs whose result these statements define exactly.
 EXPECTED_SQL = {
     "feature_frequency": FEATURE_FREQUENCY_SQL,
@@ -426,4 +433,5 @@ EXPECTED_SQL = {
     "neighbour_in_degree": NEIGHBOUR_IN_DEGREE_SQL,
     "normalized_properties": NORMALIZED_PROPERTIES_IDFA_SQL,
     "feature_drift": FEATURE_DRIFT_SQL,
+    "request_velocity": REQUEST_VELOCITY_SQL,
 }

@@ -9,6 +9,7 @@ from idsift.functions.identifiers import clear_id, normalize_id, tag_id
 from idsift.functions.spelling import with_spelling_features
 from idsift.jobs import tables
 from idsift.operators import lookup, properties, validation
+from idsift.operators import requests as requests_ops
 from idsift.sources.tables import edges_by_position, neighbours_from_text
 
 
@@ -102,6 +103,11 @@ def attach_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select("request_id", "id", "id_type", "neighbours_number")
 
 
+def request_velocity(spark: SparkSession, tables_dir: str, burst: int = 5) -> DataFrame:
+    """Distinct requests per identifier, channel and UTC hour, with bursts marked."""
+    return requests_ops.request_velocity(tables.requests(spark, tables_dir), burst)
+
+
 def profile_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct request with normalised and cleared forms, features and stored count."""
     return properties.profile_ids(tables.requests(spark, tables_dir), tables.counts(spark, tables_dir))

@@ -53,6 +53,7 @@ JOBS = {
     "neighbour_in_degree": graph.neighbour_in_degree,
     "normalized_properties": scoring.normalized_properties,
     "feature_drift": scoring.feature_drift,
+    "request_velocity": identifiers.request_velocity,
 }
 
 
