@@ -15,7 +15,8 @@ Fitting
 
 Scoring
     The node table (at most ``trees * (2^(depth+1) - 1)`` rows) is collected and broadcast;
-    each Arrow batch is walked down all trees at once with NumPy. A row's path length is its
+    ``mapInPandas`` walks each Arrow batch down all trees at once with NumPy. Groups (such as
+    identifier types) each get their own forest (:class:`ForestSet`). A row's path length is its
     leaf depth plus ``c(leaf size)``, and ``score = 2^(-mean path / c(psi))``.
     ``anomaly_proba = (1 + score) / 2`` lies in (0.5, 1]; higher is more unusual.
 """
