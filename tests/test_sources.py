@@ -47,3 +47,18 @@ def test_command_line_job_and_csv_export(spark, out_dir):
     names = sorted(os.listdir(os.path.join(out, "csv")))
     assert names == ["anomaly_probas_email.csv", "neighbours_number_email.csv", "properties_email.csv"]
     export_csv(run, os.path.join(out, "csv"), header=True, mode="overwrite")
+
+
+def test_command_line_job_reads_csv_edges_by_position(spark, out_dir):
+    from tests.conftest import data_dir
+
+    edges = spark.read.parquet(os.path.join(data_dir("sf0.001"), "id_edges.parquet"))
+    renamed = edges.select(*[edges[c].alias(f"c{i}") for i, c in enumerate(edges.columns[:4])])
+    path = os.path.join(out_dir, "edges_csv")
+    write_csv(renamed, path, header=True)
+    out = os.path.join(out_dir, "run")
+    score_job.main(["--edges", path, "--edges-format", "csv", "--output", out, "--id-type", "login", "--trees", "5"])
+    run = ScoreRun(spark, out, ("login",), ScoreParams(trees=5))
+    want = edges.where("id_type = 'login'").groupBy("id", "id_type").count()
+    got = run.neighbours()
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
