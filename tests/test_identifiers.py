@@ -2,6 +2,9 @@
 
 import math
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +157,21 @@ def test_profile_without_features(spark):
     reqs = spark.createDataFrame([(1, "AB-cd", "idfa", "signup")], "request_id long, id string, id_type string, channel string")
     row = profile_ids(reqs, None, with_features=False).collect()[0]
     assert (row["normalized"], row["cleared"], row["frequency"], row["neighbours_number"]) == ("AB-CD", "ABCD", None, None)
+
+
+def _count_reference(text):
+    """Plain definition: optional surrounding white space, optional sign, base-10 digits,
+    within 64 bits; anything else is NULL."""
+    import re
+
+    if text is None or not re.fullmatch(r"[ \t\n\r\f\v]*[+-]?[0-9]+[ \t\n\r\f\v]*", text):
+        return None
+    value = int(text.strip(" \t\n\r\f\v"))
+    return value if -(2**63) <= value < 2**63 else None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.text(alphabet=list("0123456789+-. eE\tna"), max_size=22), min_size=1, max_size=200))
+def test_parse_count_matches_definition(spark, values):
+    got = _one(spark, parse_count, values)
+    assert got == [_count_reference(v) for v in values]
