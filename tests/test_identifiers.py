@@ -2,10 +2,9 @@
 
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-
-import pytest
 from pyspark.sql import functions as F
 
 from idsift.functions.counts import parse_count, parse_decimal
