@@ -31,7 +31,7 @@ _PACKED_SQL = "bucket int, pack long, hashes binary, places binary, keys binary"
 
 def _planes(values: np.ndarray, count: int) -> bytes:
     """The low ``count`` bytes of each value, byte position by byte position, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :count].T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, :count].T).tobytes()
 
 
 def _from_planes(data: bytes, count: int, kind: type) -> np.ndarray:
