@@ -155,7 +155,8 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         np.minimum.at(least, component, nodes)
         return pa.table({"node": nodes, "component_id": least[component]})
 
-    texts = docs.select("doc_id", "text").join(regions, docs["doc_id"] == regions["node"])
+    # Regions grow with the documents, so they are never broadcast, whatever their size here.
+    texts = docs.select("doc_id", "text").join(regions.hint("merge"), docs["doc_id"] == regions["node"])
     linked = texts.dropDuplicates(["node"]).select("component", "node", "text").groupBy("component").applyInArrow(join, schema)
     found = saved(linked, "shingle-components")
     of_set = classes.select("set_id", "node").join(found, "node", "left").select("set_id", F.coalesce("component_id", "node").alias("component_id"))
