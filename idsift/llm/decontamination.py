@@ -17,6 +17,8 @@ from idsift.llm.tables import BROADCAST_ROWS, saved
 
 #: Letters, digits and everything outside ASCII, before and after lower-casing.
 CASED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What may stand between two words.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
 WINDOW_WORDS = 10
 
 
@@ -124,7 +126,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 
 def without_words(text: Column, hits: Column) -> Column:
     """Remove the words numbered in ``hits`` from a text, each with the marks and spaces after it."""
-    pieces = F.regexp_extract_all(text, F.lit(f"{CASED_WORD}(?:(?!{CASED_WORD}).)*".replace(").)", r")[\s\S])")), F.lit(0))
-    lead = F.regexp_extract(text, r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*", 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"{CASED_WORD}{BETWEEN}"), F.lit(0))
+    lead = F.regexp_extract(text, f"^{BETWEEN}", 0)
     kept = F.filter(pieces, lambda piece, i: ~F.array_contains(hits, (i + 1).cast("int")))
     return F.concat(lead, F.array_join(kept, ""))

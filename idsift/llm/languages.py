@@ -104,7 +104,7 @@ def _words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return grams, first, scripts, np.searchsorted(lead, cuts)
 
 
-def _slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     data, at = text_bytes(texts)
     row = 0
     while row < len(texts):

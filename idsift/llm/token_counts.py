@@ -15,6 +15,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from idsift.llm.tables import saved
+
 #: How texts are split before byte pairs are merged: contractions, letters, digits, marks, spaces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Lengths that one task sums up in order.
@@ -51,7 +53,8 @@ def context_limits(lengths: DataFrame) -> DataFrame:
     Null lengths count as 0. An empty table gives an empty result.
     """
     length = F.coalesce("n_tokens", F.lit(0)).cast("long")
-    histogram = lengths.groupBy(length.alias("context_limit")).agg(F.count(F.lit(1)).alias("n_docs"))
+    # Both uses below read the saved histogram, so the texts are encoded once.
+    histogram = saved(lengths.groupBy(length.alias("context_limit")).agg(F.count(F.lit(1)).alias("n_docs")), "token-histogram")
     histogram = histogram.withColumn("_tokens", F.col("context_limit") * F.col("n_docs")).withColumn("_block", F.floor(F.col("context_limit") / BLOCK))
     longer = Window.orderBy(F.desc("_block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
