@@ -51,6 +51,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small new file - used to mark a unit of work complete. Fails if it exists."""
     p, fs = _fs(spark, path)

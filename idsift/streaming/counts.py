@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +22,6 @@ DAILY_SCHEMA = T.StructType(
 )
 
 
-
 class StreamingNeighbourCounts:
     """Edge rows per raw source id of one type, kept current as edges arrive.
 
@@ -48,21 +48,12 @@ class StreamingNeighbourCounts:
         return self.sink.read(self.spark, NEIGHBOURS_SCHEMA)
 
 
-_WINDOW_SCHEMA = T.StructType(
-    DAILY_SCHEMA.fields[:3]
-    + [T.StructField("arrival_start", T.TimestampType(), True), T.StructField("links", T.LongType(), True)]
-)
-
-
 class StreamingDailyLinks:
     """Links per (source id, observed UTC day) of one type from the edge stream.
 
     A row is late when it arrives (``ingested_at``) more than ``lateness`` after the end of
-    its observed day; late rows go to a side table and are not counted. The others are counted
-    by a built-in streaming aggregate keyed by (id, day, one-day arrival window) with the
-    watermark on ``ingested_at``: a group's state is dropped once arrivals pass its window by
-    the lateness, so every day is closed after its last on-time arrival window. The sink keeps
-    the latest count of each (id, day, window) and reads sum the windows of a day.
+    its observed day; late rows go to a side table and are not counted. That depends on the row
+    alone, so all others count in whatever order their files land. No watermark drops any.
     """
 
     def __init__(
@@ -76,7 +67,7 @@ class StreamingDailyLinks:
         self.out = out_dir.rstrip("/")
         self.id_type = id_type
         self.lateness = lateness
-        self.counts = KeyedChangeLog(f"{self.out}/daily", ["id", "id_type", "day", "arrival_start"])
+        self.counts = KeyedChangeLog(f"{self.out}/daily", ["id", "id_type", "day"])
         self.late = BatchFolderSink(f"{self.out}/late")
 
     def _deadline(self) -> F.Column:
@@ -90,13 +81,7 @@ class StreamingDailyLinks:
             .withColumn("day", utc_day("observed_at"))
             .withColumn("__late", F.unix_micros(F.col("ingested_at")) > self._deadline())
         )
-        late_ms = int(self.lateness.total_seconds() * 1000)
-        on_time = rows.where(~F.col("__late")).withWatermark("ingested_at", f"{late_ms} milliseconds")
-        daily = (
-            on_time.groupBy("id", "id_type", "day", F.window("ingested_at", "1 day").alias("arrival"))
-            .agg(F.count(F.lit(1)).alias("links"))
-            .select("id", "id_type", "day", F.col("arrival.start").alias("arrival_start"), "links")
-        )
+        daily = rows.where(~F.col("__late")).groupBy("id", "id_type", "day").agg(F.count(F.lit(1)).alias("links"))
         late_rows = rows.where(F.col("__late")).drop("__late")
         run_until_caught_up(
             late_rows.writeStream.outputMode("append").foreachBatch(self.late), f"{self.out}/late_checkpoint"
@@ -107,12 +92,7 @@ class StreamingDailyLinks:
         return self.result()
 
     def result(self) -> DataFrame:
-        per_window = self.counts.read(self.spark, _WINDOW_SCHEMA)
-        return (
-            per_window.groupBy("id", "id_type", "day")
-            .agg(F.sum("links").alias("links"))
-            .select(*DAILY_SCHEMA.fieldNames())
-        )
+        return self.counts.read(self.spark, DAILY_SCHEMA)
 
     def late_rows(self, schema: T.StructType) -> DataFrame:
         return self.late.read(self.spark, schema)
