@@ -11,7 +11,7 @@ from idsift.functions.identifiers import clear_id
 from idsift.functions.spelling import with_spelling_features
 from idsift.jobs import tables
 from idsift.operators import graph, model, properties, reviews, scores
-from idsift.operators.forest import fit_forest_nodes
+from idsift.operators.forest import EmptyTrainingSample, fit_forest_nodes
 from idsift.operators.lookup import unique_requests
 from idsift.plans import maintenance
 from idsift.plans.scoring import ScoreParams, ScoreRun, StopRun
@@ -321,3 +321,30 @@ def upsert_scores(
     return maintenance.score_and_merge(
         spark, tables.edges(spark, tables_dir), out, id_type, cutoff, _params(**params)
     )
+
+
+def repeat_score_run(
+    spark: SparkSession,
+    tables_dir: str,
+    id_type: str = "login",
+    cutoff: datetime = datetime(2026, 11, 1, tzinfo=timezone.utc),
+    output_dir: str | None = None,
+    **params,
+) -> DataFrame:
+    """Score the rows before ``cutoff``, then all rows into the same folder, replacing the first run.
+
+    Returns each id's link count and score as stored by the second run. The first run is skipped
+    when none of its rows can be trained on.
+    """
+    out = output_dir or new_run_dir(spark, "score-repeat")
+    edges = tables.edges(spark, tables_dir)
+    try:
+        ScoreRun(spark, out, (id_type,), _params(**params)).run(edges.where(F.col("ingested_at") < F.lit(cutoff)))
+    except EmptyTrainingSample:
+        pass
+    run = ScoreRun(spark, out, (id_type,), _params(**params))
+    scores, counts = run.run(edges, replace=True), run.neighbours()
+    same = scores["id"].eqNullSafe(counts["id"]) & (scores["id_type"] == counts["id_type"])
+    return scores.join(counts, same).select(
+        scores["id"], scores["id_type"], F.col("neighbours_number").alias("neighbours"), "anomaly_proba"
+    )

@@ -22,10 +22,6 @@ def complete_features(features: tuple[str, ...] = FEATURES) -> Column:
     return ok
 
 
-def training_candidates(properties: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
-    return properties.where(complete_features(features))
-
-
 def training_flag(
     columns: list[str], rate: float, seed: int = 42, features: tuple[str, ...] = FEATURES
 ) -> Column:

@@ -31,6 +31,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     p.add_argument("--max-samples", type=int, default=256)
     p.add_argument("--seed", type=int, default=42)
     p.add_argument("--with-scaling", action="store_true")
+    p.add_argument("--replace", action="store_true", help="replace the tables of an earlier run in --output")
     p.add_argument("--csv", action="store_true", help="also write the tables as CSV files")
     p.add_argument("--header", action="store_true", help="write CSV files with a header row")
     p.add_argument("--overwrite", action="store_true", help="replace existing CSV files")
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
         with_scaling=args.with_scaling,
     )
     run = ScoreRun(spark, args.output, (args.id_type,), params)
-    scores = run.run(edges)
+    scores = run.run(edges, replace=args.replace)
     if args.csv:
         export_csv(run, f"{args.output}/csv", header=args.header, mode="overwrite" if args.overwrite else "errorifexists")
     preview_scores(scores, 20).show(truncate=False)

@@ -1,9 +1,10 @@
 """The scoring job: edges -> neighbours -> properties -> training sample -> forest -> scores.
 
 Each stage writes a table under the run's output folder, partitioned by identifier type,
-and the next stage reads that table back. A stage is skipped when its output is already
-complete, so a stopped run restarted with the same arguments and seed reuses finished
-stages, redoes an interrupted one and ends with the same tables as an uninterrupted run.
+and the next stage reads that table back. The folder records the parameters and types of the
+run. A stopped run restarted with the same ones over the same input reuses finished stages,
+redoes an interrupted one and ends with the same tables as an uninterrupted run. Any other run
+is refused while the folder holds finished scores, unless it is to replace them.
 Reading stage outputs back also cuts lineage, so a lost executor only costs the tasks of
 the current stage.
 
@@ -13,7 +14,8 @@ featurised, fitted and scored in the same passes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +33,8 @@ from idsift.operators.model import (
 )
 from idsift.operators.properties import PROPERTY_COLUMNS, properties_from_neighbours
 from idsift.plans.storage import stage_complete, stage_folder, write_stage
-from idsift.types import FEATURES, NEIGHBOURS_SCHEMA, PROPERTIES_SCHEMA, SCORES_SCHEMA
+from idsift.session import list_names, read_marker, write_marker
+from idsift.types import FEATURES, NEIGHBOURS_SCHEMA, PROPERTIES_SCHEMA, SCORES_SCHEMA, SPELLING_FEATURES
 
 STAGES = ("neighbours", "properties", "scaler", "model", "scores")
 
@@ -51,15 +54,22 @@ class ScoreParams:
     max_samples: int = 256
     seed: int = 42
     with_scaling: bool = False
-    max_length: int | None = None
 
 
 class StopRun(Exception):
     """Raised by a run asked to stop after a given stage (used to exercise restarts)."""
 
 
+class OutputExists(ValueError):
+    """Raised when the output folder holds the scores of a run with other parameters or input."""
+
+
 class ScoreRun:
-    """One scoring run over ``id_types`` writing its stage tables under ``output_dir``."""
+    """One scoring run over ``id_types`` writing its stage tables under ``output_dir``.
+
+    A run that replaces an earlier one writes to a subfolder of its own. Readers turn to it when
+    its scores are complete, so all tables change together and a failed run changes nothing.
+    """
 
     def __init__(
         self,
@@ -72,6 +82,46 @@ class ScoreRun:
         self.out = output_dir.rstrip("/")
         self.id_types = tuple(id_types)
         self.params = params
+        self._folder: str | None = None
+
+    def _earlier(self) -> list[str]:
+        """Folders of the runs recorded so far, oldest first."""
+        numbers = sorted(int(n[len("_run_"):]) for n in list_names(self.spark, self.out) if n.startswith("_run_"))
+        return [self.out if n == 0 else f"{self.out}/run-{n}" for n in numbers]
+
+    def _finished(self, folder: str) -> bool:
+        return stage_complete(self.spark, f"{folder}/anomaly_probas")
+
+    def _open(self, source: str, given: DataFrame, replace: bool) -> None:
+        """Choose the folder of this run: that of an equal earlier run, or a new one.
+
+        ``source`` names the first stage and ``given`` is its content, which is only counted
+        when an earlier run has stored that stage.
+        """
+        record = json.dumps({"types": self.id_types, "source": source, **asdict(self.params)}, sort_keys=True)
+        earlier = self._earlier()
+        if earlier:
+            self._folder = earlier[-1]
+            same = read_marker(self.spark, f"{self.out}/_run_{len(earlier) - 1}") == record
+            if same and stage_complete(self.spark, self.path(source)):
+                schema = NEIGHBOURS_SCHEMA if source == "neighbours" else PROPERTIES_SCHEMA
+                same = _fingerprint(self._read(source, schema)) == _fingerprint(given)
+            if same:
+                return
+            if not replace and any(self._finished(f) for f in earlier):
+                self._folder = None
+                raise OutputExists(
+                    f"{self.out} holds scores made with other parameters or input; choose another folder or ask to replace them"
+                )
+        write_marker(self.spark, f"{self.out}/_run_{len(earlier)}", record)
+        self._folder = self._earlier()[-1]
+
+    def folder(self) -> str:
+        """Where the tables lie: this run's folder, or else that of the latest finished run."""
+        if self._folder:
+            return self._folder
+        earlier = self._earlier()
+        return next((f for f in reversed(earlier) if self._finished(f)), earlier[-1] if earlier else self.out)
 
     def path(self, stage: str) -> str:
         names = {
@@ -81,7 +131,7 @@ class ScoreRun:
             "model": "model",
             "scores": "anomaly_probas",
         }
-        return f"{self.out}/{names[stage]}"
+        return f"{self.folder()}/{names[stage]}"
 
     def _read(self, stage: str, schema: T.StructType) -> DataFrame:
         return self._read_path(self.path(stage), schema)
@@ -133,28 +183,29 @@ class ScoreRun:
         schema = T.StructType([T.StructField("id_type", T.StringType())] + NODE_SCHEMA.fields)
         return ForestSet.from_node_table(self._read("model", schema), "id_type")
 
-    def run(self, edges: DataFrame, stop_after: str | None = None) -> DataFrame:
-        """Run (or resume) every stage from the edges and return the scores table."""
-        p = self.params
-        self._stage(
-            "neighbours",
-            lambda: count_neighbours_of_types(edges, self.id_types),
-            stop_after,
-        )
+    def run(self, edges: DataFrame, stop_after: str | None = None, replace: bool = False) -> DataFrame:
+        """Run (or resume) every stage from the edges and return the scores table.
+
+        Fails with :class:`OutputExists` when the folder holds scores of another run, unless
+        ``replace`` is set.
+        """
+        counts = count_neighbours_of_types(edges, self.id_types)
+        self._open("neighbours", counts, replace)
+        self._stage("neighbours", lambda: counts, stop_after)
         self._stage(
             "properties",
-            lambda: properties_from_neighbours(self.neighbours(), p.max_length).select(*PROPERTY_COLUMNS),
+            lambda: properties_from_neighbours(self.neighbours()).select(*PROPERTY_COLUMNS),
             stop_after,
         )
         return self._model_and_scores(stop_after)
 
-    def run_from_properties(self, properties: DataFrame, stop_after: str | None = None) -> DataFrame:
+    def run_from_properties(
+        self, properties: DataFrame, stop_after: str | None = None, replace: bool = False
+    ) -> DataFrame:
         """Start at the feature stage from a ready properties table (rows of ``id_types``)."""
-        self._stage(
-            "properties",
-            lambda: properties.where(F.col("id_type").isin(*self.id_types)).select(*PROPERTY_COLUMNS),
-            stop_after,
-        )
+        own = properties.where(F.col("id_type").isin(*self.id_types)).select(*PROPERTY_COLUMNS)
+        self._open("properties", own, replace)
+        self._stage("properties", lambda: own, stop_after)
         return self._model_and_scores(stop_after)
 
     def _model_and_scores(self, stop_after: str | None) -> DataFrame:
@@ -174,8 +225,9 @@ class ScoreRun:
             )
             return nodes
 
+        if not stage_complete(self.spark, self.path("model")):
+            self._check_training()
         self._stage("model", fit, stop_after)
-        self._check_model()
         forests = self.forests()
 
         def score() -> DataFrame:
@@ -194,24 +246,18 @@ class ScoreRun:
     def scores(self) -> DataFrame:
         return self._read("scores", _SCORES_STAGE_SCHEMA).select(*SCORES_SCHEMA.fieldNames())
 
-    def _check_model(self) -> None:
-        """Fail clearly when a type with scorable rows got no training rows.
+    def _check_training(self) -> None:
+        """Fail before a model is stored when no row, or none of a scorable type, is left to train on."""
+        def types(rows: DataFrame) -> set[str]:
+            return {r["id_type"] for r in rows.select("id_type").distinct().collect()}
 
-        The model's own (small) table says which types were fitted; the properties are only
-        scanned when some requested type is missing from it.
-        """
-        schema = T.StructType([T.StructField("id_type", T.StringType())] + NODE_SCHEMA.fields)
-        fitted = {r["id_type"] for r in self._read("model", schema).select("id_type").distinct().collect()}
+        fitted = types(self.training())
         if fitted >= set(self.id_types):
             return
-        scorable = {
-            r["id_type"]
-            for r in self.properties().where(complete_features()).select("id_type").distinct().collect()
-        }
-        missing = sorted(scorable - fitted)
-        if missing:
+        missing = sorted(types(self.properties().where(complete_features())) - fitted)
+        if missing or not fitted:
             raise EmptyTrainingSample(
-                f"the training sample is empty for id type(s) {missing}; raise "
+                f"the training sample is empty for id type(s) {missing or sorted(self.id_types)}; raise "
                 "training_sample_rate or provide more rows"
             )
 
@@ -224,6 +270,12 @@ class ScoreRun:
         )
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """Tells whether two tables of counts hold the same rows, in any order; features aren't read."""
+    keys = [c for c in df.columns if c not in SPELLING_FEATURES]
+    return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*keys).cast("decimal(38,0)"))).first())
+
+
 def export_csv(run: "ScoreRun", folder: str, header: bool = False, mode: str = "errorifexists") -> None:
     """Write the run's neighbours, properties and scores tables of each type as CSV files
     named ``neighbours_number_<type>.csv``, ``properties_<type>.csv`` and
@@ -239,18 +291,3 @@ def export_csv(run: "ScoreRun", folder: str, header: bool = False, mode: str = "
         for name, df, cols in tables:
             part = df.where(F.col("id_type") == F.lit(id_type))
             write_csv(part, f"{folder}/{name}_{id_type}.csv", columns=cols, header=header, mode=mode)
-
-
-def score_edges(
-    spark: SparkSession,
-    edges: DataFrame,
-    output_dir: str,
-    id_types: tuple[str, ...],
-    params: ScoreParams = ScoreParams(),
-) -> DataFrame:
-    """Run the scoring job over ``edges`` for ``id_types`` and return the scores table."""
-    return ScoreRun(spark, output_dir, id_types, params).run(edges)
-
-
-def scores_with_nulls_last(scores: DataFrame) -> DataFrame:
-    return scores.orderBy(F.col("anomaly_proba").desc_nulls_last(), "id_type", "id")
