@@ -44,10 +44,10 @@ def incremental_neighbour_counts(
         hi = _micros(cutoff)
         if done is not None and hi <= done:
             continue
-        arrived = F.unix_micros(F.col("ingested_at"))
-        cond = arrived <= F.lit(hi)
+        arrived = F.col("ingested_at")
+        cond = arrived <= F.timestamp_micros(F.lit(hi))
         if done is not None:
-            cond = cond & (arrived > F.lit(done))
+            cond = cond & (arrived > F.timestamp_micros(F.lit(done)))
         log.append(count_neighbours(edges.where(cond), id_type), mark=str(hi))
         done = hi
         merged += 1
@@ -109,13 +109,13 @@ def score_and_merge(
     """Stored scores from rows that arrived before ``cutoff``, then a run over all rows
     merged in for the keys that received rows at or after it."""
     table = VersionedTable(spark, f"{out_dir}/scores")
-    t = _micros(cutoff)
-    arrived = F.unix_micros(F.col("ingested_at"))
+    t = F.timestamp_micros(F.lit(_micros(cutoff)))
+    arrived = F.col("ingested_at")
     if table.latest_version() is None:
-        before = ScoreRun(spark, f"{out_dir}/run_before", (id_type,), params).run(edges.where(arrived < F.lit(t)))
+        before = ScoreRun(spark, f"{out_dir}/run_before", (id_type,), params).run(edges.where(arrived < t))
         table.commit(before.select("id", "id_type", "anomaly_proba", F.lit("old").alias("run")))
     full = ScoreRun(spark, f"{out_dir}/run_all", (id_type,), params).run(edges)
-    changed = edges_of_type(edges, id_type).where(arrived >= F.lit(t))
+    changed = edges_of_type(edges, id_type).where(arrived >= t)
     if (table.mark() or "") == "merged":
         return table.read()
     return upsert_scores(table, full, changed, mark="merged")
