@@ -176,20 +176,31 @@ def link_variance(edges: DataFrame) -> DataFrame:
         .groupBy("id", "id_type", "neighbour_id", "neighbour_id_type")
         .agg(F.count(F.lit(1)).alias("v"))
     )
-    v = F.col("v").cast("long")
-    cube = F.try_multiply(F.try_multiply(v, v), v)
-    sums = per_link.groupBy("id", "id_type").agg(
-        F.sum(v).alias("links"),
-        F.try_sum(F.try_multiply(v, v)).alias("s2"),
-        F.try_sum(cube).alias("s3"),
-        F.sum(v.cast("double") * v).alias("s2d"),
-        F.sum(v.cast("double") * v * v).alias("s3d"),
-    )
-    n, s2, s3 = F.col("links"), F.col("s2"), F.col("s3")
-    # Exact integer numerator while it fits in 64 bits; beyond that, the same formula in doubles.
-    exact = F.try_subtract(F.try_multiply(n, s3), F.try_multiply(s2, s2)) / F.try_multiply(n, n)
-    approx = F.col("s3d") / n - (F.col("s2d") / n) * (F.col("s2d") / n)
-    return sums.select("id", "id_type", "links", F.coalesce(exact, approx).alias("link_variance"))
+    return variance_of_counts(per_link)
+
+
+def variance_of_counts(per_link: DataFrame) -> DataFrame:
+    """Self-weighted variance per source of links counted in ``v``.
+
+    It is the variance of ``v`` in which each link weighs ``v``. Links of equal ``v`` are put
+    together first, which leaves few rows per source. Distances are taken from the source's
+    smallest ``v`` and then from their mean, so nothing large cancels, whatever the counts, and
+    equal counts give exactly 0.
+    """
+    source = Window.partitionBy("id", "id_type")
+    weight = F.col("v").cast("double") * F.col("links_of_v")
+    from_least = (F.col("v") - F.min("v").over(source)).cast("double")
+    return (
+        per_link.groupBy("id", "id_type", "v")
+        .agg(F.count(F.lit(1)).alias("links_of_v"))
+        .withColumns({"__w": weight, "__d": from_least})
+        .withColumn("__mean", F.sum(F.col("__w") * F.col("__d")).over(source) / F.sum("__w").over(source))
+        .groupBy("id", "id_type")
+        .agg(
+            F.sum(F.col("v") * F.col("links_of_v")).alias("links"),
+            (F.sum(F.col("__w") * F.pow(F.col("__d") - F.col("__mean"), 2)) / F.sum("__w")).alias("link_variance"),
+        )
+    )
 
 
 def neighbour_in_degree(edges: DataFrame) -> DataFrame:
