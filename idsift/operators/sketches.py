@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from idsift.session import ship_package
 from idsift.operators.graph import count_neighbours_of_types, edges_of_type
 
 
@@ -53,76 +51,24 @@ def approx_count_quantiles(
     ).select("id_type", F.col("z.q").alias("q"), F.col("z.value").cast("long").alias("value"))
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType(), True),
-        T.StructField("id_type", T.StringType(), True),
-        T.StructField("count", T.LongType(), False),
-        T.StructField("is_total", T.BooleanType(), False),
-    ]
-)
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches (mergeable summaries).
-
-    Each batch is counted exactly with pandas and merged into the summary; when the summary
-    holds more than ``counters`` keys, the (counters+1)-th largest count is subtracted from
-    every key and non-positive keys are dropped. Every estimate is at most the true count
-    and at least the true count minus ``rows / (counters + 1)``.
-    """
-
-    def summarize(batches):
-        summary = pd.DataFrame({"id": [], "id_type": [], "count": []}).astype(
-            {"id": object, "id_type": object, "count": "int64"}
-        )
-        total = 0
-        for pdf in batches:
-            rows = pdf[pdf["id"].notna()]
-            total += len(rows)
-            if rows.empty:
-                continue
-            counts = rows.groupby(["id", "id_type"], dropna=False, sort=False).size().rename("count").reset_index()
-            summary = (
-                pd.concat([summary, counts], ignore_index=True)
-                .groupby(["id", "id_type"], dropna=False, sort=False)["count"]
-                .sum()
-                .reset_index()
-            )
-            if len(summary) > counters:
-                values = summary["count"].to_numpy(dtype="int64")
-                cut = np.partition(values, len(values) - (counters + 1))[len(values) - (counters + 1)]
-                summary["count"] = values - cut
-                summary = summary[summary["count"] > 0]
-        summary = summary.assign(is_total=False)
-        total_row = pd.DataFrame({"id": [None], "id_type": [None], "count": [total], "is_total": [True]})
-        yield pd.concat([summary, total_row], ignore_index=True).astype({"count": "int64", "is_total": bool})
-
-    return summarize
-
-
-def approx_top_hubs(
-    edges: DataFrame, min_share: float = 0.01, counters: int = 2000
-) -> DataFrame:
+def approx_top_hubs(edges: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Sources holding at least ``min_share`` of all rows with a non-NULL id, in one pass.
 
-    Per-partition Misra-Gries summaries of ``counters`` keys are merged by key; the total
-    under-count is at most ``N / (counters + 1)``. Keys are reported when their estimate
-    reaches ``0.75 * min_share`` of ``N``, which returns every key at or above ``min_share``
-    and none below ``min_share / 2`` while that bound is below ``min_share / 4``.
+    A frequent-items sketch tracks enough keys for an error far below ``min_share / 4``. Keys are
+    reported when their estimate reaches ``0.75 * min_share``, which returns every key at or above
+    ``min_share`` and none below half of it. The smallest ``min_share`` is one in 31,250.
     """
-    ship_package(edges.sparkSession)
-    summaries = edges.select("id", "id_type").mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("id", "id_type", "is_total").agg(F.sum("count").alias("approx_rows"))
-    # At most 1 / (0.75 * min_share) keys can reach the threshold, since estimates sum to at
-    # most N, so keeping the ``counters`` largest estimates loses none; the window then runs
-    # over at most counters + 1 rows and carries the row total to every key.
-    keys = merged.where(~F.col("is_total")).orderBy(F.col("approx_rows").desc()).limit(counters)
-    total = merged.where(F.col("is_total"))
-    everything = Window.partitionBy()
-    with_n = keys.unionByName(total).withColumn(
-        "n", F.sum(F.when(F.col("is_total"), F.col("approx_rows"))).over(everything)
-    ).where(~F.col("is_total"))
-    return with_n.where(F.col("approx_rows") >= F.lit(0.75 * min_share) * F.col("n")).select(
-        "id", "id_type", "approx_rows", (F.col("approx_rows") / F.col("n")).alias("share")
+    tracked = math.ceil(32 / min_share)
+    if tracked > 1_000_000:
+        raise ValueError(f"min_share must be at least {32 / 1_000_000}, got {min_share}")
+    # A key as text, in which a NULL type differs from every type.
+    key = F.to_json(F.struct("id", "id_type"))
+    top = f"approx_top_k(hub, {math.ceil(1 / (0.75 * min_share))}, {tracked})"
+    found = edges.where(F.col("id").isNotNull()).select(key.alias("hub")).agg(F.expr(top).alias("top"), F.count(F.lit(1)).alias("n"))
+    hub = F.from_json("hub.item", "id string, id_type string")
+    return (
+        found.select("n", F.explode("top").alias("hub"))
+        .select(hub.alias("key"), F.col("hub.count").alias("approx_rows"), "n")
+        .where(F.col("approx_rows") >= F.lit(0.75 * min_share) * F.col("n"))
+        .select("key.id", "key.id_type", "approx_rows", (F.col("approx_rows") / F.col("n")).alias("share"))
     )

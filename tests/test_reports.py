@@ -111,7 +111,7 @@ def _hub_edges(spark):
 
 def test_approx_top_hubs_bounds(spark):
     df, rows = _hub_edges(spark)
-    got = {(r[0], r[1]): (r[2], r[3]) for r in sketches.approx_top_hubs(df.repartition(6), counters=50).collect()}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in sketches.approx_top_hubs(df.repartition(6)).collect()}
     n = sum(1 for r in rows if r[0] is not None)
     exact = {}
     for r in rows:
@@ -123,7 +123,7 @@ def test_approx_top_hubs_bounds(spark):
         if c < 0.005 * n:
             assert k not in got
     for k, (est, share) in got.items():
-        assert exact[k] - n / 51 <= est <= exact[k]
+        assert abs(exact[k] - est) <= n / 1000
         assert share == pytest.approx(est / n)
 
 
