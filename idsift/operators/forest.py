@@ -52,6 +52,9 @@ NODE_SCHEMA = T.StructType(
     ]
 )
 
+#: Stands for infinity where a split point is drawn.
+LARGEST = 1e300
+
 
 class EmptyTrainingSample(ValueError):
     """Raised when there is no row to fit the forest on."""
@@ -87,8 +90,9 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[t
         if ids.size == 0:
             break
         xs = x[order]
-        lo = np.minimum.reduceat(xs, starts, axis=0)
-        hi = np.maximum.reduceat(xs, starts, axis=0)
+        # Infinite values split off like very large ones, at a finite point.
+        lo = np.clip(np.minimum.reduceat(xs, starts, axis=0), -LARGEST, LARGEST)
+        hi = np.clip(np.maximum.reduceat(xs, starts, axis=0), -LARGEST, LARGEST)
         varying = hi > lo
         can_split = (sizes > 1) & varying.any(axis=1) & (depth < max_depth)
         k = int(can_split.sum())
@@ -329,7 +333,7 @@ class ForestSet:
                 x = np.column_stack(
                     [pd.to_numeric(pdf[f], errors="coerce").to_numpy(dtype=float, na_value=np.nan) for f in features]
                 ) if len(pdf) else np.zeros((0, len(features)))
-                ok = np.isfinite(x).all(axis=1) if len(pdf) else np.zeros(0, dtype=bool)
+                ok = ~np.isnan(x).any(axis=1) if len(pdf) else np.zeros(0, dtype=bool)
                 out = np.full(len(pdf), np.nan)
                 keys = pdf[group_col].to_numpy(dtype=object) if group_col else None
                 for key, model in models.value.items():
