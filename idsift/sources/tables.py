@@ -37,23 +37,26 @@ def edges_by_position(df: DataFrame, keep_rest: bool = False) -> DataFrame:
     return df.select(*head, *rest)
 
 
-def read_edges(spark: SparkSession, path: str, fmt: str = "parquet", header: bool = True) -> DataFrame:
+def read_edges(
+    spark: SparkSession, path: str, fmt: str = "parquet", header: bool = True, multi_line: bool = True
+) -> DataFrame:
     """Read an edge table as four strings bound by position.
 
     ``fmt`` is ``'parquet'`` or ``'csv'``; for CSV the header row, if any, is skipped and the
-    fixed schema is applied by position, so differently named headers still bind.
+    fixed schema is applied by position, so differently named headers still bind. CSV files whose
+    values hold no line breaks can be split over tasks with ``multi_line=False``.
     """
     if fmt == "csv":
-        return read_csv(spark, path, EDGES_SCHEMA, header=header)
+        return read_csv(spark, path, EDGES_SCHEMA, header=header, multi_line=multi_line)
     return edges_by_position(spark.read.format(fmt).load(path))
 
 
 def read_neighbours(
-    spark: SparkSession, path: str, fmt: str = "parquet", header: bool = False
+    spark: SparkSession, path: str, fmt: str = "parquet", header: bool = False, multi_line: bool = True
 ) -> DataFrame:
     """Read a neighbours table and turn its count into bigint without failing on bad text."""
     if fmt == "csv":
-        raw = read_csv(spark, path, NEIGHBOURS_TEXT_SCHEMA, header=header)
+        raw = read_csv(spark, path, NEIGHBOURS_TEXT_SCHEMA, header=header, multi_line=multi_line)
     else:
         raw = spark.read.format(fmt).load(path)
     return neighbours_from_text(raw)

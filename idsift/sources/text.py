@@ -46,15 +46,21 @@ def write_csv(
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = False) -> DataFrame:
-    """Read CSV with a fixed schema bound by position (header names are not used)."""
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = False, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV with a fixed schema bound by position (header names are not used).
+
+    Quoted values may hold line breaks, for which one task has to read a whole file. Pass
+    ``multi_line=False`` for files without such values, and large ones are split over many tasks.
+    """
     raw = (
         spark.read.schema(schema)
         .options(**{k: v for k, v in _EXACT.items() if k not in ("quoteAll", "emptyValue")})
         .option("emptyValue", _EMPTY_MARK)
         .option("header", str(bool(header)).lower())
         .option("enforceSchema", "true")
-        .option("multiLine", "true")
+        .option("multiLine", str(bool(multi_line)).lower())
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
