@@ -24,11 +24,14 @@ is quadratic in the length instead of cubic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idsift.session import ship_package, spread_for_cpu
+from idsift.types import SPELLING_FEATURES
 
 # Code points are below 2^21, so (offset, code point) pairs pack into one long.
 _CODE_POINT_SPACE = 1 << 21
@@ -130,16 +133,12 @@ def repetitions(codes: Column) -> Column:
     return F.when(n < 3, F.lit(0.0)).otherwise(_let(suffixes, total).cast("double"))
 
 
-_FEATURE_NAMES = ("frequency", "alternating", "periodicity", "repetitions")
-_BATCH_SCHEMA = "frequency double, alternating double, periodicity double, repetitions double"
-
-
-def _batch_udf():
+def _batch_udf(features: Sequence[str]):
     from idsift.functions.spelling_batch import spelling_batch
 
-    @F.pandas_udf(_BATCH_SCHEMA)
+    @F.pandas_udf(", ".join(f"{f} double" for f in features))
     def batch_features(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(spelling_batch(texts.tolist()), columns=list(_FEATURE_NAMES))
+        return pd.DataFrame(spelling_batch(texts.tolist(), features), columns=list(features))
 
     return batch_features
 
@@ -150,51 +149,31 @@ def with_spelling_features(
     prefix: str = "",
     max_length: int | None = None,
     engine: str = "batch",
+    features: Sequence[str] = SPELLING_FEATURES,
 ) -> DataFrame:
-    """Add ``frequency``, ``alternating``, ``periodicity`` and ``repetitions`` of column ``text``.
+    """Add the ``features`` of column ``text``, by default all four.
 
     NULL text gives NULL features. With ``max_length``, texts longer than that many code points
     also get NULL features, which bounds the quadratic cost of the last two.
 
-    ``engine='batch'`` (the default) computes texts of up to
-    :data:`idsift.functions.spelling_batch.MAX_LENGTH` code points a whole Arrow batch at a
-    time with NumPy, and longer texts with the Spark expressions of this module;
-    ``engine='jvm'`` uses the Spark expressions for every row. Both give identical values.
+    ``engine='batch'`` (the default) computes a whole Arrow batch at a time with NumPy;
+    ``engine='jvm'`` uses the Spark expressions of this module. Both give identical values.
     """
-    from idsift.functions.spelling_batch import MAX_LENGTH
-
     df = spread_for_cpu(df)
     keep = F.col(text).isNotNull()
     if max_length is not None:
         keep = keep & (F.length(F.col(text)) <= F.lit(int(max_length)))
-    codes_col = "__codes"
     if engine == "jvm":
-        staged = df.withColumn(codes_col, F.when(keep, code_points(text)))
-        long_rows = F.lit(True)
+        staged = df.withColumn("__codes", F.when(keep, code_points(text)))
+        methods = {"frequency": frequency, "alternating": alternating, "periodicity": periodicity, "repetitions": repetitions}
+        values = {f: methods[f](F.col("__codes")) for f in features}
     elif engine == "batch":
         ship_package(df.sparkSession)
-        long_rows = F.length(F.col(text)) > F.lit(MAX_LENGTH)
-        staged = df.withColumn(codes_col, F.when(keep & long_rows, code_points(text))).withColumn(
-            "__batch", _batch_udf()(F.when(keep & ~long_rows, F.col(text)))
-        )
+        staged = df.withColumn("__batch", _batch_udf(features)(F.when(keep, F.col(text))))
+        values = {f: F.col(f"__batch.{f}") for f in features}
     else:
         raise ValueError(f"unknown engine {engine!r}; use 'batch' or 'jvm'")
-    codes = F.col(codes_col)
-    exprs = {
-        "frequency": frequency(codes),
-        "alternating": alternating(codes),
-        "periodicity": periodicity(codes),
-        "repetitions": repetitions(codes),
-    }
-    feats = {}
-    for name, jvm_value in exprs.items():
-        if engine == "jvm":
-            value = jvm_value
-        else:
-            value = F.when(long_rows, jvm_value).otherwise(F.col(f"__batch.{name}"))
-        feats[f"{prefix}{name}"] = F.when(keep, value)
-    out = staged.withColumns(feats).drop(codes_col)
-    return out.drop("__batch") if engine == "batch" else out
+    return staged.withColumns({f"{prefix}{f}": F.when(keep, v) for f, v in values.items()}).drop("__codes", "__batch")
 
 
 def spelling_features(

@@ -1,119 +1,109 @@
-"""The four spelling features for a batch of texts at once, with NumPy.
+"""Spelling features for a batch of texts at once, with NumPy.
 
 Same definitions and the same integer arithmetic as :mod:`idsift.functions.spelling`; this
-version runs inside an Arrow-batched pandas UDF and computes a whole batch with array
-operations instead of evaluating Spark lambdas element by element.
-
-For a batch padded to length ``L`` (padding positions get distinct negative codes, so they
-never match anything):
-
-* ``eq[b, p, q]`` - whether texts ``b`` has the same code point at ``p`` and ``q``;
-* frequency   - ``k(p) = sum_q eq[b, p, q]``; ``sum c^2 = sum_p k(p)``, ``sum c^3 = sum_p k(p)^2``;
-* ``diag[b, m, p] = eq[b, p, p - m]`` - a match at lag ``m``;
-* periodicity - ``p`` repeats at stride ``j`` when some multiple ``m`` of ``j`` has a match
-  at lag ``m``;
-* repetitions - the run of matches at lag ``m`` starting at ``p`` is the longest common
-  prefix of the suffixes at ``p - m`` and ``p``; with ``best(p)`` the longest over all lags,
-  repetitions is ``sum_p max(best(p) - 1, 0)``.
-
-Memory per chunk is ``rows * L * L`` cells (one byte for the match tensors, four for the run
-lengths); chunks are sized to stay below ``_CELLS`` cells, about 120 MB at the peak.
+version runs inside an Arrow-batched pandas UDF, computes only the features asked for and works
+the same way for texts of any length. Memory grows in proportion to the text.
+
+Texts of similar length are padded to a common one (padding gets distinct negative codes, so it
+never matches anything). With ``match(m, p)`` for equal code points at ``p`` and ``p - m``:
+
+* frequency comes from run lengths of the sorted code points;
+* periodicity counts ``p`` at stride ``j`` when some multiple ``m`` of ``j`` has a match;
+* repetitions: the run of matches at lag ``m`` starting at ``p`` is the longest common prefix of
+  the suffixes at ``p - m`` and ``p``; with ``best(p)`` the longest over all lags, it is
+  ``sum_p max(best(p) - 1, 0)``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
-MAX_LENGTH = 2048
-_CELLS = 8_000_000
+from idsift.types import SPELLING_FEATURES
+
+#: Padded code points that are worked on together.
+_CELLS = 200_000
+#: Up to this length, the products of sums fit into 64 bits.
+_EXACT_LENGTH = 50_000
 
 
 def _codes(texts: list[str], width: int) -> np.ndarray:
-    out = -1 - np.tile(np.arange(width, dtype=np.int64), (len(texts), 1))
+    out = -1 - np.tile(np.arange(width, dtype=np.int32), (len(texts), 1))
     for i, t in enumerate(texts):
         if t:
             out[i, : len(t)] = np.frombuffer(t.encode("utf-32-le"), dtype=np.uint32)
     return out
 
 
-def _chunk(texts: list[str], lengths: np.ndarray) -> np.ndarray:
-    """Features of texts sharing a padded width; returns (rows, 4) float64."""
-    rows = len(texts)
-    width = max(int(lengths.max()), 1)
-    c = _codes(texts, width)
-    n = lengths.astype(np.int64)
-    out = np.zeros((rows, 4))
-
-    eq = c[:, :, None] == c[:, None, :]
-    k = eq.sum(axis=2, dtype=np.int64)
-    valid = np.arange(width)[None, :] < n[:, None]
-    s2 = np.where(valid, k, 0).sum(axis=1)
-    s3 = np.where(valid, k * k, 0).sum(axis=1)
-    nz = n > 0
-    out[nz, 0] = (n[nz] * s3[nz] - s2[nz] * s2[nz]).astype(np.float64) / (n[nz] * n[nz]).astype(np.float64)
-
-    step = np.sign(c[:, 1:] - c[:, :-1])
-    pair_ok = np.arange(width - 1)[None, :] < (n - 1)[:, None]
-    u = np.where(pair_ok & (step > 0), 1, 0).sum(axis=1).astype(np.int64)
-    d = np.where(pair_ok & (step < 0), 1, 0).sum(axis=1).astype(np.int64)
-    m_ = n - 1
-    two = n >= 2
-    out[two, 1] = (m_[two] * (u[two] - d[two]) - (u[two] + d[two]) ** 2).astype(np.float64) / (
-        m_[two] * m_[two]
-    ).astype(np.float64)
-
-    if width < 3:
-        return out
-    # diag[:, m, p] = eq[:, p, p - m] for p >= m
-    p_idx = np.arange(width)
-    lag = np.zeros((rows, width, width), dtype=bool)
-    for m in range(1, width):
-        lag[:, m, m:] = eq[:, p_idx[m:], p_idx[m:] - m]
-
-    periodic = np.zeros(rows, dtype=np.int64)
-    for j in range(2, width):
-        hit = np.zeros((rows, width), dtype=bool)
-        for m in range(j, width, j):
-            hit |= lag[:, m, :]
-        periodic += hit.sum(axis=1)
-
-    # Run of matches at each lag starting at each position: distance to the next miss.
-    idx = np.broadcast_to(p_idx.astype(np.int32), (rows, width, width))
-    miss_at = np.where(lag, np.int32(width), idx)
-    next_miss = np.minimum.accumulate(miss_at[:, :, ::-1], axis=2)[:, :, ::-1]
-    runs = next_miss - idx
-    runs[:, 0, :] = 0
-    best = runs.max(axis=1)
-    rep = np.maximum(best.astype(np.int64) - 1, 0).sum(axis=1)
-
-    three = n >= 3
-    out[three, 2] = periodic[three]
-    out[three, 3] = rep[three]
-    return out
-
-
-def spelling_batch(texts: list) -> np.ndarray:
-    """(len(texts), 4) array of frequency, alternating, periodicity, repetitions.
-
-    NULL texts and texts longer than ``MAX_LENGTH`` code points give NaN rows.
-    """
-    out = np.full((len(texts), 4), np.nan)
+def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
+    return (top / np.maximum(bottom, 1)).astype(float)
+
+
+def _frequency(c: np.ndarray, n: np.ndarray) -> np.ndarray:
+    s, at = np.sort(c, axis=1), np.arange(c.shape[1])
+    new = np.ones((len(c), c.shape[1] + 1), bool)
+    new[:, 1:-1] = s[:, 1:] != s[:, :-1]
+    first = np.maximum.accumulate(np.where(new[:, :-1], at, 0), axis=1)
+    last = np.minimum.accumulate(np.where(new[:, 1:], at + 1, c.shape[1])[:, ::-1], axis=1)[:, ::-1]
+    k = np.where(s >= 0, last - first, 0)
+    s2, s3 = k.sum(axis=1), (k * k).sum(axis=1)
+    if c.shape[1] > _EXACT_LENGTH:
+        n, s2, s3 = (x.astype(object) for x in (n, s2, s3))
+    return _ratio(n * s3 - s2 * s2, n * n)
+
+
+def _alternating(c: np.ndarray, n: np.ndarray) -> np.ndarray:
+    pair = np.arange(c.shape[1] - 1) < (n - 1)[:, None]
+    up = (pair & (c[:, 1:] > c[:, :-1])).sum(axis=1)
+    down = (pair & (c[:, 1:] < c[:, :-1])).sum(axis=1)
+    pairs = np.maximum(n - 1, 0)
+    return _ratio(pairs * (up - down) - (up + down) ** 2, pairs * pairs)
+
+
+def _periodicity(c: np.ndarray, n: np.ndarray) -> np.ndarray:
+    total, width = np.zeros(len(c), np.int64), c.shape[1]
+    for stride in range(2, width):
+        hit = np.zeros(c.shape, bool)
+        for lag in range(stride, width, stride):
+            hit[:, lag:] |= c[:, lag:] == c[:, :-lag]
+        total += hit.sum(axis=1)
+    return total.astype(float)
+
+
+def _repetitions(c: np.ndarray, n: np.ndarray) -> np.ndarray:
+    best, width = np.zeros(c.shape, np.int32), c.shape[1]
+    for lag in range(1, width):
+        match = c[:, lag:] == c[:, :-lag]
+        if match.any():
+            at = np.arange(width - lag, dtype=np.int32)
+            miss = np.where(match, np.int32(width - lag), at)
+            run = np.minimum.accumulate(miss[:, ::-1], axis=1)[:, ::-1] - at
+            np.maximum(best[:, lag:], run, out=best[:, lag:])
+    return np.maximum(best.astype(np.int64) - 1, 0).sum(axis=1).astype(float)
+
+
+_METHODS = {
+    "frequency": _frequency,
+    "alternating": _alternating,
+    "periodicity": _periodicity,
+    "repetitions": _repetitions,
+}
+
+
+def spelling_batch(texts: list, features: Sequence[str] = SPELLING_FEATURES) -> np.ndarray:
+    """One row per text and one column per feature; NULL texts give NaN rows."""
+    out = np.full((len(texts), len(features)), np.nan)
     lengths = np.array([len(t) if isinstance(t, str) else -1 for t in texts], dtype=np.int64)
-    ok = (lengths >= 0) & (lengths <= MAX_LENGTH)
-    order = np.argsort(np.where(ok, lengths, -1), kind="stable")
-    order = order[ok[order]]
+    order = np.argsort(lengths, kind="stable")
+    order = order[lengths[order] >= 0]
     start = 0
     while start < len(order):
-        width = max(int(lengths[order[start]]), 1)
-        # Grow the chunk while the widest text in it keeps rows * width^2 under the budget.
-        end = start
-        while end < len(order):
-            w = max(int(lengths[order[end]]), 1)
-            if (end - start + 1) * w * w > _CELLS and end > start:
-                break
-            width = w
-            end += 1
-        chunk = order[start:end]
-        out[chunk] = _chunk([texts[i] for i in chunk], lengths[chunk])
-        start = end
+        widths = lengths[order[start:]]
+        fits = (widths * np.arange(1, len(widths) + 1) <= _CELLS) & (widths <= 1.25 * widths[0] + 4)
+        chunk = order[start : start + max(1, int(fits.sum()))]
+        codes = _codes([texts[i] for i in chunk], max(int(lengths[chunk[-1]]), 1))
+        for i, name in enumerate(features):
+            out[chunk, i] = _METHODS[name](codes, lengths[chunk])
+        start += len(chunk)
     return out

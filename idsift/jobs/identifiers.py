@@ -21,7 +21,7 @@ def _sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _feature(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     src = _sources(spark, tables_dir).withColumn("cleared", clear_id("id", "id_type"))
-    return with_spelling_features(src, "cleared").select("id", "id_type", "cleared", name)
+    return with_spelling_features(src, "cleared", features=[name]).select("id", "id_type", "cleared", name)
 
 
 def feature_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

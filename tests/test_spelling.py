@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from idsift.functions.spelling import spelling_features, weighted_variance
+from idsift.functions.spelling import spelling_features, weighted_variance, with_spelling_features
 from tests import brute
 
 # Expected values: cleared id -> (frequency, alternating, periodicity, repetitions).
@@ -88,14 +88,16 @@ def test_long_periodic_text(spark, engine):
     assert got == pytest.approx(want, rel=1e-12)
 
 
-def test_texts_beyond_the_batch_limit_use_spark_expressions(spark):
-    from idsift.functions.spelling_batch import MAX_LENGTH
+def test_very_long_texts(spark):
+    n = 20_000
+    pairs = (n - 1) * (n - 2) / 2
+    assert _features(spark, ["0" * n, "abcdd"]) == [(0.0, 0.0, pairs, pairs), pytest.approx((0.24, 0.1875, 0.0, 0.0))]
 
-    v = ("ab" * MAX_LENGTH)[: MAX_LENGTH + 7]
-    got = _features(spark, [v, "abcdd"])
-    assert got[0] == pytest.approx((brute.frequency(v), brute.alternating(v), brute.periodicity(v),
-                                    brute.repetitions(v)), rel=1e-12)
-    assert got[1] == pytest.approx((0.24, 0.1875, 0.0, 0.0))
+
+def test_only_the_features_asked_for_are_added(spark):
+    df = spark.createDataFrame([("123123ab123",)], "s string")
+    row = with_spelling_features(df, "s", features=["repetitions", "frequency"]).first()
+    assert row.asDict() == {"s": "123123ab123", "repetitions": 6.0, "frequency": pytest.approx(72 / 121)}
 
 
 def test_weighted_variance_of_array(spark):
