@@ -77,7 +77,9 @@ def profile_ids(requests: DataFrame, counts: DataFrame | None, with_features: bo
         return staged.withColumns(nulls).withColumn(
             "neighbours_number", F.lit(None).cast("long")
         ).select("request_id", "id", "id_type", "normalized", "cleared", *SPELLING_FEATURES, "neighbours_number")
-    feats = with_spelling_features(staged, "cleared")
+    # Many requests repeat a few ids, so features are computed once per distinct form.
+    forms = with_spelling_features(staged.select(F.col("cleared").alias("__form")).where("__form is not null").distinct(), "__form")
+    feats = staged.join(forms, F.col("cleared") == F.col("__form"), "left").drop("__form")
     with_counts = attach_neighbours(feats, counts)
     return with_counts.select(
         "request_id",
