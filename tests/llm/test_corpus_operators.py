@@ -86,6 +86,8 @@ def test_similar_documents_equal_brute_force(docs, no_docs, rows, length, percen
     want = components(sets, lambda a, b: sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard.similar_documents(docs, length, percent).collect()}
     assert got == {i: (len(s), want[i]) for i, s in sets.items()}
+    cut = jaccard.similar_documents(docs, length, percent, block_shingles=300)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in cut.collect()} == got
     assert jaccard.similar_documents(no_docs).count() == 0
 
 
@@ -99,6 +101,14 @@ def test_pivot_join_equals_all_pairs():
     assert [[found[i] == found[j] for j in range(60)] for i in range(60)] == [[want[i] == want[j] for j in range(60)] for i in range(60)]
 
 
+def test_repeated_ids_with_different_texts_keep_their_links(spark):
+    rng = random.Random(3)
+    one, two = invented(rng, 50), invented(rng, 50)
+    rows = [(5, one), (5, two), (7, two + " end"), (8, one + " end"), (None, one), (9, "else")]
+    found = jaccard.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"]) for r in found) == [(0, 5), (5, 5), (5, 5), (7, 5), (8, 5), (9, 9)]
+
+
 def test_decontamination_equals_brute_force(spark, docs, no_docs, rows):
     def own_words(text):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
