@@ -10,6 +10,8 @@ from idsift.functions.spelling import with_spelling_features
 from idsift.jobs import tables
 from idsift.operators import lookup, properties, validation
 from idsift.operators import requests as requests_ops
+from idsift.operators.lookup import parsed_counts
+from idsift.sources import views
 from idsift.sources.tables import edges_by_position, neighbours_from_text
 
 
@@ -111,3 +113,9 @@ def request_velocity(spark: SparkSession, tables_dir: str, burst: int = 5) -> Da
 def profile_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct request with normalised and cleared forms, features and stored count."""
     return properties.profile_ids(tables.requests(spark, tables_dir), tables.counts(spark, tables_dir))
+
+
+def audit_neighbour_counts(spark: SparkSession, tables_dir: str, id_type: str = "login") -> DataFrame:
+    """Stored and counted links of every id of one type, and whether they agree."""
+    views.register_views(spark, tables.edges(spark, tables_dir), parsed_counts(tables.counts(spark, tables_dir)))
+    return views.audit_counts_sql(spark, id_type)

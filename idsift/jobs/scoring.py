@@ -13,6 +13,8 @@ from idsift.jobs import tables
 from idsift.operators import graph, model, properties, reviews, scores
 from idsift.operators.forest import EmptyTrainingSample, fit_forest_nodes
 from idsift.operators.lookup import unique_requests
+from idsift.operators.ranking import with_rank
+from idsift.operators.requests import identifier_bursts
 from idsift.plans import maintenance
 from idsift.plans.scoring import ScoreParams, ScoreRun, StopRun
 from idsift.session import new_run_dir
@@ -348,3 +350,54 @@ def repeat_score_run(
     return scores.join(counts, same).select(
         scores["id"], scores["id_type"], F.col("neighbours_number").alias("neighbours"), "anomaly_proba"
     )
+
+
+def burst_scores(spark: SparkSession, tables_dir: str, burst: int = 5, output_dir: str | None = None, **params) -> DataFrame:
+    """Rank the identifiers of requests by how machine-like they are: bursts first, then by score."""
+    run = _scored_run(spark, tables_dir, output_dir, params)
+    links = graph.link_counts(tables.edges(spark, tables_dir))
+    active = identifier_bursts(tables.attempts(spark, tables_dir), burst)
+    counted = active.select("id", "id_type").join(links, ["id", "id_type"], "left").fillna(0, ["neighbours_number"])
+    scored = active.join(run.score(properties.properties_from_neighbours(counted)), ["id", "id_type"])
+    order = [(F.col("bursts") > 0).desc(), F.col("anomaly_proba").desc_nulls_last(), F.col("id").asc()]
+    ranked = with_rank(scored, "id_type", order)
+    return ranked.select("id", "id_type", "requests", "bursts", "peak", "neighbours", "anomaly_proba", "rank")
+
+
+def review_queue(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **params) -> DataFrame:
+    """Flagged ids that no reviewer has decided on, each with its most unusual feature."""
+    run = _scored_run(spark, tables_dir, output_dir, params)
+    flagged = scores.flag_anomalies(run.scores(), run.training_scores(), run.params.anomaly_rate)
+    return reviews.review_queue(flagged, latest_review_labels(spark, tables_dir), run.properties())
+
+
+def anomaly_rate_report(
+    spark: SparkSession,
+    tables_dir: str,
+    rates: tuple[float, ...] = (0.01, 0.02, 0.05, 0.1, 0.2),
+    output_dir: str | None = None,
+    **params,
+) -> DataFrame:
+    """What each candidate anomaly rate would flag, and how precisely, by reviewers' verdicts."""
+    run = _scored_run(spark, tables_dir, output_dir, params)
+    return scores.anomaly_rate_report(run.scores(), run.training_scores(), latest_review_labels(spark, tables_dir), rates)
+
+
+def score_with_saved_model(
+    spark: SparkSession,
+    tables_dir: str,
+    id_type: str = "login",
+    cutoff: datetime = datetime(2026, 11, 1, tzinfo=timezone.utc),
+    output_dir: str | None = None,
+    **params,
+) -> DataFrame:
+    """Fit and store a model on links that arrived before ``cutoff``; load it to score the ids of later links."""
+    out = output_dir or new_run_dir(spark, "score-saved")
+    edges = tables.edges(spark, tables_dir)
+    try:
+        ScoreRun(spark, out, (id_type,), _params(**params)).run(edges.where(F.col("ingested_at") < F.lit(cutoff)), stop_after="model")
+    except StopRun:
+        pass
+    arrived = F.coalesce(F.bool_or(F.col("ingested_at") >= F.lit(cutoff)), F.lit(False)).alias("arrived")
+    counts = graph.edges_of_type(edges, id_type).groupBy("id", "id_type").agg(F.count(F.lit(1)).alias("neighbours_number"), arrived)
+    return ScoreRun.load(spark, out, id_type).score(properties.properties_from_neighbours(counts.where("arrived")))

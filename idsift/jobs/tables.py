@@ -20,5 +20,10 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "id_requests")
 
 
+def attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that come in bursts."""
+    return read_table(spark, tables_dir, "id_attempts")
+
+
 def reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "review_labels")

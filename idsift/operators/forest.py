@@ -23,6 +23,7 @@ Scoring
 
 from __future__ import annotations
 
+import hashlib
 import math
 from functools import reduce
 from dataclasses import dataclass
@@ -140,7 +141,7 @@ def _grow_group(seed: int, features: tuple[str, ...], group_col: str | None):
         entropy = [int(seed), tree]
         if group_col is not None:
             # Each group gets its own stream of draws, derived from its name.
-            entropy.append(int.from_bytes(str(key[0]).encode("utf-8")[:16].ljust(16, b"\0"), "little"))
+            entropy.append(int.from_bytes(hashlib.sha256(str(key[0]).encode("utf-8")).digest()[:16], "little"))
         rng = np.random.default_rng(entropy)
         rows = grow_tree(x, rng, max_depth_for(psi))
         out = pd.DataFrame(rows, columns=["node", "depth", "feature", "threshold", "size", "path_length"])

@@ -62,15 +62,11 @@ def distinct_neighbour_counts(edges: DataFrame, id_type: str) -> DataFrame:
 
 def duplicate_edge_report(edges: DataFrame, id_type: str) -> DataFrame:
     """Per source: rows, distinct whole rows and distinct links (NULLs equal to each other)."""
-    cols = edges.columns
-    return (
-        edges_of_type(edges, id_type)
-        .groupBy("id", "id_type")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*cols)).alias("distinct_rows"),
-            F.count_distinct(F.struct("neighbour_id", "neighbour_id_type")).alias("distinct_links"),
-        )
+    link = ["id", "id_type", "neighbour_id", "neighbour_id_type"]
+    rows = edges_of_type(edges, id_type).groupBy(*edges.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    links = rows.groupBy(*link).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    return links.groupBy("id", "id_type").agg(
+        F.sum("_rows").alias("rows"), F.sum("_distinct").alias("distinct_rows"), F.count(F.lit(1)).alias("distinct_links")
     )
 
 

@@ -23,3 +23,15 @@ def request_velocity(requests: DataFrame, burst: int = 5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("requests"))
     )
     return counted.withColumn("is_burst", F.col("requests") >= F.lit(int(burst)))
+
+
+def identifier_bursts(requests: DataFrame, burst: int = 5) -> DataFrame:
+    """Per exact (id, id_type), neither NULL: distinct requests, bursts and the busiest hour's requests.
+
+    A burst is an hour of :func:`request_velocity` with at least ``burst`` requests on one channel.
+    """
+    return (
+        request_velocity(requests.where(F.col("id_type").isNotNull()), burst)
+        .groupBy("id", "id_type")
+        .agg(F.sum("requests").alias("requests"), F.count_if("is_burst").alias("bursts"), F.max("requests").alias("peak"))
+    )

@@ -84,6 +84,26 @@ class ScoreRun:
         self.params = params
         self._folder: str | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, output_dir: str, id_type: str) -> "ScoreRun":
+        """The stored run in ``output_dir``, with its own parameters, to score ids of ``id_type``."""
+        found = cls(spark, output_dir, (id_type,))
+        found._folder = found.folder()
+        if not stage_complete(spark, found.path("model")):
+            raise FileNotFoundError(f"{output_dir} holds no complete model")
+        number = found._earlier().index(found._folder)
+        record = json.loads(read_marker(spark, f"{found.out}/_run_{number}"))
+        if id_type not in record["types"]:
+            raise ValueError(f"the model in {output_dir} was fitted for {record['types']}, not for {id_type!r}")
+        found.params = ScoreParams(**{k: v for k, v in record.items() if k not in ("types", "source")})
+        return found
+
+    def score(self, properties: DataFrame) -> DataFrame:
+        """Add ``anomaly_proba`` to rows of the properties table with the stored model."""
+        raw = properties.withColumn("link_count", F.col("neighbours").cast("long"))
+        scored = self.forests().score(self.model_inputs(raw))
+        return scored.drop(*FEATURES).withColumnRenamed("link_count", "neighbours")
+
     def _earlier(self) -> list[str]:
         """Folders of the runs recorded so far, oldest first."""
         numbers = sorted(int(n[len("_run_"):]) for n in list_names(self.spark, self.out) if n.startswith("_run_"))

@@ -21,6 +21,16 @@ NEIGHBOUR_LOOKUP_SQL = (
     "SELECT max(neighbours_number) AS neighbours_number FROM neighbours "
     "WHERE id = :id AND id_type = :id_type GROUP BY id, id_type"
 )
+# Stored against counted links of every id of one type.
+COUNT_AUDIT_SQL = """
+WITH stored AS (
+  SELECT id, max(neighbours_number) AS stored FROM neighbours WHERE id_type = :id_type AND id IS NOT NULL GROUP BY id
+), counted AS (
+  SELECT id, count(*) AS counted FROM edges WHERE id_type = :id_type AND id IS NOT NULL GROUP BY id
+)
+SELECT id, :id_type AS id_type, stored, coalesce(counted, 0L) AS counted, coalesce(stored = coalesce(counted, 0L), false) AS agrees
+FROM stored FULL JOIN counted USING (id)
+"""
 
 
 def register_views(spark: SparkSession, edges: DataFrame | None = None, neighbours: DataFrame | None = None) -> None:
@@ -39,3 +49,8 @@ def neighbour_counts_sql(spark: SparkSession, id_type: str) -> DataFrame:
 def lookup_neighbours_sql(spark: SparkSession, value: str, id_type: str) -> DataFrame:
     """The stored count of one identifier from the ``neighbours`` view (no row if absent)."""
     return spark.sql(NEIGHBOUR_LOOKUP_SQL, args={"id": value, "id_type": id_type})
+
+
+def audit_counts_sql(spark: SparkSession, id_type: str) -> DataFrame:
+    """Where stored counts of one type disagree with the graph, from both views."""
+    return spark.sql(COUNT_AUDIT_SQL, args={"id_type": id_type})
