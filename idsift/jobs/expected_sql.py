@@ -386,6 +386,28 @@ FROM ({_UNIQUE_REQUESTS}) WHERE id IS NOT NULL
 GROUP BY 1, 2, 3, 4
 """
 
+# Identifiers are numbered in (id, id_type) order, so the smallest number names a group.
+IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE names AS (
+    SELECT id, id_type, row_number() OVER (ORDER BY id, id_type) AS n FROM (
+        SELECT id, id_type FROM id_edges UNION SELECT neighbour_id, neighbour_id_type FROM id_edges)
+    WHERE id IS NOT NULL AND id_type IS NOT NULL
+), links AS (
+    SELECT greatest(s.n, t.n) AS a, least(s.n, t.n) AS b
+    FROM id_edges e
+    JOIN names s ON s.id = e.id AND s.id_type = e.id_type
+    JOIN names t ON t.id = e.neighbour_id AND t.id_type = e.neighbour_id_type
+    WHERE s.n <> t.n
+    GROUP BY 1, 2 HAVING count(DISTINCT epoch_us(observed_at) // 86400000000) >= 2
+), ends AS (SELECT a, b FROM links UNION ALL SELECT b, a FROM links
+), hubs AS (SELECT a FROM ends GROUP BY a HAVING count(*) > 20
+), kept AS (SELECT a, b FROM ends WHERE a NOT IN (FROM hubs) AND b NOT IN (FROM hubs)
+), reach(a, b) AS (SELECT a, a FROM kept UNION SELECT r.a, k.b FROM reach r JOIN kept k ON k.a = r.b
+), member AS (SELECT a, min(b) AS g FROM reach GROUP BY a)
+SELECT i.id, i.id_type, f.id AS group_id, f.id_type AS group_id_type, count(*) OVER (PARTITION BY m.g) AS members
+FROM member m JOIN names i ON i.n = m.a JOIN names f ON f.n = m.g
+"""
+
 # Query name -> SQL, for the jobs whose result these statements define exactly.
 EXPECTED_SQL = {
     "feature_frequency": FEATURE_FREQUENCY_SQL,
@@ -434,4 +456,5 @@ EXPECTED_SQL = {
     "normalized_properties": NORMALIZED_PROPERTIES_IDFA_SQL,
     "feature_drift": FEATURE_DRIFT_SQL,
     "request_velocity": REQUEST_VELOCITY_SQL,
+    "identity_groups": IDENTITY_GROUPS_SQL,
 }

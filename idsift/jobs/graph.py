@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idsift.jobs import tables
-from idsift.operators import graph, sketches, validation
+from idsift.operators import graph, groups, sketches, validation
 from idsift.plans import maintenance
 from idsift.plans.storage import DeltaLog, VersionedTable
 from idsift.session import new_run_dir
@@ -91,6 +91,11 @@ def neighbour_type_mix(spark: SparkSession, tables_dir: str, id_type: str = "log
     return graph.neighbour_type_mix(tables.edges(spark, tables_dir), id_type)
 
 
+def identity_groups(spark: SparkSession, tables_dir: str, max_links: int = 20) -> DataFrame:
+    """Identifiers tied together by links seen on two or more days, hubs left out."""
+    return groups.identity_groups(tables.edges(spark, tables_dir), max_links)
+
+
 def top_hubs(spark: SparkSession, tables_dir: str, id_type: str = "idfa", k: int = 100) -> DataFrame:
     """The ``k`` most-linked source ids of one type, ranked."""
     return graph.top_hubs(tables.edges(spark, tables_dir), id_type, k)

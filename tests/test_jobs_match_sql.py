@@ -54,6 +54,7 @@ JOBS = {
     "normalized_properties": scoring.normalized_properties,
     "feature_drift": scoring.feature_drift,
     "request_velocity": identifiers.request_velocity,
+    "identity_groups": graph.identity_groups,
 }
 
 
