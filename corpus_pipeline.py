@@ -17,8 +17,8 @@ from idsift.llm.jobs import with_quality
 from idsift.llm.languages import UNKNOWN, label_languages, learn_languages
 from idsift.llm.mixing import mix_sources
 from idsift.llm.sharding import assign_shards
-from idsift.llm.tables import read_table, saved
-from idsift.session import ship_package
+from idsift.llm.tables import read_table
+from idsift.session import saved, ship_package
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from idsift.llm.tables import saved
-from idsift.session import new_run_dir
+from idsift.session import new_run_dir, saved
 
 CHUNK_BYTES = 1 << 20
 #: Compressed bytes that one task reads in a row.

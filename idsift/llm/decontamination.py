@@ -13,7 +13,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idsift.llm.tables import BROADCAST_ROWS, saved
+from idsift.llm.tables import BROADCAST_ROWS
+from idsift.session import saved
 
 #: Letters, digits and everything outside ASCII, before and after lower-casing.
 CASED_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from idsift.llm.hashing import _LOWER, _SPACE, text_bytes
-from idsift.llm.tables import saved, uniform
+from idsift.llm.tables import uniform
+from idsift.session import saved
 
 #: Labelled documents that a model is fitted on, at most about so many.
 SAMPLE_DOCS = 20_000

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idsift.llm.components import connected_components
-from idsift.llm.tables import saved, small_side
+from idsift.llm.tables import small_side
+from idsift.operators.components import connected_components
+from idsift.session import saved
 
 SHARD_VECTORS = 8192
 #: Neighbours of a vector in a layer, and the beam of a first search.

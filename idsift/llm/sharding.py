@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idsift.llm.tables import numbered, saved, small_side, uniform
+from idsift.llm.tables import numbered, small_side, uniform
+from idsift.session import saved
 
 #: Rows that one task orders at a time when numbering.
 PART_ROWS = 10_000

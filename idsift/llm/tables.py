@@ -1,26 +1,14 @@
-"""Shared steps of the corpus operators: stage tables, bounded broadcasts, spread-out numbering."""
+"""Shared steps of the corpus operators: bounded broadcasts, spread-out numbering."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idsift.session import new_run_dir
-
 #: Rows of a side that may be broadcast: a few tens of MB for the narrow rows used here.
 BROADCAST_ROWS = 200_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder in the session's shared work folder and read it back.
-
-    Cuts the lineage, so a lost executor repeats only the stage that follows.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a saved table for broadcast when it has at most ``max_rows`` rows.
 
