@@ -25,6 +25,8 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+# What may stand in a head; anything else ends one that is left open.
+HEAD_PARTS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 # Start tags that end an open element of the given names.
 ENDS = {
     "li": ("li",),
@@ -64,8 +66,12 @@ class _Tree(HTMLParser):
         self.root = self.at = Node("html", None, False)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self._end_head()
         if tag in ("html", "body"):
             return
+        if self.at.tag == "head" and tag not in HEAD_PARTS:
+            self.at = self.at.parent
         if tag not in INLINE and tag not in VOID:
             self._close(ENDS.get(tag, ("p",)))
         if tag in VOID:
@@ -90,8 +96,18 @@ class _Tree(HTMLParser):
             node = node.parent
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self.at = self.at.parent
         self.at.parts.append(data)
 
+    def _end_head(self) -> None:
+        node = self.at
+        while node is not None:
+            if node.tag == "head":
+                self.at = node.parent
+                return
+            node = node.parent
+
     def _close(self, names: tuple[str, ...]) -> None:
         node = self.at
         while node.parent is not None:

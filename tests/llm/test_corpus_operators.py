@@ -145,6 +145,13 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert {r["page_id"]: (r["text"], r["n_chars"]) for r in got} == {1: (want, len(want)), 2: (want, len(want)), 3: ("", 0), 4: ("", 0)}
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<noscript><img src=x><body>"])
+def test_main_text_of_pages_that_leave_the_head_open(start):
+    head = "<!DOCTYPE html><html><head><meta charset=utf-8><title>Name</title><style>p{}</style>"
+    assert extraction.main_text(f"{head}{start}<p>First words.<p>Second words.") == "First words. Second words."
+    assert extraction.main_text(f"{head}{start}Only words.") == "Only words."
+
+
 def test_archives_round_trip(spark, out_dir):
     html = {1: "<p>é</p>", 2: "<p>é</p>", 3: None, 4: "", 5: "x\r\n\r\n" * 700, 6: "<p>é</p>", 7: "y" * 1000}
     pages = spark.createDataFrame([(i, None if i == 1 else "http://a b\n", h) for i, h in html.items()], "page_id long, url string, html string")
