@@ -4,6 +4,10 @@ Every element gets a density: its characters per tag, lowered where many of them
 Elements of running text have dense children, so the element whose children have the highest
 total density is the core of the article. The densities on the way up to ``body`` give the
 threshold for widening the core to the whole article.
+
+Menus, forms, comments and the like stand beside an article, told by their tag or name. They are
+left out unless they hold an article or most of the page, or, told by name only, are about as dense
+as the parts of the core.
 """
 
 from __future__ import annotations
@@ -18,8 +22,11 @@ from pyspark.sql import DataFrame
 
 # Elements that never hold a child.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose text is no part of an article.
-DROPPED = frozenset("nav aside footer form script style noscript template iframe svg math button select textarea dialog menu title head".split())
+# Elements whose text is not on the page.
+DROPPED = frozenset("script style title head".split())
+# Elements that mostly stand beside an article.
+BESIDE = frozenset("nav aside footer form noscript template iframe svg math button select textarea dialog menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that stand within a line; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span "
@@ -45,15 +52,23 @@ ASIDE_WORDS = frozenset(
     "contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related reply replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+COMMENT_WORDS = frozenset("comment comments reply replies".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = (
+        *("tag", "parent", "parts", "dropped", "beside", "named", "article", "articles", "in_line", "holds_article"),
+        *("chars", "tags", "link_chars", "link_tags", "density", "total"),
+    )
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None):
+        self.tag, self.parent = tag, parent
         self.parts: list[Node | str] = []
+        self.dropped = tag in DROPPED
+        self.beside = self.named = self.article = self.holds_article = False
+        self.articles = parent.articles + parent.article if parent else 0  # articles around this element
+        self.in_line = parent is not None and (parent.in_line or parent.tag == "p" or parent.tag in HEADINGS)
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -63,7 +78,7 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.at = Node("html", None, False)
+        self.root = self.at = Node("html", None)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
@@ -78,7 +93,15 @@ class _Tree(HTMLParser):
             if tag in ("br", "hr"):
                 self.at.parts.append(" ")
             return
-        node = Node(tag, self.at, tag in DROPPED or _aside(tag, attrs) or (tag == "header" and not self._inside("article", "main")))
+        node = Node(tag, self.at)
+        words = {w.lower() for name, value in attrs if value and _names(tag, name) for w in _NAME_WORDS.findall(value)}
+        if tag in ("article", "main"):
+            node.article = not words & COMMENT_WORDS
+        else:
+            hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
+            node.beside = hidden or tag in BESIDE or (tag == "header" and not self._inside("article", "main"))
+            # Within a sentence or heading, a name tells no part of the page.
+            node.named = not node.beside and not node.in_line and not words.isdisjoint(ASIDE_WORDS)
         self.at.parts.append(node)
         self.at = node
 
@@ -127,15 +150,9 @@ class _Tree(HTMLParser):
         return False
 
 
-def _aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    if tag in ("article", "main"):
-        return False
-    for name, value in attrs:
-        if name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
-        if name in ("class", "id", "role") and value and any(w.lower() in ASIDE_WORDS for w in _NAME_WORDS.findall(value)):
-            return True
-    return False
+def _names(tag: str, attribute: str) -> bool:
+    """Whether an attribute tells the part of the page; the id of a section is that of its topic."""
+    return tag not in HEADINGS and (attribute in ("class", "role") or (attribute == "id" and tag != "section"))
 
 
 def _measure(root: Node) -> list[Node]:
@@ -146,6 +163,7 @@ def _measure(root: Node) -> list[Node]:
         order.append(node)
         stack.extend(p for p in node.parts if isinstance(p, Node) and not p.dropped)
     for node in reversed(order):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
         for part in node.parts:
             if isinstance(part, str):
                 node.chars += len(part.strip())
@@ -167,6 +185,31 @@ def _measure(root: Node) -> list[Node]:
     return order
 
 
+def _leave_out(root: Node) -> list[Node]:
+    """Drop what stands beside the article; returns the kept elements, measured without the others."""
+    nodes = _measure(root)
+    beside = [n for n in nodes if n.beside or n.named]
+    if not beside:
+        return nodes
+    articles = [n for n in nodes if n.article and n.chars]
+    for node in articles:
+        while node is not None and not node.holds_article:
+            node.holds_article = True
+            node = node.parent
+    chars, plain = root.chars, root.chars - root.link_chars
+    for node in beside:
+        most = 2 * node.chars > chars and 2 * (node.chars - node.link_chars) >= plain
+        # Long comments or legal notes beside a marked article are still no part of it.
+        node.dropped = not node.holds_article and not (most and len(articles) == node.articles)
+    nodes = _measure(root)
+    core = max(nodes, key=lambda n: (n.total, n.density))
+    usual = core.total / max(sum(isinstance(p, Node) and not p.dropped for p in core.parts), 1)
+    dense = [n for n in beside if n.dropped and n.named and 2 * n.density > usual and (n.articles or not articles)]
+    for node in dense:
+        node.dropped = False
+    return _measure(root) if dense else nodes
+
+
 def _text(node: Node) -> str:
     out: list[str] = []
     stack: list[Node | str] = [node]
@@ -187,8 +230,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
-    nodes = _measure(tree.root)
-    core = max(nodes, key=lambda n: (n.total, n.density))
+    core = max(_leave_out(tree.root), key=lambda n: (n.total, n.density))
     path = [core]
     while path[-1].parent is not None:
         path.append(path[-1].parent)

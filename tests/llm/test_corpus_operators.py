@@ -152,6 +152,23 @@ def test_main_text_of_pages_that_leave_the_head_open(start):
     assert extraction.main_text(f"{head}{start}Only words.") == "Only words."
 
 
+def test_main_text_keeps_what_holds_or_belongs_to_the_article():
+    line = "A long sentence of the article, with some more words in it."
+    text = f"<p>{line}</p>" * 4
+    around = "<body><nav><a href=x>Home</a></nav>{}<div class=ad>Buy</div><footer>End</footer>"
+    for page in (
+        f"<form>{text}</form>",
+        f"<form><article>{text}</article><select><option>One</select></form>",
+        f"<div class=with-sidebar>{text}</div>",
+        f"<div class=with-sidebar><main>{text}</main><div class=sidebar>More</div></div>",
+        f"<div>{text[: len(text) // 2]}<p class=notice>{line}</p><p>{line}</p></div>",
+        f"<article>{text}</article><div id=comments>{text * 5}</div>",
+    ):
+        assert extraction.main_text(around.format(page)) == " ".join([line] * 4)
+    parts = f"<article>{text}<section id=search-methods><h2 id=related-work>Related work</h2><p>Short.</section></article>"
+    assert extraction.main_text(around.format(parts)) == " ".join([line] * 4) + " Related work Short."
+
+
 def test_archives_round_trip(spark, out_dir):
     html = {1: "<p>é</p>", 2: "<p>é</p>", 3: None, 4: "", 5: "x\r\n\r\n" * 700, 6: "<p>é</p>", 7: "y" * 1000}
     pages = spark.createDataFrame([(i, None if i == 1 else "http://a b\n", h) for i, h in html.items()], "page_id long, url string, html string")
