@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idsift.llm.decontamination import decontaminate
+from idsift.llm.decontamination import decontaminate, words_of
 from idsift.llm.jaccard import similar_documents
 from idsift.llm.jobs import with_quality
 from idsift.llm.languages import UNKNOWN, label_languages, learn_languages
@@ -20,6 +20,9 @@ from idsift.llm.sharding import assign_shards
 from idsift.llm.tables import read_table
 from idsift.session import saved, ship_package
 
+#: Words of the shortest benchmark item for which a document is left out; shorter ones occur in any text.
+LEAST_ITEM_WORDS = 8
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents in no known language: null texts and texts without letters.
@@ -48,8 +51,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a ten-word passage of a benchmark item."""
-    found = decontaminate(docs, read_table(spark, sf_dir, "benchmark")).filter("contaminated").select("doc_id")
+    """Leave out documents that hold a ten-word passage of a benchmark item.
+
+    An item of eight or nine words counts as a whole. Shorter items leave out nothing.
+    """
+    items = read_table(spark, sf_dir, "benchmark").filter(F.size(words_of(F.col("text"))) >= LEAST_ITEM_WORDS)
+    found = decontaminate(docs, items).filter("contaminated").select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -35,3 +35,11 @@ def test_stages_take_effect_and_keep_clean_documents(spark, out_dir):
     assert {r["doc_id"] for r in result.collect()} <= ids and result.count() > 40
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, tables["documents"].limit(0), out_dir).count() == 0
+
+
+def test_short_benchmark_items_leave_clean_documents(spark, out_dir):
+    items = [(1, "One"), (2, "two short words"), (3, "an item of just eight words counts whole")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{out_dir}/benchmark.parquet")
+    texts = [(1, "One of two short words."), (2, "Here an item of just eight words counts whole, too.")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, out_dir).collect()] == [1]
