@@ -42,6 +42,7 @@ def token_limits(spark: SparkSession, tables_dir: str, vocabulary: str | None =
 
     ``vocabulary`` is a file of byte-pair ranks, by default that of GPT-2 in ``TOKENIZER_DIR``.
     """
+    ship_package(spark)
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return context_limits(token_lengths(read_table(spark, tables_dir, "documents"), read_ranks(vocabulary)))
 

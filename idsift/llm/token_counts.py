@@ -8,6 +8,7 @@ when longer ones are cut.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,6 +20,11 @@ from idsift.session import saved
 
 #: How texts are split before byte pairs are merged: contractions, letters, digits, marks, spaces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What the pattern above takes as white space.
+SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: White space from this length on is cut out before texts are split: splitting fails near a million.
+LONG_SPACE = 100_000
+_LONG_SPACE = re.compile(f"(?<![{SPACES}])[{SPACES}]{{{LONG_SPACE},}}")
 #: Lengths that one task sums up in order.
 BLOCK = 1024
 
@@ -29,15 +35,36 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
+def count_tokens(text: str, encoding: tiktoken.Encoding, spaces: tiktoken.Encoding) -> int:
+    """Tokens of a text that ``encoding`` splits by ``PIECES``; ``spaces`` takes white space as one piece."""
+    if len(text) < LONG_SPACE:
+        return len(encoding.encode_ordinary(text))
+    tokens = at = 0
+    for run in _LONG_SPACE.finditer(text):
+        # The last character before a word is split off: a space goes with the word.
+        end = run.end() - (run.end() < len(text))
+        tokens += len(encoding.encode_ordinary(text[at : run.start()])) + len(spaces.encode_ordinary(text[run.start() : end]))
+        at = end
+    return tokens + len(encoding.encode_ordinary(text[at:]))
+
+
 def token_lengths(docs: DataFrame, ranks: dict[bytes, int], pieces: str = PIECES) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row of ``docs`` (``doc_id``, ``text``); 0 for null."""
+    """``doc_id`` and ``n_tokens`` of every row of ``docs`` (``doc_id``, ``text``); 0 for null.
+
+    White space of any length is counted with the default ``pieces``; other patterns get whole texts.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(ranks)
     schema = docs.select("doc_id").schema.add("n_tokens", "long")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("vocabulary", pat_str=pieces, mergeable_ranks=sent.value, special_tokens={})
+        spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=sent.value, special_tokens={})
+
+        def count(text: str) -> int:
+            return count_tokens(text, encoding, spaces) if pieces == PIECES else len(encoding.encode_ordinary(text))
+
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text.as_py())) if text.is_valid else 0 for text in batch.column("text")]
+            lengths = [count(text.as_py()) if text.is_valid else 0 for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(lengths, pa.int64())], names=["doc_id", "n_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, schema)

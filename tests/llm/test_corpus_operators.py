@@ -276,3 +276,20 @@ def test_token_lengths_count_byte_pairs(spark, docs, rows):
     ranks = {bytes([i]): i for i in range(256)} | {b"th": 256, b"the": 257}
     got = {r["doc_id"]: r["n_tokens"] for r in token_counts.token_lengths(docs, ranks).collect()}
     assert got == {i: len((t or "").replace("the", "1").replace("th", "1").encode()) for i, t, *_ in rows}
+
+
+def test_token_lengths_of_long_white_space(spark):
+    ranks = {bytes([i]): i for i in range(256)} | {b"  ": 256, b" a": 257}
+    n = 1_200_000
+    texts = [" " * n, "a" + " " * (n + 1) + "a", "a" + " " * n + "\na" + "\n" * n]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["n_tokens"] for r in token_counts.token_lengths(docs, ranks).collect()}
+    assert got == {0: n // 2, 1: 1 + n // 2 + 1, 2: 1 + n // 2 + 2 + n}
+
+
+def test_cut_white_space_counts_as_in_whole_texts():
+    ranks = {bytes([i]): i for i in range(256)} | {b"  ": 256, b" a": 257, b"\n\n": 258}
+    whole, spaces = (token_counts.tiktoken.Encoding("x", pat_str=p, mergeable_ranks=ranks, special_tokens={}) for p in (token_counts.PIECES, r"\s+"))
+    for run in (" ", "\n", "\u3000", "\x85 ", " \n"):
+        for text in (f"a{run * 100_001}a", f"{run * 100_001}!", f"a {run * 100_000}", f"a{run * 100_000}\x1fa{run * 100_003}1"):
+            assert token_counts.count_tokens(text, whole, spaces) == len(whole.encode_ordinary(text))
