@@ -20,7 +20,7 @@ from idsift.llm.hashing import _LOWER, _SPACE, text_bytes
 from idsift.llm.tables import uniform
 from idsift.session import saved
 
-#: Labelled documents that a model is fitted on, at most about so many.
+#: Labelled documents that a model is fitted on, at most about so many over all languages.
 SAMPLE_DOCS = 20_000
 FEATURES = 1 << 16
 UNKNOWN = "und"
@@ -114,14 +114,28 @@ def _slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int, np
         row = end
 
 
+def _equal_part(sizes: list[int], total: int) -> float:
+    """The largest number that groups of these sizes can each give, as far as they have it, for ``total`` in all."""
+    part = 0.0
+    for i, size in enumerate(sorted(sizes)):
+        part = total / (len(sizes) - i)
+        if size > part:
+            return part
+        total -= size
+    return max(part, max(sizes, default=0))
+
+
 def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, seed: int = 3) -> LanguageModel:
     """Fit a model on about ``sample_docs`` rows of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    Rows without a text or language don't count. The sample is drawn by a hash of ``doc_id``.
+    Rows without a text or language don't count. Every language gives up to the same number of
+    documents, so rare ones are learned from tables of any size; what they leave of ``sample_docs``
+    goes to the others. The sample is drawn by a hash of ``doc_id``.
     """
     known = labelled.filter("text is not null and lang is not null")
-    share = min(1.0, sample_docs / max(known.count(), 1))
-    some = known.filter(uniform(seed, F.col("doc_id")) <= share).select("lang", "text")
+    sizes = saved(known.groupBy("lang").agg(F.count(F.lit(1)).alias("_docs")), "language-sizes")
+    most = _equal_part([r["_docs"] for r in sizes.select("_docs").collect()], sample_docs)  # one row per language
+    some = known.join(F.broadcast(sizes), "lang").filter(uniform(seed, F.col("doc_id")) * F.col("_docs") <= most).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: dict[str, np.ndarray] = {}

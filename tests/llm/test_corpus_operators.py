@@ -260,6 +260,17 @@ def test_languages_of_held_out_texts_and_spans(spark, docs, no_docs):
     assert languages.label_languages(no_docs, languages.learn_languages(no_docs)).count() == 0
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rng = random.Random(5)
+    made = [(i, invented(rng, 30, "en" if i % 100 else "de"), "en" if i % 100 else "de") for i in range(4000)]
+    df = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    model = languages.learn_languages(df, sample_docs=60)
+    assert model.languages == ["de", "en"]
+    assert languages.label_languages(df, model).join(df, "doc_id").filter("lang = 'de' and lang_pred = 'de'").count() >= 39
+    assert languages._equal_part([40, 3960], 60) == 30 and languages._equal_part([10, 3960, 500], 60) == 25
+    assert languages._equal_part([5, 9], 60) >= 9
+
+
 def test_context_limits_equal_sums(spark):
     lengths = [0, 0, 3, 3, 5, 2000, 5000, None]
     got = token_counts.context_limits(spark.createDataFrame([(n,) for n in lengths], "n_tokens long")).collect()
