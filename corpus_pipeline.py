@@ -24,6 +24,11 @@ from idsift.session import saved, ship_package
 LEAST_ITEM_WORDS = 8
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, which tells rows apart that share a ``doc_id`` or have none; ordered by ``doc_id``."""
+    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents in no known language: null texts and texts without letters.
 
@@ -40,13 +45,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group of near copies.
 
-    Near copies share four fifths of their five-word shingles. Of rows that repeat a ``doc_id``
-    one stays. Rows without a ``doc_id`` all stay.
+    Near copies share four fifths of their five-word shingles. Different
+    texts with the same ``doc_id`` are judged each by itself. Rows without a ``doc_id`` all stay.
     """
     ship_package(spark)
-    groups = similar_documents(docs.filter("doc_id is not null"), length=5, percent=80)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    known = with_row_key(docs.filter("doc_id is not null"))
+    groups = similar_documents(known.select(F.col("_key").alias("doc_id"), "text"), length=5, percent=80)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
+    kept = known.join(first, "_key", "left_semi").dropDuplicates(["_key"])
     return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
@@ -56,8 +62,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     An item of eight or nine words counts as a whole. Shorter items leave out nothing.
     """
     items = read_table(spark, sf_dir, "benchmark").filter(F.size(words_of(F.col("text"))) >= LEAST_ITEM_WORDS)
-    found = decontaminate(docs, items).filter("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    found = decontaminate(keyed.select(F.col("_key").alias("doc_id"), "text"), items).filter("contaminated")
+    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

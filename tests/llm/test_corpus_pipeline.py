@@ -43,3 +43,16 @@ def test_short_benchmark_items_leave_clean_documents(spark, out_dir):
     texts = [(1, "One of two short words."), (2, "Here an item of just eight words counts whole, too.")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     assert [r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, out_dir).collect()] == [1]
+
+
+def test_rows_that_share_or_lack_an_id_are_judged_by_themselves(spark, out_dir):
+    rng = random.Random(8)
+    one, two, three, passage = (" ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(60)) for _ in range(4))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{out_dir}/benchmark.parquet")
+    schema = "doc_id long, text string"
+    copies = spark.createDataFrame([(1, one), (5, f"{one} end"), (5, two), (5, two), (5, three)], schema)
+    kept = corpus_pipeline.drop_near_duplicates(spark, copies, out_dir).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, one), (5, two), (5, three)])
+    leaks = spark.createDataFrame([(None, one), (None, passage), (5, two), (5, f"{two} {passage}")], schema)
+    kept = corpus_pipeline.drop_contaminated(spark, leaks, out_dir).collect()
+    assert {tuple(r) for r in kept} == {(None, one), (5, two)}
