@@ -54,11 +54,11 @@ def page_chunks(pages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     keys = saved(told.select("page_id", "sha1", "payload_bytes").distinct(), "page-digests")
     newest = keys.groupBy("sha1", "payload_bytes").agg(F.max("page_id").alias("_newest"))
     roles = keys.join(newest, ["sha1", "payload_bytes"]).select(
-        "page_id", "sha1", F.when(F.col("_newest") != F.col("page_id"), F.col("_newest")).alias("refers_to")
+        F.col("page_id").alias("_id"), F.col("sha1").alias("_sha1"), F.when(F.col("_newest") != F.col("page_id"), F.col("_newest")).alias("refers_to")
     )
     count = F.when(F.col("refers_to").isNull(), F.ceil(F.col("payload_bytes") / chunk_bytes)).otherwise(0)
     return (
-        told.join(roles, ["page_id", "sha1"])
+        told.join(roles, told["page_id"].eqNullSafe(roles["_id"]) & (told["sha1"] == roles["_sha1"]))
         .select("*", F.explode(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0)).cast("int"))).alias("chunk"))
         .select(
             "page_id",
@@ -235,14 +235,14 @@ def read_archives(segments: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYT
 
 
 def _page(record: str) -> Column:
-    return F.regexp_extract(record, r"(-?\d+)$", 1).cast("long")
+    return F.regexp_extract(record, r"(-?\d+)$", 1).try_cast("long")
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) and report every record as read back.
 
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
-    A null page has an empty payload. Rows that repeat a page are archived as often. Archives go
+    A null page has an empty payload. A page without a ``page_id`` is a response of its own. Rows that repeat a page are archived as often. Archives go
     to ``folder``, by default a new one in the session's shared work folder.
     """
     folder = folder or new_run_dir(pages.sparkSession, "archives")

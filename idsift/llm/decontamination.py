@@ -94,7 +94,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     Returns for each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_words``, ``n_hit``
     (words inside an occurring window), ``n_items``, ``item_ids`` (as sorted strings), ``hits``
     (sorted word numbers, from 1) and ``contaminated``. A null text has no words. Rows that
-    repeat a ``doc_id`` share their hits. Benchmark rows without an ``item_id`` count as hits but
+    repeat a ``doc_id``, or have none, share their hits. Benchmark rows without an ``item_id`` count as hits but
     aren't listed. Empty tables give no hits.
     """
     windows = saved(benchmark_windows(benchmark, window), "benchmark-windows")
@@ -111,10 +111,11 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_set("item")).alias("item_ids"))
     )
-    found = covered.join(items, "doc_id").withColumnRenamed("doc_id", "_id")
+    items = items.withColumnRenamed("doc_id", "_of")
+    found = covered.join(items, covered["doc_id"].eqNullSafe(items["_of"])).drop("_of").withColumnRenamed("doc_id", "_id")
     counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(CASED_WORD)), F.lit(0)).cast("long").alias("n_words"))
     hit = F.coalesce(F.size("hits"), F.lit(0))
-    return counted.join(found, counted["doc_id"] == found["_id"], "left").select(
+    return counted.join(found, counted["doc_id"].eqNullSafe(found["_id"]), "left").select(
         "doc_id",
         "n_words",
         F.when(F.col("hits").isNull(), 0).otherwise(hit).cast("long").alias("n_hit"),

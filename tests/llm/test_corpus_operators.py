@@ -304,3 +304,12 @@ def test_cut_white_space_counts_as_in_whole_texts():
     for run in (" ", "\n", "\u3000", "\x85 ", " \n"):
         for text in (f"a{run * 100_001}a", f"{run * 100_001}!", f"a {run * 100_000}", f"a{run * 100_000}\x1fa{run * 100_003}1"):
             assert token_counts.count_tokens(text, whole, spaces) == len(whole.encode_ordinary(text))
+
+
+def test_rows_without_an_id_are_archived_and_searched(spark):
+    pages = spark.createDataFrame([(None, "u", "<p>own"), (None, "u", "<p>same"), (3, "u", "<p>same")], "page_id long, url string, html string")
+    got = archives.archive_pages(pages).collect()
+    assert sorted((r["page_id"] or 0, r["payload_bytes"], r["record_type"]) for r in got) == [(0, 6, "response"), (0, 7, "response"), (3, 7, "response")]
+    docs = spark.createDataFrame([(None, "a leaked passage"), (1, "clean")], "doc_id long, text string")
+    found = decontamination.decontaminate(docs, spark.createDataFrame([(7, "leaked passage")], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["contaminated"], *r["item_ids"]) for r in found} == {(None, True, "7"), (1, False)}
