@@ -9,9 +9,8 @@ never matches anything). With ``match(m, p)`` for equal code points at ``p`` and
 
 * frequency comes from run lengths of the sorted code points;
 * periodicity counts ``p`` at stride ``j`` when some multiple ``m`` of ``j`` has a match;
-* repetitions: the run of matches at lag ``m`` starting at ``p`` is the longest common prefix of
-  the suffixes at ``p - m`` and ``p``; with ``best(p)`` the longest over all lags, it is
-  ``sum_p max(best(p) - 1, 0)``.
+* repetitions: a common prefix of ``k`` code points between neighbours of the suffix array repeats
+  one substring of each length from 2 to ``k``, so it is the sum of ``max(k - 1, 0)``.
 """
 
 from __future__ import annotations
@@ -20,12 +19,15 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from idsift.functions.suffixes import common_length, suffix_ranks
 from idsift.types import SPELLING_FEATURES
 
 #: Padded code points that are worked on together.
 _CELLS = 200_000
 #: Up to this length, the products of sums fit into 64 bits.
 _EXACT_LENGTH = 50_000
+#: Longer texts are searched for periods one at a time.
+_LONG = 256
 
 
 def _codes(texts: list[str], width: int) -> np.ndarray:
@@ -62,7 +64,10 @@ def _alternating(c: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def _periodicity(c: np.ndarray, n: np.ndarray) -> np.ndarray:
-    total, width = np.zeros(len(c), np.int64), c.shape[1]
+    width = c.shape[1]
+    if width > _LONG:
+        return np.array([_periodicity_of(row[:size]) for row, size in zip(c, n)], float)
+    total = np.zeros(len(c), np.int64)
     for stride in range(2, width):
         hit = np.zeros(c.shape, bool)
         for lag in range(stride, width, stride):
@@ -71,16 +76,51 @@ def _periodicity(c: np.ndarray, n: np.ndarray) -> np.ndarray:
     return total.astype(float)
 
 
+def _periodicity_of(codes: np.ndarray) -> int:
+    """The same for one long text.
+
+    Wide strides have few multiples, which are compared one by one. For narrow ones, the text is
+    folded to the stride, with a bit for each character seen; a fold to half a stride needs only
+    the fold to the whole one.
+    """
+    n = len(codes)
+    symbols, codes = np.unique(codes, return_inverse=True)
+    codes = codes.astype(np.min_scalar_type(max(len(symbols) - 1, 0)))
+    narrow = n // 8 if len(symbols) <= 8 * 64 else 2  # for so many characters, bits don't pay
+    total = 0
+    for stride in range(max(narrow, 2), n):
+        hit = codes[stride:] == codes[:-stride]
+        for lag in range(2 * stride, n, stride):
+            hit[lag - stride :] |= codes[lag:] == codes[:-lag]
+        total += np.count_nonzero(hit)
+    for first in range(0, len(symbols) if narrow > 2 else 0, 64):
+        own = (codes >= first) & (codes < first + 64)
+        bits = np.where(own, np.uint64(1) << (codes.astype(np.uint64) - np.uint64(first)) % np.uint64(64), np.uint64(0))
+        bits = bits.astype(np.min_scalar_type(bits.max()))
+        present = np.count_nonzero(own)
+        for widest in range((narrow + 1) // 2, narrow):
+            rows = np.zeros(-(-n // widest) * widest, bits.dtype)
+            rows[:n] = bits
+            folded, stride = np.bitwise_or.reduce(rows.reshape(-1, widest), axis=0), widest
+            while stride > 1:
+                total += present - int(np.bitwise_count(folded).sum())
+                if stride % 2:
+                    break
+                stride //= 2
+                folded = folded[:stride] | folded[stride:]
+    return total
+
+
 def _repetitions(c: np.ndarray, n: np.ndarray) -> np.ndarray:
-    best, width = np.zeros(c.shape, np.int32), c.shape[1]
-    for lag in range(1, width):
-        match = c[:, lag:] == c[:, :-lag]
-        if match.any():
-            at = np.arange(width - lag, dtype=np.int32)
-            miss = np.where(match, np.int32(width - lag), at)
-            run = np.minimum.accumulate(miss[:, ::-1], axis=1)[:, ::-1] - at
-            np.maximum(best[:, lag:], run, out=best[:, lag:])
-    return np.maximum(best.astype(np.int64) - 1, 0).sum(axis=1).astype(float)
+    real = np.arange(c.shape[1]) < n[:, None]
+    text = np.nonzero(real)[0]
+    if not len(text):
+        return np.zeros(len(c))
+    order, levels = suffix_ranks(text << 21 | c[real])  # code points have 21 bits, so texts share no value
+    repeated = np.maximum(common_length(levels, order[:-1], order[1:]) - 1, 0)
+    total = np.zeros(len(c), np.int64)
+    np.add.at(total, text[order[1:]], repeated)
+    return total.astype(float)
 
 
 _METHODS = {

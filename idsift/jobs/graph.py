@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idsift.jobs import tables
-from idsift.operators import graph, groups, sketches, validation
+from idsift.operators import graph, groups, lookup, sketches, validation
 from idsift.plans import maintenance
-from idsift.plans.storage import DeltaLog, VersionedTable
 from idsift.session import new_run_dir
 from idsift.types import ALL_TYPES, NEIGHBOURS_SCHEMA
 
@@ -140,8 +140,10 @@ def quarantine_invalid_requests(spark: SparkSession, tables_dir: str, output_dir
 def refresh_neighbour_counts(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert fresh edge counts into the stored neighbours snapshot (fresh counts win)."""
     out = output_dir or new_run_dir(spark, "refreshed-neighbours")
-    table = VersionedTable(spark, f"{out}/neighbours")
-    return maintenance.refresh_snapshot(tables.edges(spark, tables_dir), tables.counts(spark, tables_dir), table)
+    merged = lookup.refresh_neighbour_counts(tables.edges(spark, tables_dir), tables.counts(spark, tables_dir))
+    path = f"{out}/refreshed-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def arrival_cutoffs(edges: DataFrame, batches: int) -> list[datetime]:
@@ -166,7 +168,7 @@ def incremental_neighbour_counts(
     e = tables.edges(spark, tables_dir)
     cuts = cutoffs if cutoffs is not None else arrival_cutoffs(e, batches)
     out = output_dir or new_run_dir(spark, "incremental-neighbours")
-    return maintenance.incremental_neighbour_counts(e, DeltaLog(spark, f"{out}/neighbours"), id_type, cuts)
+    return maintenance.incremental_neighbour_counts(e, f"{out}/neighbours", id_type, cuts)
 
 
 def export_neighbours_csv(

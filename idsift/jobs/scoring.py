@@ -7,8 +7,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idsift.functions.identifiers import clear_id
-from idsift.functions.spelling import with_spelling_features
 from idsift.jobs import tables
 from idsift.operators import graph, model, properties, reviews, scores
 from idsift.operators.forest import EmptyTrainingSample, fit_forest_nodes
@@ -18,7 +16,7 @@ from idsift.operators.requests import identifier_bursts
 from idsift.plans import maintenance
 from idsift.plans.scoring import ScoreParams, ScoreRun, StopRun
 from idsift.session import new_run_dir
-from idsift.types import ALL_TYPES, SPELLING_FEATURES
+from idsift.types import ALL_TYPES
 
 
 def _params(**kw) -> ScoreParams:
@@ -259,36 +257,23 @@ def evaluate_scores(spark: SparkSession, tables_dir: str, output_dir: str | None
     return scores.evaluate_scores(s, latest_review_labels(spark, tables_dir), ALL_TYPES)
 
 
-def request_features(requests: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Requests once each with spelling features and their graph link count (0 if none)."""
-    reqs = unique_requests(requests, ["request_id", "id", "id_type"])
-    joined = reqs.join(neighbours.select("id", "id_type", "neighbours_number"), ["id", "id_type"], "left")
-    staged = joined.withColumns(
-        {
-            "neighbours": F.coalesce(F.col("neighbours_number"), F.lit(0)).cast("long"),
-            "__cleared": clear_id("id", "id_type"),
-        }
-    )
-    feats = with_spelling_features(staged, "__cleared")
-    return feats.select(
-        "request_id", "id", "id_type", *SPELLING_FEATURES, "neighbours"
-    )
+def all_link_counts(run: ScoreRun, edges: DataFrame) -> DataFrame:
+    """Link counts of every type: those the run has stored, and the types that it doesn't score."""
+    scored = F.coalesce(F.col("id_type").isin(*run.id_types), F.lit(False))
+    return run.neighbours().unionByName(graph.link_counts(edges.where(~scored)))
 
 
 def score_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **params) -> DataFrame:
     """Score each distinct request with the forest fitted on the graph for its type."""
     run = _scored_run(spark, tables_dir, output_dir, params)
-    # Link counts of every type: a request of an unscored type still reports its edge rows.
-    links = graph.link_counts(tables.edges(spark, tables_dir))
-    feats = request_features(tables.requests(spark, tables_dir), links)
-    model_in = feats.withColumn("link_count", F.col("neighbours")).withColumn(
-        "neighbours", F.col("neighbours").cast("double")
-    )
+    reqs = unique_requests(tables.requests(spark, tables_dir), ["request_id", "id", "id_type"])
+    # A request of an unscored type still reports its edge rows. Each identifier is scored once.
+    feats = properties.with_link_features(reqs.select("id", "id_type").distinct(), all_link_counts(run, tables.edges(spark, tables_dir)))
+    model_in = feats.withColumn("link_count", F.col("neighbours")).withColumn("neighbours", F.col("neighbours").cast("double"))
     forests = run.forests()
-    scored = forests.score(run.model_inputs(model_in).select("request_id", "id", "id_type", "link_count", *forests.features))
-    return scored.select(
-        "request_id", "id", "id_type", F.col("link_count").alias("neighbours"), "anomaly_proba"
-    )
+    scored = forests.score(run.model_inputs(model_in).select("id", "id_type", "link_count", *forests.features))
+    scores_by_id = scored.select("id", "id_type", F.col("link_count").alias("neighbours"), "anomaly_proba")
+    return properties.attach_to_requests(reqs, scores_by_id).select("request_id", "id", "id_type", "neighbours", "anomaly_proba")
 
 
 def score_drift(

@@ -60,36 +60,43 @@ def properties_from_counts_text(counts: DataFrame) -> DataFrame:
     return feats.select(*PROPERTY_COLUMNS)
 
 
+PROFILE_COLUMNS = ("request_id", "id", "id_type", "normalized", "cleared", *SPELLING_FEATURES, "neighbours_number")
+
+
+def id_profiles(requests: DataFrame, counts: DataFrame | None) -> DataFrame:
+    """Forms, features and stored count of each identifier in ``requests``, computed once for each."""
+    ids = requests.select("id", "id_type").distinct()
+    staged = ids.withColumns({"normalized": normalize_id("id", "id_type"), "cleared": clear_id("id", "id_type")})
+    return attach_neighbours(with_spelling_features(staged, "cleared"), counts)
+
+
+def with_link_features(ids: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """``id`` and ``id_type`` with spelling features and the link count in ``neighbours`` (0 if none)."""
+    joined = ids.join(neighbours.select("id", "id_type", "neighbours_number"), ["id", "id_type"], "left")
+    staged = joined.withColumns(
+        {"neighbours": F.coalesce(F.col("neighbours_number"), F.lit(0)).cast("long"), "__cleared": clear_id("id", "id_type")}
+    )
+    return with_spelling_features(staged, "__cleared").select("id", "id_type", *SPELLING_FEATURES, "neighbours")
+
+
+def attach_to_requests(requests: DataFrame, values: DataFrame) -> DataFrame:
+    """Join ``values``, one row per (id, id_type), onto every request; a NULL matches a NULL."""
+    values = values.withColumnsRenamed({"id": "_id", "id_type": "_type"})
+    same = requests["id"].eqNullSafe(values["_id"]) & requests["id_type"].eqNullSafe(values["_type"])
+    return requests.join(values, same, "left").drop("_id", "_type")
+
+
 def profile_ids(requests: DataFrame, counts: DataFrame | None, with_features: bool = True) -> DataFrame:
     """Each distinct request with its normalised and cleared id, features and stored count.
 
     With ``with_features=False`` the four features and the count are NULL.
     """
     reqs = unique_requests(requests, ["request_id", "id", "id_type"])
-    staged = reqs.withColumns(
-        {
-            "normalized": normalize_id("id", "id_type"),
-            "cleared": clear_id("id", "id_type"),
-        }
-    )
     if not with_features:
-        nulls = {f: F.lit(None).cast("double") for f in SPELLING_FEATURES}
-        return staged.withColumns(nulls).withColumn(
-            "neighbours_number", F.lit(None).cast("long")
-        ).select("request_id", "id", "id_type", "normalized", "cleared", *SPELLING_FEATURES, "neighbours_number")
-    # Many requests repeat a few ids, so features are computed once per distinct form.
-    forms = with_spelling_features(staged.select(F.col("cleared").alias("__form")).where("__form is not null").distinct(), "__form")
-    feats = staged.join(forms, F.col("cleared") == F.col("__form"), "left").drop("__form")
-    with_counts = attach_neighbours(feats, counts)
-    return with_counts.select(
-        "request_id",
-        "id",
-        "id_type",
-        "normalized",
-        "cleared",
-        *SPELLING_FEATURES,
-        "neighbours_number",
-    )
+        nulls = {f: F.lit(None).cast("double") for f in SPELLING_FEATURES} | {"neighbours_number": F.lit(None).cast("long")}
+        forms = {"normalized": normalize_id("id", "id_type"), "cleared": clear_id("id", "id_type")}
+        return reqs.withColumns(forms | nulls).select(*PROFILE_COLUMNS)
+    return attach_to_requests(reqs, id_profiles(reqs, counts)).select(*PROFILE_COLUMNS)
 
 
 def feature_vector(properties: DataFrame) -> DataFrame:

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from idsift.operators.graph import count_neighbours, edges_of_type
-from idsift.operators.lookup import refresh_neighbour_counts
 from idsift.plans.scoring import ScoreParams, ScoreRun
-from idsift.plans.storage import DeltaLog, VersionedTable
 from idsift.sources.tables import neighbours_from_text
 from idsift.sources.text import read_csv, write_csv
+from idsift.streaming.io import BatchFolderSink
 from idsift.types import NEIGHBOURS_SCHEMA, NEIGHBOURS_TEXT_SCHEMA
 
 
@@ -22,80 +21,43 @@ def _micros(ts: datetime) -> int:
     return int(round(ts.timestamp() * 1_000_000))
 
 
-def incremental_neighbour_counts(
-    edges: DataFrame,
-    log: DeltaLog,
-    id_type: str,
-    cutoffs: list[datetime],
-    compact_every: int | None = None,
-) -> DataFrame:
-    """Merge each arrival batch ``(previous cutoff, cutoff]`` of edge rows into stored counts.
+def incremental_neighbour_counts(edges: DataFrame, path: str, id_type: str, cutoffs: list[datetime]) -> DataFrame:
+    """Add each arrival batch ``(previous cutoff, cutoff]`` of edge rows to the counts stored at ``path``.
 
-    Each batch reads only its own arrival window (a filter pushed into the scan) and appends
-    its per-id counts as a delta; the log's commit mark is the last merged cutoff, committed
-    together with the delta, so a restarted run skips merged batches and neither loses nor
-    double-counts one. The stored table is the sum of the deltas; with ``compact_every`` the
-    deltas are folded into one folder after that many batches.
+    Each batch reads only its own arrival window (a filter pushed into the scan) and stores its
+    counts per id once, under its cutoff. A restarted run skips stored batches, so it neither loses
+    nor double-counts one. The neighbours table is the sum of the batches.
     """
-    mark = log.mark()
-    done = int(mark) if mark else None
-    merged = 0
-    for cutoff in sorted(cutoffs):
-        hi = _micros(cutoff)
+    spark, stored = edges.sparkSession, BatchFolderSink(path)
+    done = max((batch for batch, _ in stored.committed(spark)), default=None)
+    for hi in sorted(map(_micros, cutoffs)):
         if done is not None and hi <= done:
             continue
         arrived = F.col("ingested_at")
         cond = arrived <= F.timestamp_micros(F.lit(hi))
         if done is not None:
             cond = cond & (arrived > F.timestamp_micros(F.lit(done)))
-        log.append(count_neighbours(edges.where(cond), id_type), mark=str(hi))
+        stored(count_neighbours(edges.where(cond), id_type), hi)
         done = hi
-        merged += 1
-        if compact_every and merged % compact_every == 0:
-            log.compact(stored_counts(log))
-    result = stored_counts(log)
-    if result is None:
-        return count_neighbours(edges.limit(0), id_type)
-    return result
-
+    return stored.read(spark, NEIGHBOURS_SCHEMA).groupBy("id", "id_type").agg(F.sum("neighbours_number").alias("neighbours_number"))
 
-def stored_counts(log: DeltaLog) -> DataFrame | None:
-    """The neighbours table held by a delta log: per-key sums over the committed deltas."""
-    deltas = log.read_deltas()
-    if deltas is None:
-        return None
-    return deltas.groupBy("id", "id_type").agg(F.sum("neighbours_number").alias("neighbours_number"))
 
+def upsert_scores(before: DataFrame, after: DataFrame, changed: DataFrame, path: str) -> DataFrame:
+    """Merge the scores of a later run into those of an earlier one, by identifier.
 
-def refresh_snapshot(edges: DataFrame, counts: DataFrame, table: VersionedTable) -> DataFrame:
-    """Upsert fresh edge counts into the stored neighbours snapshot as a new version."""
-    table.commit(refresh_neighbour_counts(edges, counts))
-    return table.read()
-
-
-def upsert_scores(
-    stored: VersionedTable, new_scores: DataFrame, changed_keys: DataFrame, mark: str = ""
-) -> DataFrame:
-    """Merge a new run into the stored scores by (id, id_type).
-
-    Keys in ``changed_keys`` take the new run's score (run 'new'); other stored keys keep
-    theirs (run 'old'). The merged table is committed as a new version, so a failed merge
-    leaves the stored table unchanged.
+    Identifiers in ``changed`` take the score of ``after`` (``run`` is 'new'), others keep theirs
+    ('old'). Both runs are stored once at ``path``, and for each identifier the latest row counts.
     """
-    keys = changed_keys.select("id", "id_type").distinct()
+    spark, stored = after.sparkSession, BatchFolderSink(path)
+    columns = ["id", "id_type", "anomaly_proba"]
+    stored(before.select(*columns), 0)
+    keys = changed.select("id", "id_type").distinct()
     # Keys are compared null-safely: a NULL id is one identifier of its type.
-    on_key = new_scores["id"].eqNullSafe(keys["id"]) & (new_scores["id_type"] == keys["id_type"])
-    fresh = new_scores.join(keys, on_key, "left_semi")
-    fresh = fresh.select("id", "id_type", "anomaly_proba", F.lit("new").alias("run"))
-    old = stored.read()
-    if old is None:
-        merged = fresh
-    else:
-        same_key = old["id"].eqNullSafe(fresh["id"]) & (old["id_type"] == fresh["id_type"])
-        kept = old.join(fresh, same_key, "left_anti")
-        merged = kept.select("id", "id_type", "anomaly_proba", F.lit("old").alias("run")).unionByName(fresh)
-    stored.commit(merged, mark=mark)
-    return stored.read()
+    on_key = after["id"].eqNullSafe(keys["id"]) & (after["id_type"] == keys["id_type"])
+    stored(after.join(keys, on_key, "left_semi").select(*columns), 1)
+    both = stored.read_with_batch(spark, before.select(*columns).schema)
+    latest = both.groupBy("id", "id_type").agg(F.max_by("anomaly_proba", "batch").alias("anomaly_proba"), F.max("batch").alias("batch"))
+    return latest.select(*columns, F.when(F.col("batch") == 0, "old").otherwise("new").alias("run"))
 
 
 def score_and_merge(
@@ -108,17 +70,11 @@ def score_and_merge(
 ) -> DataFrame:
     """Stored scores from rows that arrived before ``cutoff``, then a run over all rows
     merged in for the keys that received rows at or after it."""
-    table = VersionedTable(spark, f"{out_dir}/scores")
     t = F.timestamp_micros(F.lit(_micros(cutoff)))
     arrived = F.col("ingested_at")
-    if table.latest_version() is None:
-        before = ScoreRun(spark, f"{out_dir}/run_before", (id_type,), params).run(edges.where(arrived < t))
-        table.commit(before.select("id", "id_type", "anomaly_proba", F.lit("old").alias("run")))
+    before = ScoreRun(spark, f"{out_dir}/run_before", (id_type,), params).run(edges.where(arrived < t))
     full = ScoreRun(spark, f"{out_dir}/run_all", (id_type,), params).run(edges)
-    changed = edges_of_type(edges, id_type).where(arrived >= t)
-    if (table.mark() or "") == "merged":
-        return table.read()
-    return upsert_scores(table, full, changed, mark="merged")
+    return upsert_scores(before, full, edges_of_type(edges, id_type).where(arrived >= t), f"{out_dir}/scores")
 
 
 def split_by_status(df: DataFrame, good: F.Column, path: str) -> tuple[DataFrame, DataFrame]:

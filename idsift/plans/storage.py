@@ -1,24 +1,18 @@
-"""Durable outputs: stage folders committed by a marker, and tables merged by versions.
+"""Durable outputs: stage folders committed by a marker.
 
 Every write goes to a fresh attempt folder with a unique name, and a small marker file naming
 that folder is written only after the write succeeded. Readers follow the marker. A rerun
 therefore skips committed stages and writes an interrupted one again into a new folder; the
 partial output of the interrupted attempt is ignored, never read and never deleted.
-
-A :class:`VersionedTable` is a folder of immutable versions plus commit files
-``_commit_00000001`` ... written last, each naming its version folder and carrying a mark
-(such as the last batch merged). Readers use the highest committed version, so a failed merge
-leaves the table as it was, and the mark is committed together with the data.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idsift.session import list_names, path_exists, read_marker, write_marker
+from idsift.session import path_exists, read_marker, write_marker
 
 _STAGE_MARKER = "_COMMITTED"
 
@@ -43,99 +37,3 @@ def write_stage(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     w.save(f"{path}/{attempt}")
     write_marker(df.sparkSession, f"{path}/{_STAGE_MARKER}", attempt)
     return f"{path}/{attempt}"
-
-
-class VersionedTable:
-    """A table updated by whole new versions, each committed atomically with a mark."""
-
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.fmt = fmt
-
-    def _commits(self) -> list[int]:
-        return sorted(
-            int(n.split("_")[-1]) for n in list_names(self.spark, self.path) if n.startswith("_commit_")
-        )
-
-    def latest_version(self) -> int | None:
-        commits = self._commits()
-        return commits[-1] if commits else None
-
-    def _commit_record(self) -> dict | None:
-        v = self.latest_version()
-        if v is None:
-            return None
-        return json.loads(read_marker(self.spark, f"{self.path}/_commit_{v:08d}"))
-
-    def mark(self) -> str | None:
-        """The mark committed with the latest version (None before the first commit)."""
-        rec = self._commit_record()
-        return None if rec is None else rec["mark"]
-
-    def read(self) -> DataFrame | None:
-        rec = self._commit_record()
-        if rec is None:
-            return None
-        return self.spark.read.format(self.fmt).load(f"{self.path}/{rec['folder']}")
-
-    def commit(self, df: DataFrame, mark: str = "") -> int:
-        """Write ``df`` as the next version in a new folder, then commit it with ``mark``."""
-        v = (self.latest_version() or 0) + 1
-        folder = f"v{v:08d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").format(self.fmt).save(f"{self.path}/{folder}")
-        write_marker(self.spark, f"{self.path}/_commit_{v:08d}", json.dumps({"folder": folder, "mark": mark}))
-        return v
-
-
-class DeltaLog:
-    """A table kept as committed delta folders that readers combine.
-
-    Each commit writes only the new delta and a commit record listing every live folder plus
-    a mark; compaction writes the combined table once and commits a record listing just that
-    folder. Nothing is rewritten or deleted by a commit, so a batch costs its own size.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.fmt = fmt
-        self._versions = VersionedTable(spark, path, fmt)
-
-    def _record(self) -> dict | None:
-        v = self._versions.latest_version()
-        if v is None:
-            return None
-        return json.loads(read_marker(self.spark, f"{self.path}/_commit_{v:08d}"))
-
-    def mark(self) -> str | None:
-        rec = self._record()
-        return None if rec is None else rec["mark"]
-
-    def folders(self) -> list[str]:
-        rec = self._record()
-        return [] if rec is None else [f"{self.path}/{f}" for f in rec["folders"]]
-
-    def read_deltas(self) -> DataFrame | None:
-        folders = self.folders()
-        return self.spark.read.format(self.fmt).load(folders) if folders else None
-
-    def _commit(self, folders: list[str], mark: str) -> int:
-        v = (self._versions.latest_version() or 0) + 1
-        record = json.dumps({"folders": folders, "mark": mark})
-        write_marker(self.spark, f"{self.path}/_commit_{v:08d}", record)
-        return v
-
-    def append(self, delta: DataFrame, mark: str) -> int:
-        """Write ``delta`` to a new folder and commit it together with ``mark``."""
-        rec = self._record() or {"folders": []}
-        folder = f"d-{uuid.uuid4().hex[:16]}"
-        delta.write.mode("errorifexists").format(self.fmt).save(f"{self.path}/{folder}")
-        return self._commit(rec["folders"] + [folder], mark)
-
-    def compact(self, combined: DataFrame) -> int:
-        """Commit ``combined`` (the deltas folded into one table) as the only live folder."""
-        rec = self._record() or {"folders": [], "mark": ""}
-        folder = f"c-{uuid.uuid4().hex[:16]}"
-        combined.write.mode("errorifexists").format(self.fmt).save(f"{self.path}/{folder}")
-        return self._commit([folder], rec["mark"])

@@ -38,13 +38,13 @@ def edges_by_position(df: DataFrame, keep_rest: bool = False) -> DataFrame:
 
 
 def read_edges(
-    spark: SparkSession, path: str, fmt: str = "parquet", header: bool = True, multi_line: bool = True
+    spark: SparkSession, path: str, fmt: str = "parquet", header: bool = True, multi_line: bool | None = None
 ) -> DataFrame:
     """Read an edge table as four strings bound by position.
 
     ``fmt`` is ``'parquet'`` or ``'csv'``; for CSV the header row, if any, is skipped and the
-    fixed schema is applied by position, so differently named headers still bind. CSV files whose
-    values hold no line breaks can be split over tasks with ``multi_line=False``.
+    fixed schema is applied by position, so differently named headers still bind. CSV files are
+    split over tasks unless their values hold line breaks (``multi_line``, found out by default).
     """
     if fmt == "csv":
         return read_csv(spark, path, EDGES_SCHEMA, header=header, multi_line=multi_line)
@@ -52,7 +52,7 @@ def read_edges(
 
 
 def read_neighbours(
-    spark: SparkSession, path: str, fmt: str = "parquet", header: bool = False, multi_line: bool = True
+    spark: SparkSession, path: str, fmt: str = "parquet", header: bool = False, multi_line: bool | None = None
 ) -> DataFrame:
     """Read a neighbours table and turn its count into bigint without failing on bad text."""
     if fmt == "csv":

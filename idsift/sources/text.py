@@ -46,14 +46,26 @@ def write_csv(
 _EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
 
 
+def holds_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value in the CSV files at ``path`` goes on in the next line.
+
+    The line in which such a value begins has an odd number of quotes.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    quotes = F.octet_length("value") - F.octet_length(F.translate("value", '"', ""))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, header: bool = False, multi_line: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = False, multi_line: bool | None = None
 ) -> DataFrame:
     """Read CSV with a fixed schema bound by position (header names are not used).
 
-    Quoted values may hold line breaks, for which one task has to read a whole file. Pass
-    ``multi_line=False`` for files without such values, and large ones are split over many tasks.
+    Where quoted values hold line breaks, one task has to read a whole file. Other files are split
+    over many tasks. ``multi_line`` says which it is; by default, a pass over the lines finds out.
     """
+    if multi_line is None:
+        multi_line = holds_line_breaks(spark, path)
     raw = (
         spark.read.schema(schema)
         .options(**{k: v for k, v in _EXACT.items() if k not in ("quoteAll", "emptyValue")})

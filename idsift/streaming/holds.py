@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from idsift.operators.forest import ForestSet
 from idsift.operators.requests import MICROS_PER_HOUR, with_pace
-from idsift.streaming.io import BatchFolderSink, run_until_caught_up
-from idsift.streaming.requests import scored_arrivals, stored_once
+from idsift.streaming.io import BatchFolderSink, persisted, run_until_caught_up
+from idsift.streaming.requests import ArrivalScores, stored_once, unique_arrivals
 
 _ARRIVED = [
     T.StructField("request_id", T.LongType(), True),
@@ -44,12 +44,11 @@ class StreamingRequestHolds:
         self.decisions = BatchFolderSink(f"{self.out}/decisions")
         self.last_hour = BatchFolderSink(f"{self.out}/last_hour")
 
-    def _write(self, arrived: DataFrame, batch_id: int, cutoffs: DataFrame) -> None:
+    def _write(self, arrived: DataFrame, batch_id: int, score: ArrivalScores, cutoffs: DataFrame) -> None:
         earlier = self.last_hour.read_batch(arrived.sparkSession, batch_id - 1, ARRIVED_SCHEMA)
-        # Scoring is the costly part, so both sinks read one persisted pass over the batch.
-        arrived = arrived.persist()
-        try:
-            rows = arrived.withColumn("_new", F.lit(True)).unionByName(earlier.withColumn("_new", F.lit(False)), allowMissingColumns=True)
+        # Scoring is the costly part, so both sinks read one persisted pass over it.
+        with persisted(arrived) as batch, persisted(score(batch)) as scored:
+            rows = scored.withColumn("_new", F.lit(True)).unionByName(earlier.withColumn("_new", F.lit(False)), allowMissingColumns=True)
             paced = with_pace(rows, F.col("_new")).join(F.broadcast(cutoffs), "id_type", "left")  # one cutoff per type
             hold = (F.col("recent") >= self.burst) | (F.col("anomaly_proba") > F.col("cutoff"))
             held = paced.withColumn("hold", F.coalesce(hold, F.lit(False)))
@@ -58,15 +57,14 @@ class StreamingRequestHolds:
             latest = rows.agg(F.max(at).alias("latest")).first()["latest"]
             kept = rows.where(at >= F.lit(latest) - F.lit(MICROS_PER_HOUR))
             self.last_hour(kept.select(*ARRIVED_SCHEMA.fieldNames()), batch_id)
-        finally:
-            arrived.unpersist()
 
     def run(self, requests: DataFrame, neighbours: DataFrame, forests: ForestSet, cutoffs: DataFrame, model_inputs=None) -> DataFrame:
         """Process what has arrived; ``cutoffs`` has one row per type (``id_type``, ``cutoff``)."""
-        scored = scored_arrivals(requests, neighbours, forests, f"{self.out}/links", model_inputs, keep=("requested_at",))
+        score = ArrivalScores(neighbours, forests, f"{self.out}/links", model_inputs)
+        reqs = unique_arrivals(requests).select(*ARRIVED_SCHEMA.fieldNames())
         limits = stored_once(cutoffs.select("id_type", "cutoff"), f"{self.out}/cutoffs")
         run_until_caught_up(
-            scored.writeStream.outputMode("append").foreachBatch(lambda df, batch_id: self._write(df, batch_id, limits)),
+            reqs.writeStream.outputMode("append").foreachBatch(lambda df, batch_id: self._write(df, batch_id, score, limits)),
             f"{self.out}/checkpoint",
         )
         return self.result()

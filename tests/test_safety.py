@@ -12,7 +12,7 @@ from idsift.operators.graph import variance_of_counts
 from idsift.operators.sketches import approx_top_hubs
 from idsift.plans.maintenance import incremental_neighbour_counts
 from idsift.plans.scoring import OutputExists, ScoreParams, ScoreRun
-from idsift.plans.storage import DeltaLog
+from idsift.streaming.io import BatchFolderSink
 from idsift.streaming.counts import StreamingDailyLinks
 from idsift.streaming.io import stream_files
 from idsift.streaming.requests import StreamingRequestCheck
@@ -82,9 +82,9 @@ def test_late_requests_and_unordered_edges_are_kept(spark, edges, out_dir):
 
 def test_arrival_windows_reach_the_scan(spark, out_dir, monkeypatch):
     plans = []
-    monkeypatch.setattr(DeltaLog, "append", lambda self, delta, mark: plans.append(delta._jdf.queryExecution().executedPlan().toString()))
+    monkeypatch.setattr(BatchFolderSink, "__call__", lambda self, df, batch: plans.append(df._jdf.queryExecution().executedPlan().toString()))
     cutoffs = [dt.datetime(2026, m, 1, tzinfo=dt.timezone.utc) for m in (10, 11)]
-    incremental_neighbour_counts(tables.edges(spark, data_dir("sf0.01")), DeltaLog(spark, out_dir), "login", cutoffs)
+    incremental_neighbour_counts(tables.edges(spark, data_dir("sf0.01")), out_dir, "login", cutoffs)
     assert len(plans) == 2 and all("LessThanOrEqual(ingested_at" in p for p in plans)
 
 

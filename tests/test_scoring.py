@@ -14,7 +14,7 @@ from idsift.operators import model, scores
 from idsift.operators.forest import EmptyTrainingSample
 from idsift.plans.maintenance import incremental_neighbour_counts
 from idsift.plans.scoring import ScoreParams, ScoreRun, StopRun
-from idsift.plans.storage import DeltaLog
+from idsift.streaming.io import BatchFolderSink
 from tests.conftest import data_dir
 
 SMALL = "sf0.001"
@@ -155,21 +155,16 @@ def test_csv_round_trip_keeps_odd_ids(spark, out_dir):
 def test_incremental_counts_equal_full_counts_and_resume(spark, out_dir):
     edges = tables.edges(spark, data_dir(SMALL))
     cuts = graph_jobs.arrival_cutoffs(edges, 4)
-    table = DeltaLog(spark, os.path.join(out_dir, "inc"))
-    incremental_neighbour_counts(edges, table, "login", cuts[:2])
-    assert len(table.folders()) == 2
-    # A restart with the full list skips the committed batches.
-    result = incremental_neighbour_counts(edges, table, "login", cuts)
-    assert len(table.folders()) == 4
+    path = os.path.join(out_dir, "inc")
+    incremental_neighbour_counts(edges, path, "login", cuts[:2])
+    first = BatchFolderSink(path).committed(spark)
+    assert len(first) == 2
     full = graph_jobs.build_neighbour_counts(spark, data_dir(SMALL), output_dir=os.path.join(out_dir, "full"))
-    assert sorted(map(tuple, result.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
-    assert sorted(map(tuple, incremental_neighbour_counts(edges, table, "login", cuts).collect()), key=repr) == sorted(
-        map(tuple, full.collect()), key=repr
-    )
-    compacted = DeltaLog(spark, os.path.join(out_dir, "inc2"))
-    got = incremental_neighbour_counts(edges, compacted, "login", cuts, compact_every=2)
-    assert len(compacted.folders()) == 1
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    want = sorted(map(tuple, full.collect()), key=repr)
+    for _ in range(2):  # a restart with the full list skips the stored batches
+        assert sorted(map(tuple, incremental_neighbour_counts(edges, path, "login", cuts).collect()), key=repr) == want
+        stored = BatchFolderSink(path).committed(spark)
+        assert len(stored) == 4 and stored[:2] == first
 
 
 def test_upsert_scores_key_set(spark, out_dir):

@@ -62,3 +62,19 @@ def test_command_line_job_reads_csv_edges_by_position(spark, out_dir):
     want = edges.where("id_type = 'login'").groupBy("id", "id_type").count()
     got = run.neighbours()
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_csv_without_line_breaks_in_values_is_split(spark, out_dir):
+    """Made-up links; one value with a line break keeps a file whole."""
+    rows = [(f"id {i}", 'a"b' if i % 9 else "", "x,y", None) for i in range(5000)]
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for more, least, most in (([], 4, 99), ([("line\nbreak", "t", '"', "u")], 1, 1)):
+            path = os.path.join(out_dir, f"edges{len(more)}")
+            write_csv(spark.createDataFrame(rows + more, EDGES_SCHEMA).coalesce(1), path, header=True)
+            back = read_edges(spark, path, fmt="csv")
+            assert least <= back.rdd.getNumPartitions() <= most
+            assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows + more, key=repr)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -1,11 +1,15 @@
 """Spelling features: the published expected values and brute-force definitions."""
 
+import random
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from idsift.functions.spelling import spelling_features, weighted_variance, with_spelling_features
+from idsift.functions.spelling_batch import spelling_batch
 from tests import brute
 
 # Expected values: cleared id -> (frequency, alternating, periodicity, repetitions).
@@ -104,3 +108,15 @@ def test_weighted_variance_of_array(spark):
     df = spark.createDataFrame([([1, 1, 1, 2], 5), ([], 0), ([3], 3)], "v array<int>, n int")
     got = [r[0] for r in df.select(weighted_variance(F.col("v"), F.col("n"))).collect()]
     assert got == pytest.approx([0.24, 0.0, 0.0], abs=1e-12)
+
+
+def test_long_texts_equal_plain_definitions_and_take_seconds():
+    rng = random.Random(4)
+    for kinds, size in ((3, 300), (70, 700), (600, 900)):
+        text = "".join(chr(0x4E00 + rng.randrange(kinds)) for _ in range(size))
+        assert list(spelling_batch([text])[0]) == [getattr(brute, f)(text) for f in FEATURES]
+    start = time.time()
+    n = 200_000
+    same, period = spelling_batch(["a" * n, ("abc" * n)[:n]])
+    assert time.time() - start < 120
+    assert (same[3], period[3]) == ((n - 1) * (n - 2) / 2, (n - 3) * (n - 4) / 2)
