@@ -1,14 +1,17 @@
 """Label the language of texts, word by word, with models learned from labelled documents.
 
-Every word gets a score per language from its letter trigrams. The script of a word narrows the
-languages that can be meant. A Viterbi pass with a penalty for switching then finds the most
+Every word gets a score per language from trigrams of its UTF-8 bytes: three letters of Latin
+script, or one and a half of Cyrillic. The script of a word narrows the languages that can be meant. A Viterbi pass with a penalty for switching then finds the most
 likely sequence of languages, so that texts in several languages fall into spans.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
-from idsift.llm.hashing import _LOWER, _SPACE, text_bytes
+from idsift.llm.hashing import _LOWER, text_bytes
 from idsift.llm.tables import uniform
 from idsift.session import saved
 
@@ -49,7 +52,7 @@ SCRIPT_RANGES = [
     (0x1200, "other"),
     (0x1E00, "latin"),
     (0x1F00, "greek"),
-    (0x2000, "none"),
+    (0x2000, "other"),
     (0x2E80, "han"),
     (0x3040, "kana"),
     (0x3100, "han"),
@@ -66,23 +69,46 @@ _NUMBERS = np.array([SCRIPTS.index(name) for _, name in SCRIPT_RANGES])
 
 @dataclass
 class LanguageModel:
-    """Log-likelihoods of letter trigrams, and the scripts in which each language is written."""
+    """Log-likelihoods of byte trigrams, and the scripts in which each language is written."""
 
     languages: list[str]
     weights: np.ndarray  # features x languages
     foreign: np.ndarray  # scripts x languages
 
 
+@cache
+def _kinds() -> tuple[np.ndarray, np.ndarray]:
+    """Which code points are letters, and which belong to words: letters and the marks on them."""
+    kinds = [unicodedata.category(chr(point))[0] for point in range(sys.maxunicode + 1)]
+    letters = np.array([kind == "L" for kind in kinds])
+    return letters, letters | np.array([kind == "M" for kind in kinds])
+
+
+def _code_points(data: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """The code points whose first bytes lie at ``lead``."""
+    one, two, three, four = (data[np.minimum(lead + i, len(data) - 1)].astype(np.int64) for i in range(4))
+    point = np.where(one < 0x80, one, (one & 31) << 6 | two & 63)
+    point = np.where(one >= 0xE0, (one & 15) << 12 | (two & 63) << 6 | three & 63, point)
+    return np.where(one >= 0xF0, (one & 7) << 18 | (two & 63) << 12 | (three & 63) << 6 | four & 63, point)
+
+
+def _with_letters(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Which of the texts cut at ``cuts`` hold a letter."""
+    low = _LOWER[data]
+    letter = (low >= 97) & (low <= 122)
+    lead = np.flatnonzero(data >= 0xC0)
+    letter[lead] = _kinds()[0][_code_points(data, lead)]
+    return np.diff(np.append(0, np.cumsum(letter))[cuts]) > 0
+
+
 def _words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Trigram numbers of the letters of some texts, the first letter of each word, scripts and word bounds."""
+    """Trigram numbers of the bytes of words, the first byte of each word, scripts and word bounds."""
     low = _LOWER[data]
     letter = (data >= 0x80) | ((low >= 97) & (low <= 122))
-    # Marks outside ASCII: U+0080 to U+00BF, U+2000 to U+2E7F, U+3000 to U+303F and U+1F000 to U+1FFFF.
-    follow = np.append(data[1:], 0)
-    for lead, least, most, size in ((0xC2, 0x80, 0xBF, 2), (0xE2, 0x80, 0xB9, 3), (0xE3, 0x80, 0x80, 3), (0xF0, 0x9F, 0x9F, 4)):
-        marks = np.flatnonzero((data == lead) & (follow >= least) & (follow <= most))
-        for i in range(size):
-            letter[marks + i] = False
+    lead = np.flatnonzero(data >= 0xC0)
+    other = lead[~_kinds()[1][_code_points(data, lead)]]
+    for i, least in enumerate((0, 0, 0xE0, 0xF0)):  # characters have two to four bytes
+        letter[other[data[other] >= least] + i] = False
     edge = np.zeros(len(data) + 1, bool)
     edge[cuts] = True
     before = np.concatenate([[0], np.where(letter[:-1], low[:-1], 0)]).astype(np.uint32)
@@ -94,13 +120,7 @@ def _words(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     first = np.flatnonzero(before[at] == 0)
     # The script of a word is that of its first letter.
     lead = at[first]
-    byte = [data[np.minimum(lead + i, len(data) - 1)].astype(np.int64) for i in range(3)]
-    point = np.where(
-        byte[0] < 0x80,
-        byte[0],
-        np.where(byte[0] < 0xE0, (byte[0] & 31) << 6 | byte[1] & 63, (byte[0] & 15) << 12 | (byte[1] & 63) << 6 | byte[2] & 63),
-    )
-    point[byte[0] >= 0xF0] = 0x20000
+    point = _code_points(data, lead)
     scripts = _NUMBERS[np.searchsorted(_STARTS, point, "right") - 1]
     return grams, first, scripts, np.searchsorted(lead, cuts)
 
@@ -149,7 +169,8 @@ def learn_languages(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS, seed: i
                     own[FEATURES:] += np.bincount(scripts, minlength=len(SCRIPTS))
         for lang, counts in grams.items():
             at = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(at), "feature": at, "n": counts[at]})
+            columns = [pa.array([lang] * len(at), pa.string()), pa.array(at, pa.int64()), pa.array(counts[at], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "feature", "n"])
 
     totals = some.mapInArrow(count, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
     rows = saved(totals, "language-counts").toPandas()  # at most one row per language and feature
@@ -168,7 +189,7 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, switch: float) -> np.ndarray
     order = np.argsort(-size, kind="stable")
     starts, size = bounds[:-1][order], size[order]
     active = len(size) - np.searchsorted(size[::-1], np.arange(1, (size[0] if len(size) else 0) + 1))
-    change, best = np.zeros(scores.shape, bool), np.zeros(len(scores), np.uint8)
+    change, best = np.zeros(scores.shape, bool), np.zeros(len(scores), np.int32)
     total = np.zeros((len(size), scores.shape[1]), np.float32)
     for step, n in enumerate(active):
         at, own = starts[:n] + step, total[:n]
@@ -177,7 +198,7 @@ def viterbi(scores: np.ndarray, bounds: np.ndarray, switch: float) -> np.ndarray
         best[at] = top  # the state before this word, if it is a change
         change[at] = other[:, None] > own
         total[:n] = np.maximum(own, other[:, None]) + scores[at]
-    state, now = np.zeros(len(scores), np.uint8), total.argmax(1).astype(np.uint8)
+    state, now = np.zeros(len(scores), np.int32), total.argmax(1).astype(np.int32)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         at, own = starts[:n] + step, now[:n]
@@ -204,18 +225,13 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITC
             texts = batch.column("text")
             for row, end, data, cuts in _slices(texts):
                 grams, first, scripts, bounds = _words(data, cuts)
-                for i in range(end - row):  # marks and digits outside ASCII aren't letters
-                    part = data[cuts[i] : cuts[i + 1]]
-                    if bounds[i] < bounds[i + 1] and not _any_ascii_letter(part) and not any(map(str.isalpha, texts[row + i].as_py())):
-                        scripts[bounds[i] : bounds[i + 1]] = -1
                 scores = np.zeros((len(first), max(known, 1)), np.float32)
                 for i in range(known if len(first) else 0):
                     scores[:, i] = np.add.reduceat(model.weights[:, i][grams], first) + model.foreign[scripts, i]
                 state = viterbi(scores, bounds, switch)
                 text = np.repeat(np.arange(end - row), np.diff(bounds))
                 votes = np.bincount(text * max(known, 1) + state, minlength=(end - row) * max(known, 1)).reshape(end - row, -1)
-                blank = np.diff(bounds) == 0
-                blank[text[scripts < 0]] = True
+                blank = ~_with_letters(data, cuts)
                 pred = np.where(blank | (known == 0), known, votes.argmax(1))
                 share = np.where(pred == known, 0.0, votes.max(1) / np.maximum(votes.sum(1), 1))
                 opens = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(state.astype(int), prepend=-1) != 0))
@@ -233,11 +249,3 @@ def label_languages(docs: DataFrame, model: LanguageModel, switch: float = SWITC
                 )
 
     return docs.select(carry, "text").mapInArrow(label, schema)
-
-
-def _any_ascii_letter(part: np.ndarray) -> bool:
-    low = _LOWER[part[:256]]
-    if ((low >= 97) & (low <= 122)).any():
-        return True
-    low = _LOWER[part]
-    return bool(((low >= 97) & (low <= 122)).any())
