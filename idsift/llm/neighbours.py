@@ -22,8 +22,17 @@ from idsift.session import saved
 SHARD_VECTORS = 8192
 #: Neighbours of a vector in a layer, and the beam of a first search.
 DEGREE, BEAM = 16, 48
-#: Queries searched together, queries audited per shard and the recall they must reach.
-TOGETHER, AUDITED, RECALL = 512, 64, 0.98
+#: Queries searched together, queries audited per shard, and the share of their nearest points that they must find.
+TOGETHER, AUDITED, NEAREST, RECALL = 512, 64, 10, 0.98
+
+
+def _first_of_equal(ids: np.ndarray) -> np.ndarray:
+    """Marks in each row the first of equal numbers."""
+    order = np.argsort(ids, axis=1, kind="stable")
+    ranked = np.take_along_axis(ids, order, 1)
+    first = np.ones(ids.shape, bool)
+    np.put_along_axis(first, order[:, 1:], ranked[:, 1:] != ranked[:, :-1], 1)
+    return first
 
 
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, seeds: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +49,7 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, seed
     done = np.ones((len(queries), beam), bool)
     fresh = seeds
     while True:
-        new = ~seen[rows[:, None], fresh]
+        new = ~seen[rows[:, None], fresh] & _first_of_equal(fresh)
         seen[rows[:, None], fresh] = True
         close = np.where(new, np.einsum("qmd,qd->qm", points[fresh], queries), -np.inf).astype(np.float32)
         ids, near, done = (np.concatenate(x, axis=1) for x in ((ids, fresh), (near, close), (done, ~new)))
@@ -93,6 +102,8 @@ def build_graphs(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM) ->
             if start:
                 found = _descend(points, [*layers, graph], points[new], beam)
                 ids, near = np.concatenate([ids, found[0]], 1), np.concatenate([near, found[1]], 1)
+                # The layer above may lead to new points, which are listed already, or to the point itself.
+                near = np.where(_first_of_equal(ids) & (ids != new[:, None]), near, -np.inf)
             order = np.argsort(-near, axis=1)[:, :beam]
             ids, near = np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
             ids = np.where(near > -np.inf, ids, -1)
@@ -154,16 +165,20 @@ def linked(points: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, le
 
 
 def search(points: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float) -> list[np.ndarray]:
-    """Like :func:`linked`, with beams widened until audited queries find enough of their links."""
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = queries[audited] @ points.T >= least
+    """Like :func:`linked`, with beams widened until audited queries find enough of their nearest points.
+
+    The nearest points are audited whether they are linked or not, so that recall is measured where links are rare.
+    """
+    audited = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
     beam = BEAM
-    while True:
-        found = linked(points, layers, queries[audited], least, beam)
-        hits = sum(int(t[f].sum()) for t, f in zip(truth, found))
-        if hits >= RECALL * truth.sum() or 4 * beam >= len(points):
-            return linked(points, layers, queries, least, beam)
-        beam *= 2
+    if 4 * beam < len(points):
+        nearest = np.argpartition(-(audited @ points.T), NEAREST - 1, axis=1)[:, :NEAREST]
+        while 4 * beam < len(points):
+            found = _descend(points, layers, audited, beam)[0]
+            if (nearest[:, :, None] == found[:, None, :]).any(2).mean() >= RECALL:
+                break
+            beam *= 2
+    return linked(points, layers, queries, least, beam)
 
 
 def _unit(vectors: list) -> np.ndarray:
@@ -199,32 +214,39 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93, shard_vector
         order = np.random.default_rng(len(nodes)).permutation(len(nodes))
         points = _unit(group.column("embedding").to_pylist())[order]
         graphs = build_graphs(points.astype(np.float32))
-        made = pickle.dumps((nodes[order], group.column("copies").to_numpy()[order], points, graphs))
-        return pa.table({"label": group.column("label").slice(0, 1), "shard": group.column("shard").slice(0, 1), "made": pa.array([made], pa.large_binary()).cast(pa.binary())})
+        vectors = pickle.dumps((nodes[order], group.column("copies").to_numpy()[order], points))
+        made = [pa.array([data], pa.large_binary()).cast(pa.binary()) for data in (vectors, pickle.dumps(graphs))]
+        return pa.table([group.column("label").slice(0, 1), group.column("shard").slice(0, 1), *made], ["label", "shard", "vectors", "graphs"])
 
     kind = vectors.schema["label"].dataType.simpleString()
-    made = saved(dealt.select("label", "shard", "node", "copies", "embedding").groupBy("label", "shard").applyInArrow(index, f"label {kind}, shard long, made binary"), "vector-graphs")
+    dealt = dealt.select("label", "shard", "node", "copies", "embedding")
+    made = saved(dealt.groupBy("label", "shard").applyInArrow(index, f"label {kind}, shard long, vectors binary, graphs binary"), "vector-graphs")
 
     def compare(group: pa.Table) -> pa.Table:
-        nodes, copies, points, graphs = pickle.loads(group.column("made")[0].as_py())
+        nodes, copies, points = pickle.loads(group.column("vectors")[0].as_py())
+        graphs = pickle.loads(group.column("graphs")[0].as_py())
         alone = not group.column("asking")[0].is_valid
-        asking, asking_copies, queries = (nodes, copies, points) if alone else pickle.loads(group.column("asking")[0].as_py())[:3]
+        asking, asking_copies, queries = (nodes, copies, points) if alone else pickle.loads(group.column("asking")[0].as_py())
         everyone = nodes if alone else np.concatenate([nodes, asking])
-        links, root = np.zeros(len(everyone), np.int64), np.arange(len(everyone))
+        root = np.arange(len(everyone))
         offset = len(everyone) - len(asking)
-        for q, ids in enumerate(search(points.astype(np.float32), graphs, queries.astype(np.float32), least), offset):
-            ids = ids[(points[ids] @ queries[q - offset] >= least) & (ids != q)]
-            if len(ids):
-                links[q] += copies[ids].sum()
-                if not alone:
-                    links[ids] += asking_copies[q - offset]
-                roots = np.unique(np.append(root[ids], root[q]))
-                if len(roots) > 1:
-                    root[np.isin(root, roots)] = roots[0]
+        pairs = np.zeros((len(asking), len(nodes)), bool)  # one byte a pair of vectors of two shards
+        for q, ids in enumerate(search(points.astype(np.float32), graphs, queries.astype(np.float32), least)):
+            ids = ids[points[ids] @ queries[q] >= least]
+            pairs[q, ids] = True
+            roots = np.unique(np.append(root[ids], root[q + offset]))
+            if len(roots) > 1:
+                root[np.isin(root, roots)] = roots[0]
+        if alone:  # a pair counts for both, whoever found it
+            pairs |= pairs.T
+            np.fill_diagonal(pairs, False)
+        links = np.array([copies[found].sum() for found in pairs], np.int64)
+        if not alone:
+            links = np.concatenate([np.array([asking_copies[found].sum() for found in pairs.T], np.int64), links])
         some = links > 0
         return pa.table({"node": everyone[some], "root": everyone[root[some]], "links": links[some]})
 
-    asking = made.select(F.col("label").alias("_label"), F.col("shard").alias("other"), F.col("made").alias("asking"))
+    asking = made.select(F.col("label").alias("_label"), F.col("shard").alias("other"), F.col("vectors").alias("asking"))
     tasks = made.select("*", F.col("shard").alias("other"), F.lit(None).cast("binary").alias("asking")).unionByName(
         made.join(asking, (F.col("label") == F.col("_label")) & (F.col("other") < F.col("shard"))).drop("_label")
     )
