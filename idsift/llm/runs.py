@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from idsift.functions.suffixes import common_length, suffix_ranks
 from idsift.llm.hashing import packs
 
 #: Words that are worked on together, and suffixes that look up their neighbours together.
@@ -23,42 +24,6 @@ PACK_WORDS, LOOKUPS = 1 << 18, 1 << 21
 LEAST_WORDS, LEAST_TIMES = 6, 4
 
 
-def suffix_ranks(values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffix array of ``values``, and the ranks of all places by their first 1, 2, 4, 8... values.
-
-    Two places have the same rank if those values agree. The last ranks are all different. Every
-    list of ranks ends with one more, which equals no other.
-    """
-    n = len(values)
-    order = np.argsort(values, kind="stable")
-    rank = np.full(n + 1, n, np.int64)
-    place, key, step, levels = np.arange(n), values[order], 0, []
-    while True:
-        new = np.concatenate([[True], key[1:] != key[:-1]])
-        rank[order[place]] = np.maximum.accumulate(np.where(new, place, 0))
-        levels.append(rank.astype(np.int32) if n < 1 << 31 else rank.copy())
-        single = new & np.append(new[1:], True)
-        place = place[~single]
-        if not len(place):
-            return order, levels
-        step = max(1, 2 * step)
-        some = order[place]
-        key = rank[some] * (n + 1) + rank[some + step]
-        within = np.argsort(key, kind="stable")
-        order[place], key = some[within], key[within]
-
-
-def _agree(levels: list[np.ndarray], a: np.ndarray, b: np.ndarray, back: bool = False) -> np.ndarray:
-    """How many values agree from ``a`` and ``b`` on, or with ``back`` before them (``a < b``)."""
-    length = np.zeros(len(a), np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        x, y = (a - length - (1 << k), b - length - (1 << k)) if back else (a + length, b + length)
-        ranks = levels[k]
-        same = ranks[np.maximum(x, 0)] == ranks[np.maximum(y, 0)]
-        length += np.where(same & (x >= 0), 1 << k, 0)
-    return length
-
-
 def _stretch(values: np.ndarray, at: np.ndarray, strict: bool) -> np.ndarray:
     """How many values right after each place in ``at`` are as large as its own, or larger if ``strict``."""
     least, cur, own = [np.append(values, -1)], at + 1, values[at] + (1 if strict else 0)
@@ -92,7 +57,7 @@ def find_runs(words: np.ndarray, bounds: np.ndarray, least_words: int = LEAST_WO
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     distinct, word = np.unique(words, return_inverse=True)
     order, levels = suffix_ranks(text * len(distinct) + word)  # no two texts share a value
-    common = np.append(0, _agree(levels, order[:-1], order[1:]))
+    common = np.append(0, common_length(levels, order[:-1], order[1:]))
     # A place in the order splits an interval: its own depth is the smallest inside, the leftmost of equal ones.
     depth_limit = np.diff(bounds)[text[order]] // least_times
     splits = np.flatnonzero((common > 0) & (common <= depth_limit))
@@ -119,7 +84,7 @@ def find_runs(words: np.ndarray, bounds: np.ndarray, least_words: int = LEAST_WO
             periods.append(depth[hit])
         start = stop
     at, period = np.concatenate(squares), np.concatenate(periods)
-    begin, end = at - _agree(levels, at, at + period, back=True), at + 2 * period
+    begin, end = at - common_length(levels, at, at + period, back=True), at + 2 * period
     long = end - begin >= np.maximum(least_words, least_times * period)
     begin, end, period = begin[long], end[long], period[long]
     by = np.lexsort((period, end, begin))

@@ -206,6 +206,24 @@ def test_near_duplicate_vectors_equal_brute_force(spark):
     assert neighbours.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.004, 0.09])
+def test_links_counted_in_searched_graphs_equal_brute_force(spark, spread):
+    """One shard of 2,000 vectors, made up: a few near pairs, or clusters that reach across the limit."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2000, 24))
+    if spread > 0.01:
+        x = x[rng.integers(0, 40, 2000)] + rng.normal(size=x.shape) * spread * 3
+    else:
+        x[1000:1100] = x[:100] + rng.normal(size=(100, 24)) * spread
+    df = spark.createDataFrame([(i, v, 1) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    true = ((unit @ unit.T >= 0.93) & ~np.eye(2000, dtype=bool)).sum(1)
+    for size in (8192, 700):
+        got = {r["vec_id"]: r["n_links"] for r in neighbours.near_duplicate_vectors(df, shard_vectors=size).collect()}
+        found = np.array([got[i] for i in range(2000)])
+        assert true.sum() > 0 and (found <= true).all() and found.sum() >= 0.98 * true.sum()
+
+
 def test_shards_are_even_and_keep_groups_together(spark, docs, no_docs):
     rows = spark.range(500).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 300, F.col("id") % 60).when(F.col("id") < 480, 999).alias("link"))
     got = sharding.assign_shards(rows.union(rows.limit(3)), shards=7).collect()
@@ -260,6 +278,24 @@ def test_languages_of_held_out_texts_and_spans(spark, docs, no_docs):
     assert languages.label_languages(no_docs, languages.learn_languages(no_docs)).count() == 0
 
 
+def test_texts_without_letters_and_letters_of_all_scripts(spark):
+    rng = random.Random(6)
+    tifinagh = "\u2d30\u2d31 \u2d33\u2d37\u2d39"
+    known = spark.createDataFrame([(1, invented(rng, 20), "en"), (2, "12 34", "de")], "doc_id long, text string, lang string").coalesce(1)
+    assert languages.learn_languages(known).languages == ["en"]
+    model = languages.learn_languages(known.union(spark.createDataFrame([(3, tifinagh, "ber")], known.schema)))
+    texts = {1: tifinagh, 2: "\u00b2 \u20ac \u2014 \u3002 \U0001f600", 3: "\u00aa", 4: "\u2c80\u2c81", 5: "\u0301 1", 6: "\U00010330!"}
+    rows = languages.label_languages(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), model).collect()
+    got = {r["doc_id"]: r["lang_pred"] for r in rows}
+    assert got[1] == "ber" and [i for i in texts if got[i] == "und"] == [2, 5]
+
+
+def test_many_languages_stay_apart():
+    scores = np.full((3, 600), -5.0, np.float32)
+    scores[:, 500] = 0
+    assert languages.viterbi(scores, np.array([0, 3]), 1.0).tolist() == [500] * 3
+
+
 def test_rare_languages_are_learned_from_large_tables(spark):
     rng = random.Random(5)
     made = [(i, invented(rng, 30, "en" if i % 100 else "de"), "en" if i % 100 else "de") for i in range(4000)]
