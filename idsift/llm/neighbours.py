@@ -22,8 +22,8 @@ from idsift.session import saved
 SHARD_VECTORS = 8192
 #: Neighbours of a vector in a layer, and the beam of a first search.
 DEGREE, BEAM = 16, 48
-#: Queries searched together, queries audited per shard, and the share of their nearest points that they must find.
-TOGETHER, AUDITED, NEAREST, RECALL = 512, 64, 10, 0.98
+#: Queries searched together, links audited per shard, and the share of them that must be found.
+TOGETHER, AUDITED, RECALL = 512, 256, 0.98
 
 
 def _first_of_equal(ids: np.ndarray) -> np.ndarray:
@@ -38,7 +38,7 @@ def _first_of_equal(ids: np.ndarray) -> np.ndarray:
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, seeds: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``beam`` best points found for each query, all queries stepping together.
 
-    ``graph`` holds neighbour numbers per point, -1 where there is none. Returns numbers and
+    ``graph`` holds different neighbour numbers per point, -1 where there is none. Returns numbers and
     cosines, best first; -1 and -inf where fewer were found.
     """
     rows = np.arange(len(queries))
@@ -49,7 +49,7 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, seed
     done = np.ones((len(queries), beam), bool)
     fresh = seeds
     while True:
-        new = ~seen[rows[:, None], fresh] & _first_of_equal(fresh)
+        new = ~seen[rows[:, None], fresh]
         seen[rows[:, None], fresh] = True
         close = np.where(new, np.einsum("qmd,qd->qm", points[fresh], queries), -np.inf).astype(np.float32)
         ids, near, done = (np.concatenate(x, axis=1) for x in ((ids, fresh), (near, close), (done, ~new)))
@@ -152,7 +152,8 @@ def linked(points: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, le
         together = max(16, TOGETHER * BEAM // beam)
         for start in range(0, len(todo), together):
             some = todo[start : start + together]
-            if 4 * beam >= len(points):  # so wide a beam would reach everything
+            # So wide a beam would reach everything, or take longer than to compare everything.
+            if 4 * beam >= len(points) or (beam > BEAM and beam * beam >= len(points)):
                 hits = [np.flatnonzero(row >= least - 1e-4) for row in queries[some] @ points.T]
             else:
                 ids, near = _descend(points, layers, queries[some], beam)
@@ -165,19 +166,24 @@ def linked(points: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, le
 
 
 def search(points: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float) -> list[np.ndarray]:
-    """Like :func:`linked`, with beams widened until audited queries find enough of their nearest points.
+    """Like :func:`linked`, with beams widened until an audit finds enough links.
 
-    The nearest points are audited whether they are linked or not, so that recall is measured where links are rare.
+    The audit makes its own links, so that recall is measured where duplicates are rare: points of
+    the graph are turned aside until their cosine is ``least``, and have to lead back to themselves.
     """
-    audited = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
+    rng = np.random.default_rng(len(points))
+    own = rng.choice(len(points), min(AUDITED, len(points)), replace=False)
+    aside = rng.normal(size=(len(own), points.shape[1])).astype(np.float32)
+    aside -= np.einsum("id,id->i", aside, points[own])[:, None] * points[own]
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    audited = least * points[own] + np.float32(np.sqrt(1 - least**2)) * aside
     beam = BEAM
-    if 4 * beam < len(points):
-        nearest = np.argpartition(-(audited @ points.T), NEAREST - 1, axis=1)[:, :NEAREST]
-        while 4 * beam < len(points):
-            found = _descend(points, layers, audited, beam)[0]
-            if (nearest[:, :, None] == found[:, None, :]).any(2).mean() >= RECALL:
-                break
-            beam *= 2
+    while 4 * beam < len(points):
+        ids, near = _descend(points, layers, audited, beam)
+        # A beam full of links is widened in any case.
+        if ((ids == own[:, None]).any(1) | (near[:, -1] >= least)).mean() >= RECALL:
+            break
+        beam *= 2
     return linked(points, layers, queries, least, beam)
 
 
