@@ -6,8 +6,8 @@ total density is the core of the article. The densities on the way up to ``body`
 threshold for widening the core to the whole article.
 
 Menus, forms, comments and the like stand beside an article, told by their tag or name. They are
-left out unless they hold an article or most of the page, or, told by name only, are about as dense
-as the parts of the core.
+left out unless they hold an article or most of the page, or, told by a name that an article's own
+parts may have, are about as dense as the parts of the core.
 """
 
 from __future__ import annotations
@@ -23,14 +23,17 @@ from pyspark.sql import DataFrame
 # Elements that never hold a child.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is not on the page.
-DROPPED = frozenset("script style title head".split())
+DROPPED = frozenset("script style title head annotation annotation-xml".split())
 # Elements that mostly stand beside an article.
-BESIDE = frozenset("nav aside footer form noscript template iframe svg math button select textarea dialog menu".split())
+BESIDE = frozenset("nav aside footer form noscript template iframe svg button select textarea dialog menu".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that stand within a line; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rp rt s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    # Parts of a formula.
+    "math menclose mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext "
+    "munder munderover semantics".split()
 )
 # What may stand in a head; anything else ends one that is left open.
 HEAD_PARTS = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
@@ -52,13 +55,18 @@ ASIDE_WORDS = frozenset(
     "contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related reply replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of boxes that are no part of an article, however much text they hold.
+BOX_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "disqus gdpr menu nav navbar navigation newsletter popup promo sponsor sponsored subscribe".split()
+)
 COMMENT_WORDS = frozenset("comment comments reply replies".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
     __slots__ = (
-        *("tag", "parent", "parts", "dropped", "beside", "named", "article", "articles", "in_line", "holds_article"),
+        *("tag", "parent", "parts", "dropped", "beside", "named", "box", "article", "articles", "in_line", "holds_article"),
         *("chars", "tags", "link_chars", "link_tags", "density", "total"),
     )
 
@@ -66,7 +74,7 @@ class Node:
         self.tag, self.parent = tag, parent
         self.parts: list[Node | str] = []
         self.dropped = tag in DROPPED
-        self.beside = self.named = self.article = self.holds_article = False
+        self.beside = self.named = self.box = self.article = self.holds_article = False
         self.articles = parent.articles + parent.article if parent else 0  # articles around this element
         self.in_line = parent is not None and (parent.in_line or parent.tag == "p" or parent.tag in HEADINGS)
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -102,6 +110,7 @@ class _Tree(HTMLParser):
             node.beside = hidden or tag in BESIDE or (tag == "header" and not self._inside("article", "main"))
             # Within a sentence or heading, a name tells no part of the page.
             node.named = not node.beside and not node.in_line and not words.isdisjoint(ASIDE_WORDS)
+            node.box = node.named and not words.isdisjoint(BOX_WORDS)
         self.at.parts.append(node)
         self.at = node
 
@@ -204,7 +213,7 @@ def _leave_out(root: Node) -> list[Node]:
     nodes = _measure(root)
     core = max(nodes, key=lambda n: (n.total, n.density))
     usual = core.total / max(sum(isinstance(p, Node) and not p.dropped for p in core.parts), 1)
-    dense = [n for n in beside if n.dropped and n.named and 2 * n.density > usual and (n.articles or not articles)]
+    dense = [n for n in beside if n.dropped and n.named and not n.box and 2 * n.density > usual and (n.articles or not articles)]
     for node in dense:
         node.dropped = False
     return _measure(root) if dense else nodes
