@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idsift.llm.tables import BROADCAST_ROWS
+from idsift.llm.tables import BROADCAST_ROWS, small_side
 from idsift.session import saved
 
 #: Letters, digits and everything outside ASCII, before and after lower-casing.
@@ -29,10 +29,13 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(lower, F.lit(CASED_WORD), F.lit(0))
 
 
-def _grams(words: Column, length: int, step: int, last: Column) -> Column:
-    """(start, hash) of the runs of ``length`` words at every ``step``-th word up to ``last``."""
-    starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(step))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(words, i, length)).alias("gram")))
+def _grams(words: Column, length: int) -> Column:
+    """(size, start, gram) of the runs of ``length`` words that follow each other without overlap."""
+    last = F.size(words) - length + 1
+    starts = F.when(last >= 1, F.sequence(F.lit(1), last, F.lit(length))).otherwise(F.array().cast("array<int>"))
+    return F.transform(
+        starts, lambda i: F.struct(F.lit(length).alias("size"), i.alias("start"), F.xxhash64(F.slice(words, i, length)).alias("gram"))
+    )
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -53,38 +56,49 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
 def passage_hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Where saved ``windows`` occur in ``docs``: ``doc_id``, ``start`` (word, from 1), ``length``, ``window``.
 
-    One scan of the documents per window length, and for benchmarks above the broadcast bound one
-    per slice of the windows.
+    One scan of the documents serves all window lengths. A benchmark above the broadcast bound is
+    cut into slices, with a scan for each.
     """
     texts = windows.select("length", "window").distinct()
-    found = None
-    for row in texts.groupBy("length").count().collect():  # at most one row per window length
-        length, slices = row["length"], row["count"] * (WINDOW_WORDS + 1) // BROADCAST_ROWS + 1
-        for part in range(slices):
-            some = texts.filter((F.col("length") == length) & (F.pmod(F.xxhash64("window"), F.lit(slices)) == part))
-            hits = _scan(docs, some.select("window"), length)
-            found = hits if found is None else found.unionAll(hits)
-    if found is None:
-        return docs.select("doc_id", F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit("").alias("window")).limit(0)
+    counts = {row["length"]: row["count"] for row in texts.groupBy("length").count().collect()}  # one row per window length
+    slices = sum(counts.values()) * (WINDOW_WORDS + 1) // BROADCAST_ROWS + 1
+    found = docs.select("doc_id", F.lit(0).alias("start"), F.lit(0).alias("length"), F.lit("").alias("window")).limit(0)
+    for part in range(slices if counts else 0):
+        some = texts if slices == 1 else texts.filter(F.pmod(F.xxhash64("window"), F.lit(slices)) == part)
+        found = found.unionAll(_scan(docs, some, sorted(counts)))
     return found.distinct()
 
 
-def _scan(docs: DataFrame, windows: DataFrame, length: int) -> DataFrame:
-    block = (length + 1) // 2
-    parts = F.split("window", " ")
-    grams = windows.select(F.explode(_grams(parts, block, 1, F.lit(length - block + 1))).alias("g")).select("g.gram").distinct()
+def _scan(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    size = F.floor((F.col("length") + 1) / 2).cast("int")
+    parts, places = F.split("window", " "), F.sequence(F.lit(1), F.col("length") - size + 1)
+    grams = windows.select(size.alias("size"), F.explode(F.transform(places, lambda i: F.xxhash64(F.slice(parts, i, size)))).alias("gram"))
     words = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    last = F.size("words") - block + 1
-    blocks = words.select("doc_id", "words", F.explode(_grams(F.col("words"), block, block, last)).alias("at"))
-    near = blocks.select("doc_id", "words", "at.start", "at.gram").join(F.broadcast(grams), "gram", "left_semi")
-    first = F.greatest(F.lit(1), F.col("start") - (length - block))
-    until = F.least(F.col("start"), F.size("words") - length + 1)
-    starts = F.when(first <= until, F.sequence(first, until))
-    return (
-        near.select("doc_id", "words", F.explode(starts).alias("start"))
-        .select("doc_id", "start", F.lit(length).alias("length"), F.array_join(F.slice("words", F.col("start"), length), " ").alias("window"))
-        .join(F.broadcast(windows), "window", "left_semi")
-        .select("doc_id", "start", "length", "window")
+    blocks = F.explode(F.concat(*[_grams(F.col("words"), n) for n in sorted({(n + 1) // 2 for n in lengths})]))
+    near = words.select("doc_id", blocks.alias("at")).select("doc_id", "at.*").join(F.broadcast(grams.distinct()), ["size", "gram"], "left_semi")
+    # Only texts with a matching block are read again, and their words stay in place.
+    held = saved(near.groupBy("doc_id").agg(F.collect_set(F.struct("size", "start")).alias("near")), "benchmark-blocks")
+    held = small_side(held.withColumnRenamed("doc_id", "_id"))
+    again = docs.join(held, docs["doc_id"].eqNullSafe(held["_id"])).select("doc_id", "near", words_of(F.col("text")).alias("words"))
+    found = F.explode(F.concat(*[_windows_near(n) for n in lengths]))
+    return again.select("doc_id", found.alias("at")).select("doc_id", "at.*").join(F.broadcast(windows), ["length", "window"], "left_semi").select(
+        "doc_id", "start", "length", "window"
+    )
+
+
+def _windows_near(length: int) -> Column:
+    """(start, length, window) of every run of ``length`` ``words`` that holds one of the blocks in ``near``."""
+    block, none = (length + 1) // 2, F.array().cast("array<int>")
+
+    def starts(at: Column) -> Column:
+        first = F.greatest(F.lit(1), at["start"] - (length - block))
+        until = F.least(at["start"], F.size("words") - length + 1)
+        return F.when(first <= until, F.sequence(first, until)).otherwise(none)
+
+    own = F.filter("near", lambda at: at["size"] == block)
+    window = lambda i: F.array_join(F.slice("words", i, length), " ")
+    return F.transform(
+        F.array_distinct(F.flatten(F.transform(own, starts))), lambda i: F.struct(i.alias("start"), F.lit(length).alias("length"), window(i).alias("window"))
     )
 
 

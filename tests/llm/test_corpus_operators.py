@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -169,6 +170,29 @@ def test_main_text_keeps_what_holds_or_belongs_to_the_article():
     assert extraction.main_text(around.format(parts)) == " ".join([line] * 4) + " Related work Short."
 
 
+def test_main_text_without_boxes_but_with_formulas():
+    line = "A long sentence of the article, with some more words in it."
+    box = "<div class=newsletter>Get the best of our stories in your inbox every single week.</div>"
+    ad = "<section class='ad-slot'><p>Buy the finest shoes that money can buy, in all colours and sizes.</p></section>"
+    formula = "<p>So <math><mrow><msup><mi>x</mi><mn>2</mn></msup><mo>=</mo><mn>4</mn></mrow><annotation>x^2</annotation></math> holds here.</p>"
+    page = f"<body><nav><a href=x>Home</a></nav><div id=story><p>{line}</p>{box}<p>{line}</p>{formula}{ad}<p>{line}</p></div><footer>End</footer>"
+    assert extraction.main_text(page) == f"{line} {line} So x2=4 holds here. {line}"
+
+
+def test_benchmark_passages_in_a_text_of_a_million_words(spark):
+    rng = random.Random(9)
+    passage, short = [f"test{i}" for i in range(25)], ["only", "four", "words", "here"]
+    text = [f"w{rng.randrange(9999)}" for _ in range(1_000_000)]
+    text[500_000:500_025], text[700_001:700_005] = passage, short
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, "clean")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(passage)), (2, " ".join(short)), (3, "not there")], "item_id long, text string")
+    start = time.time()
+    got = {r["doc_id"]: r for r in decontamination.decontaminate(docs, items).collect()}
+    assert time.time() - start < 60
+    assert (got[1]["n_words"], got[1]["n_hit"], got[1]["item_ids"]) == (1_000_000, 29, ["1", "2"])
+    assert not got[2]["contaminated"]
+
+
 def test_archives_round_trip(spark, out_dir):
     html = {1: "<p>é</p>", 2: "<p>é</p>", 3: None, 4: "", 5: "x\r\n\r\n" * 700, 6: "<p>é</p>", 7: "y" * 1000}
     pages = spark.createDataFrame([(i, None if i == 1 else "http://a b\n", h) for i, h in html.items()], "page_id long, url string, html string")

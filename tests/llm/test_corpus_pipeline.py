@@ -56,3 +56,20 @@ def test_rows_that_share_or_lack_an_id_are_judged_by_themselves(spark, out_dir):
     leaks = spark.createDataFrame([(None, one), (None, passage), (5, two), (5, f"{two} {passage}")], schema)
     kept = corpus_pipeline.drop_contaminated(spark, leaks, out_dir).collect()
     assert {tuple(r) for r in kept} == {(None, one), (5, two)}
+
+
+def test_columns_of_any_name_pass_through(spark, out_dir):
+    rng = random.Random(9)
+    names = ["_id", "_copy", "_key", "key", "row", "id", "copies", "of", "link", "a.b"]
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=5)) for _ in range(40)) for _ in range(30)]
+    docs = spark.createDataFrame(
+        [(i, text, "en", "s", *[f"{name} of {i}" for name in names]) for i, text in enumerate(texts)],
+        ["doc_id", "text", "lang", "source", *names],
+    )
+    spark.createDataFrame([(1, "nothing of the kind in any of these texts at all")], "item_id long, text string").write.parquet(f"{out_dir}/benchmark.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{out_dir}/labels.parquet")
+    want = {tuple(r) for r in docs.collect()}
+    for name, stage in corpus_pipeline.STAGES:
+        got = stage(spark, docs, out_dir)
+        assert got.columns == docs.columns + (["shard", "slot"] if name == "sharding" else [])
+        assert {tuple(r)[: len(docs.columns)] for r in got.collect()} == want
