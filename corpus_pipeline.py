@@ -24,9 +24,13 @@ from idsift.session import saved, ship_package
 LEAST_ITEM_WORDS = 8
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``_key``, which tells rows apart that share a ``doc_id`` or have none; ordered by ``doc_id``."""
-    return docs.withColumn("_key", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+def keyed(docs: DataFrame) -> DataFrame:
+    """``row`` (the whole input row), ``text`` and ``key``, which tells rows apart that share a ``doc_id`` or have none.
+
+    In one struct, columns of any name pass through. Keys are ordered by ``doc_id``.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    return docs.select(F.struct("*").alias("row"), "text", key.alias("key"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +42,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     model = learn_languages(docs)
     if not model.languages:
         return docs
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return label_languages(rows, model, carry="row").filter(F.col("lang_pred") != UNKNOWN).select("row.*")
+    return label_languages(keyed(docs), model, carry="row").filter(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +52,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     texts with the same ``doc_id`` are judged each by itself. Rows without a ``doc_id`` all stay.
     """
     ship_package(spark)
-    known = with_row_key(docs.filter("doc_id is not null"))
-    groups = similar_documents(known.select(F.col("_key").alias("doc_id"), "text"), length=5, percent=80)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    kept = known.join(first, "_key", "left_semi").dropDuplicates(["_key"])
-    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
+    known = keyed(docs.filter("doc_id is not null"))
+    groups = similar_documents(known.select(F.col("key").alias("doc_id"), "text"), length=5, percent=80)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    kept = known.join(first, "key", "left_semi").dropDuplicates(["key"])
+    return kept.select("row.*").unionByName(docs.filter("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,28 +65,28 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     An item of eight or nine words counts as a whole. Shorter items leave out nothing.
     """
     items = read_table(spark, sf_dir, "benchmark").filter(F.size(words_of(F.col("text"))) >= LEAST_ITEM_WORDS)
-    keyed = with_row_key(docs)
-    found = decontaminate(keyed.select(F.col("_key").alias("doc_id"), "text"), items).filter("contaminated")
-    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(*docs.columns)
+    rows = keyed(docs)
+    found = decontaminate(rows.select(F.col("key").alias("doc_id"), "text"), items).filter("contaminated")
+    return rows.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the sources to their target weights; a document taken twice becomes two rows."""
     sized = with_quality(docs, read_table(spark, sf_dir, "labels"))
-    taken = mix_sources(sized).filter("copies > 0").dropDuplicates(["doc_id"])
-    taken = taken.select(F.col("doc_id").alias("_id"), F.col("copies").cast("int").alias("_copies"))
-    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"]))
-    return rows.select(*[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    taken = mix_sources(sized).filter("copies > 0").dropDuplicates(["doc_id"]).select("doc_id", F.col("copies").cast("int").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    both = rows.join(taken, rows["id"].eqNullSafe(taken["doc_id"]))
+    return both.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``shard`` (0 to 23) and ``slot`` to every row, equal texts together; replaces such columns."""
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
     links = docs.select("doc_id", F.md5("text").alias("link"))
-    placed = saved(assign_shards(links).select(F.col("doc_id").alias("_id"), F.col("copy").alias("_of"), "shard", "slot"), "corpus-shards")
-    numbered = docs.select(*kept, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.md5("text"))).alias("_copy"))
-    same = numbered["doc_id"].eqNullSafe(placed["_id"]) & (numbered["_copy"] == placed["_of"])
-    return numbered.join(placed, same).select(*kept, "shard", "slot")
+    placed = saved(assign_shards(links).select("doc_id", "copy", "shard", "slot"), "corpus-shards")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.md5("text")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]).alias("row"), F.col("doc_id").alias("id"), copy.alias("of"))
+    same = rows["id"].eqNullSafe(placed["doc_id"]) & (rows["of"] == placed["copy"])
+    return rows.join(placed, same).select("row.*", "shard", "slot")
 
 
 STAGES = [

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idsift.jobs import tables
-from idsift.operators import graph, groups, lookup, sketches, validation
+from idsift.operators import graph, groups, lookup, network, similar, sketches, validation
 from idsift.plans import maintenance
 from idsift.session import new_run_dir
 from idsift.types import ALL_TYPES, NEIGHBOURS_SCHEMA
@@ -96,6 +96,21 @@ def identity_groups(spark: SparkSession, tables_dir: str, max_links: int = 20) -
     return groups.identity_groups(tables.edges(spark, tables_dir), max_links)
 
 
+def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How tightly interlinked the cluster around each identifier is, to find device farms."""
+    return network.core_numbers(tables.edges(spark, tables_dir))
+
+
+def shared_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many identifiers each two linked ones share, to tell firm links from chance ones."""
+    return network.shared_neighbours(tables.edges(spark, tables_dir))
+
+
+def similar_ids(spark: SparkSession, tables_dir: str, id_type: str = "login") -> DataFrame:
+    """Pairs of ids a single edit apart, such as mistyped or serially made ones."""
+    return similar.similar_ids(tables.edges(spark, tables_dir), id_type)
+
+
 def top_hubs(spark: SparkSession, tables_dir: str, id_type: str = "idfa", k: int = 100) -> DataFrame:
     """The ``k`` most-linked source ids of one type, ranked."""
     return graph.top_hubs(tables.edges(spark, tables_dir), id_type, k)

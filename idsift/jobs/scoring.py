@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idsift.jobs import tables
-from idsift.operators import graph, model, properties, reviews, scores
+from idsift.operators import explanations, graph, model, properties, reviews, scores
 from idsift.operators.forest import EmptyTrainingSample, fit_forest_nodes
 from idsift.operators.lookup import unique_requests
 from idsift.operators.ranking import with_rank
@@ -257,6 +257,12 @@ def evaluate_scores(spark: SparkSession, tables_dir: str, output_dir: str | None
     return scores.evaluate_scores(s, latest_review_labels(spark, tables_dir), ALL_TYPES)
 
 
+def explain_scores(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **params) -> DataFrame:
+    """Score every id of the graph and say what each feature adds to its score."""
+    run = _scored_run(spark, tables_dir, output_dir, params)
+    return explanations.explain_scores(run.model_inputs(run.properties()), run.forests())
+
+
 def all_link_counts(run: ScoreRun, edges: DataFrame) -> DataFrame:
     """Link counts of every type: those the run has stored, and the types that it doesn't score."""
     scored = F.coalesce(F.col("id_type").isin(*run.id_types), F.lit(False))

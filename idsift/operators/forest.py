@@ -223,6 +223,7 @@ class ForestModel:
     feature: np.ndarray  # (trees, slots) int, -1 for leaves and unused slots
     threshold: np.ndarray  # (trees, slots) float
     path_length: np.ndarray  # (trees, slots) float, path length of a leaf
+    size: np.ndarray  # (trees, slots) int, training rows at the node
     max_depth: int
     psi: int
     features: tuple[str, ...] = FEATURES
@@ -242,7 +243,16 @@ class ForestModel:
         feature[t, k] = nodes["feature"].to_numpy(dtype=np.int64)
         threshold[t, k] = nodes["threshold"].fillna(0.0).to_numpy(dtype=float)
         path[t, k] = nodes["path_length"].fillna(0.0).to_numpy(dtype=float)
-        return cls(feature, threshold, path, max_depth, int(nodes["psi"].max()), tuple(features))
+        size = np.zeros((trees, slots), dtype=np.int64)
+        size[t, k] = nodes["size"].to_numpy(dtype=np.int64)
+        return cls(feature, threshold, path, size, max_depth, int(nodes["psi"].max()), tuple(features))
+
+    def expected_lengths(self) -> np.ndarray:
+        """Mean path length of the training rows that reach each node."""
+        total = np.where(self.feature < 0, self.path_length * self.size, 0.0)
+        for node in range(total.shape[1] // 2 - 1, 0, -1):
+            total[:, node] += np.where(self.feature[:, node] >= 0, total[:, 2 * node] + total[:, 2 * node + 1], 0.0)
+        return total / np.maximum(self.size, 1)
 
     @classmethod
     def from_node_table(cls, nodes: DataFrame, features: tuple[str, ...] = FEATURES) -> "ForestModel":
