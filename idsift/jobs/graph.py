@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from idsift.jobs import tables
 from idsift.operators import graph, groups, lookup, network, similar, sketches, validation
+from idsift.operators.reviews import latest_review_labels
 from idsift.plans import maintenance
 from idsift.session import new_run_dir
 from idsift.types import ALL_TYPES, NEIGHBOURS_SCHEMA
@@ -101,6 +102,12 @@ def core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.core_numbers(tables.edges(spark, tables_dir))
 
 
+def abuse_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely links tie each identifier to those that reviewers found abusive."""
+    labels = latest_review_labels(tables.reviews(spark, tables_dir))
+    return network.abuse_spread(tables.edges(spark, tables_dir), labels)
+
+
 def shared_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many identifiers each two linked ones share, to tell firm links from chance ones."""
     return network.shared_neighbours(tables.edges(spark, tables_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idsift.jobs import tables
-from idsift.operators import explanations, graph, model, properties, reviews, scores
+from idsift.operators import explanations, graph, groups, model, properties, reviews, scores
 from idsift.operators.forest import EmptyTrainingSample, fit_forest_nodes
 from idsift.operators.lookup import unique_requests
 from idsift.operators.ranking import with_rank
@@ -257,6 +257,14 @@ def evaluate_scores(spark: SparkSession, tables_dir: str, output_dir: str | None
     return scores.evaluate_scores(s, latest_review_labels(spark, tables_dir), ALL_TYPES)
 
 
+def group_cases(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **params) -> DataFrame:
+    """The groups of identifiers behind one user, ranked by verdicts, anomaly flags and attempts."""
+    run = _scored_run(spark, tables_dir, output_dir, params)
+    flagged = scores.flag_anomalies(run.scores(), run.training_scores(), run.params.anomaly_rate)
+    found = groups.identity_groups(tables.edges(spark, tables_dir))
+    return groups.group_cases(found, latest_review_labels(spark, tables_dir), flagged, tables.attempts(spark, tables_dir))
+
+
 def explain_scores(spark: SparkSession, tables_dir: str, output_dir: str | None = None, **params) -> DataFrame:
     """Score every id of the graph and say what each feature adds to its score."""
     run = _scored_run(spark, tables_dir, output_dir, params)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from idsift.operators.components import connected_components
 from idsift.operators.graph import utc_day
+from idsift.operators.ranking import with_rank
 from idsift.session import saved
 
 
@@ -40,3 +41,26 @@ def identity_groups(edges: DataFrame, max_links: int = 20) -> DataFrame:
     return groups.join(sizes, "component").select(
         "node.id", "node.id_type", F.col("component.id").alias("group_id"), F.col("component.id_type").alias("group_id_type"), "members"
     )
+
+
+def group_cases(groups: DataFrame, labels: DataFrame, flagged: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Rank the groups of :func:`identity_groups` as cases to investigate.
+
+    ``reviewed`` members have a current label, ``abusive`` ones the label 1. ``flagged`` members have no
+    label and an anomaly score above the cutoff, so a verdict outweighs the model. ``attempts`` are
+    requests by any member, retries counted once. Groups with more abusive and flagged members come
+    first, then those with more attempts.
+    """
+    known = labels.select("id", "id_type", "label")
+    scored = flagged.where("is_anomaly").select("id", "id_type", "is_anomaly").distinct()
+    tried = attempts.select("request_id", "id", "id_type").distinct().groupBy("id", "id_type").agg(F.count(F.lit(1)).alias("tries"))
+    members = groups.join(known, ["id", "id_type"], "left").join(scored, ["id", "id_type"], "left").join(tried, ["id", "id_type"], "left")
+    cases = members.groupBy("group_id", "group_id_type", "members").agg(
+        F.count("label").alias("reviewed"),
+        F.count_if(F.col("label") == 1).alias("abusive"),
+        F.count_if(F.col("label").isNull() & F.col("is_anomaly")).alias("flagged"),
+        F.coalesce(F.sum("tries"), F.lit(0)).alias("attempts"),
+    )
+    found = cases.withColumn("_all", F.lit(0)).withColumn("_weight", F.col("abusive") + F.col("flagged"))
+    ranked = with_rank(found, "_all", [F.desc("_weight"), F.desc("attempts"), F.asc("group_id"), F.asc("group_id_type")])
+    return ranked.drop("_all", "_weight")

@@ -6,6 +6,8 @@ Two different ones are linked if any edge row joins them, in either direction an
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,3 +89,41 @@ def shared_neighbours(edges: DataFrame) -> DataFrame:
         shared.alias("shared"),
         F.when(around > 0, shared / around).otherwise(0.0).alias("overlap"),
     )
+
+
+def abuse_spread(edges: DataFrame, labels: DataFrame, follow: float = 0.85) -> DataFrame:
+    """How closely links tie each linked identifier to those labelled abusive.
+
+    ``labels`` has ``id``, ``id_type`` and ``label``; the seeds are its linked identifiers with label 1.
+    ``rank`` is the share of time that a walker spends at an identifier who follows a random link with
+    probability ``follow`` and else starts again at a random seed. ``suspicion`` is ``rank`` per link.
+    Without seeds there are no rows.
+
+    The equations are solved by Chebyshev steps: the graph's eigenvalues lie between ``1 - follow`` and
+    ``1 + follow``, so the number of steps for an error below 1e-9 is known beforehand and grows only with the
+    logarithm of the most links. Identifiers that no chain joins to a seed never get a row before the end.
+    """
+    pairs = saved(both_ways(saved(linked_pairs(edges), "linked-pairs")), "linked-both-ways")
+    degrees = saved(pairs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")), "degrees")
+    known = labels.select(F.struct("id", "id_type").alias("node"), "label")
+    nodes = saved(degrees.join(known, "node", "left"), "labelled-nodes")
+    seeds, most = nodes.agg(F.count_if(F.col("label") == 1), F.max("links")).first()
+    ways = pairs.join(degrees.withColumnRenamed("node", "a"), "a").select("a", "b", (follow / F.col("links")).alias("share"))
+    ways = saved(ways, "link-shares")
+    # ``left`` is what the equations still miss, ``step`` what the next round adds.
+    start = F.lit((1 - follow) / max(seeds, 1))
+    state = saved(nodes.where("label = 1").select("node", F.lit(0.0).alias("rank"), start.alias("left"), start.alias("step")), "spread")
+    slowest = follow / (1 + math.sqrt(1 - follow**2))  # the error shrinks by this factor at least
+    rounds = math.ceil(math.log(2e9 * math.sqrt(most or 1)) / -math.log(slowest)) if seeds else 0
+    ratio = follow
+    for _ in range(rounds):
+        sent = state.join(ways, state["node"] == ways["a"]).groupBy("b").agg(F.sum(F.col("step") * F.col("share")).alias("got"))
+        both = state.join(sent.withColumnRenamed("b", "node"), "node", "full_outer").na.fill(0.0, ["rank", "left", "step", "got"])
+        after = 1 / (2 / follow - ratio)
+        left = F.col("left") - F.col("step") + F.col("got")
+        step = after * ratio * F.col("step") + 2 * after / follow * left
+        state = saved(both.select("node", (F.col("rank") + F.col("step")).alias("rank"), left.alias("left"), step.alias("step")), "spread")
+        ratio = after
+    told = nodes.join(state.select("node", "rank"), "node", "left") if seeds else nodes.limit(0).withColumn("rank", F.lit(0.0))
+    rank = F.greatest(F.coalesce("rank", F.lit(0.0)), F.lit(0.0))
+    return told.select("node.id", "node.id_type", "links", "label", rank.alias("rank"), (rank / F.col("links")).alias("suspicion"))
