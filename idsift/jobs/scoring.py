@@ -15,7 +15,7 @@ from idsift.operators.ranking import with_rank
 from idsift.operators.requests import identifier_bursts
 from idsift.plans import maintenance
 from idsift.plans.scoring import ScoreParams, ScoreRun, StopRun
-from idsift.session import new_run_dir
+from idsift.session import new_run_dir, saved
 from idsift.types import ALL_TYPES
 
 
@@ -72,11 +72,12 @@ def feature_drift(
     cutoff: datetime = datetime(2026, 11, 1, tzinfo=timezone.utc),
 ) -> DataFrame:
     """Per known type and feature: mean before an arrival cutoff, over all rows, and the change."""
-    edges = tables.edges(spark, tables_dir)
-    before = edges.where(F.col("ingested_at") < F.lit(cutoff))
-    return properties.feature_drift(
-        properties.properties_of_types(before, ALL_TYPES), properties.properties_of_types(edges, ALL_TYPES)
-    )
+    own = tables.edges(spark, tables_dir).where(F.col("id_type").isin(*ALL_TYPES))
+    earlier = F.count_if(F.col("ingested_at") < F.lit(cutoff)).cast("double").alias("earlier")
+    counts = own.groupBy("id", "id_type").agg(F.count(F.lit(1)).alias("neighbours_number"), earlier)
+    # Both sides have the same spellings, which are measured once.
+    after = saved(properties.properties_from_neighbours(counts, keep=("earlier",)), "drifting-properties")
+    return properties.feature_drift(after.where("earlier > 0").withColumn("neighbours", F.col("earlier")), after)
 
 
 # ---- model pieces ---------------------------------------------------------------------

@@ -18,8 +18,8 @@ from idsift.types import ALL_TYPES, FEATURES, SPELLING_FEATURES
 PROPERTY_COLUMNS = ("id", "id_type") + FEATURES
 
 
-def properties_from_neighbours(neighbours: DataFrame, max_length: int | None = None) -> DataFrame:
-    """Neighbours table ``(id, id_type, neighbours_number)`` to the properties table.
+def properties_from_neighbours(neighbours: DataFrame, max_length: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Neighbours table ``(id, id_type, neighbours_number)`` to the properties table, with the columns in ``keep``.
 
     With ``max_length``, ids whose cleared form is longer get NULL spelling features.
     """
@@ -30,6 +30,7 @@ def properties_from_neighbours(neighbours: DataFrame, max_length: int | None = N
         "id_type",
         *SPELLING_FEATURES,
         F.col("neighbours_number").cast("double").alias("neighbours"),
+        *keep,
     )
 
 
