@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import random
 import re
 import time
@@ -287,6 +288,16 @@ def test_source_mix_meets_targets(spark, no_docs):
     assert mixing.mix_sources(no_docs.selectExpr("doc_id", "source", "doc_id as size", "1.0 as weight")).count() == 0
 
 
+def test_good_documents_are_drawn_more_often(spark):
+    rows = [(i, "ab"[i >= 3000], 10, 4.0 if i % 2 else 1.0) for i in range(12_000)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long, weight double")
+    got = mixing.mix_sources(df, weights=(1, 1)).join(df.select("doc_id", "weight"), "doc_id")
+    left = got.filter("source = 'b'").groupBy("weight").agg(F.avg(F.col("copies") % 2).alias("share")).collect()
+    share = {r["weight"]: r["share"] for r in left}
+    # A draw in the order of exponential keys leaves out documents of weight 4 with the fourth power of the others' chance.
+    assert 0.6 < (share[1.0] + share[4.0]) / 2 < 0.72 and abs((1 - share[1.0]) ** 4 - (1 - share[4.0])) < 0.04
+
+
 def test_languages_of_held_out_texts_and_spans(spark, docs, no_docs):
     rng = random.Random(4)
     made = [(i, invented(rng, 40, "de" if i % 2 else "en"), "de" if i % 2 else "en") for i in range(400)]
@@ -314,6 +325,20 @@ def test_texts_without_letters_and_letters_of_all_scripts(spark):
     assert got[1] == "ber" and [i for i in texts if got[i] == "und"] == [2, 5]
 
 
+def test_best_languages_equal_a_search_through_all():
+    rng = np.random.default_rng(7)
+    lengths = [0, 1, 5, 3, 6]
+    scores, bounds = rng.normal(size=(15, 3)).astype(np.float32), np.cumsum([0, *lengths])
+    found = languages.viterbi(scores, bounds, 1.5)
+    for first, last in zip(bounds, bounds[1:]):
+        own = scores[first:last]
+        worth = {
+            way: sum(own[i, state] for i, state in enumerate(way)) - 1.5 * sum(a != b for a, b in zip(way, way[1:]))
+            for way in itertools.product(range(3), repeat=len(own))
+        }
+        assert worth[tuple(found[first:last].tolist())] == pytest.approx(max(worth.values()), abs=1e-5)
+
+
 def test_many_languages_stay_apart():
     scores = np.full((3, 600), -5.0, np.float32)
     scores[:, 500] = 0
