@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idsift.session import saved
@@ -23,11 +23,50 @@ def linked_pairs(edges: DataFrame) -> DataFrame:
     return pairs.where("a <> b").distinct()
 
 
+def number(salt: int, id_column: str, type_column: str) -> Column:
+    """A 64-bit number for an identifier."""
+    return F.xxhash64(F.lit(salt), id_column, type_column)
+
+
+def numbered_links(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each linked pair once, as numbers ``a`` < ``b``, and the ``id`` and ``id_type`` of every ``node``.
+
+    Numbers are hashes, so that no join is needed to find them and joins move few bytes. Should two
+    identifiers get the same number, all are hashed anew with another salt.
+    """
+    whole, salt = edges.dropna(subset=["id", "id_type", "neighbour_id", "neighbour_id_type"]), 0
+    while True:
+        source, neighbour = number(salt, "id", "id_type"), number(salt, "neighbour_id", "neighbour_id_type")
+        ends = whole.select(source.alias("node"), "id", "id_type").union(whole.select(neighbour, "neighbour_id", "neighbour_id_type"))
+        names = saved(ends.distinct(), "names")
+        if names.count() == names.select("node").distinct().count():
+            break
+        salt += 1
+    pairs = whole.select(F.least(source, neighbour).alias("a"), F.greatest(source, neighbour).alias("b"))
+    return saved(pairs.where("a <> b").distinct(), "linked-pairs"), names
+
+
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Each pair in both directions."""
     return pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
+def link_counts(pairs: DataFrame) -> DataFrame:
+    """``node`` and ``links``, the number of others linked to it."""
+    return saved(both_ways(pairs).groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")), "degrees")
+
+
+def neighbour_lists(pairs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """``node`` and the ``others`` linked to it, a hub's in many lists of about a thousand.
+
+    Executors keep the lists in the order of ``node``, so that joins on it neither move nor sort them.
+    """
+    parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = both_ways(pairs).withColumnRenamed("a", "node").repartition(parts, "node").join(degrees, "node")
+    lists = ways.groupBy("node", F.expr("pmod(b, 1 + links div 1000)").alias("list")).agg(F.collect_list("b").alias("others"))
+    return lists.select("node", "others").repartition(parts, "node").sortWithinPartitions("node").persist()
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``id``, ``id_type``, ``links`` and ``core`` of every linked identifier.
 
@@ -99,31 +138,38 @@ def abuse_spread(edges: DataFrame, labels: DataFrame, follow: float = 0.85) -> D
     probability ``follow`` and else starts again at a random seed. ``suspicion`` is ``rank`` per link.
     Without seeds there are no rows.
 
-    The equations are solved by Chebyshev steps: the graph's eigenvalues lie between ``1 - follow`` and
-    ``1 + follow``, so the number of steps for an error below 1e-9 is known beforehand and grows only with the
-    logarithm of the most links. Identifiers that no chain joins to a seed never get a row before the end.
+    The equations for ``suspicion`` are symmetric and solved by conjugate gradients. What they still miss
+    bounds the error of every rank: the rounds end when none can be off by 1e-9.
     """
-    pairs = saved(both_ways(saved(linked_pairs(edges), "linked-pairs")), "linked-both-ways")
-    degrees = saved(pairs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")), "degrees")
-    known = labels.select(F.struct("id", "id_type").alias("node"), "label")
-    nodes = saved(degrees.join(known, "node", "left"), "labelled-nodes")
+    pairs, names = numbered_links(edges)
+    known = names.join(labels.select("id", "id_type", "label"), ["id", "id_type"], "left")
+    degrees = link_counts(pairs)
+    nodes = saved(known.join(degrees, "node"), "labelled-nodes")
     seeds, most = nodes.agg(F.count_if(F.col("label") == 1), F.max("links")).first()
-    ways = pairs.join(degrees.withColumnRenamed("node", "a"), "a").select("a", "b", (follow / F.col("links")).alias("share"))
-    ways = saved(ways, "link-shares")
-    # ``left`` is what the equations still miss, ``step`` what the next round adds.
-    start = F.lit((1 - follow) / max(seeds, 1))
-    state = saved(nodes.where("label = 1").select("node", F.lit(0.0).alias("rank"), start.alias("left"), start.alias("step")), "spread")
-    slowest = follow / (1 + math.sqrt(1 - follow**2))  # the error shrinks by this factor at least
-    rounds = math.ceil(math.log(2e9 * math.sqrt(most or 1)) / -math.log(slowest)) if seeds else 0
-    ratio = follow
-    for _ in range(rounds):
-        sent = state.join(ways, state["node"] == ways["a"]).groupBy("b").agg(F.sum(F.col("step") * F.col("share")).alias("got"))
-        both = state.join(sent.withColumnRenamed("b", "node"), "node", "full_outer").na.fill(0.0, ["rank", "left", "step", "got"])
-        after = 1 / (2 / follow - ratio)
-        left = F.col("left") - F.col("step") + F.col("got")
-        step = after * ratio * F.col("step") + 2 * after / follow * left
-        state = saved(both.select("node", (F.col("rank") + F.col("step")).alias("rank"), left.alias("left"), step.alias("step")), "spread")
-        ratio = after
-    told = nodes.join(state.select("node", "rank"), "node", "left") if seeds else nodes.limit(0).withColumn("rank", F.lit(0.0))
-    rank = F.greatest(F.coalesce("rank", F.lit(0.0)), F.lit(0.0))
-    return told.select("node.id", "node.id_type", "links", "label", rank.alias("rank"), (rank / F.col("links")).alias("suspicion"))
+    if not seeds:
+        return nodes.limit(0).select("id", "id_type", "links", "label", F.lit(0.0).alias("rank"), F.lit(0.0).alias("suspicion"))
+    lists = neighbour_lists(pairs, degrees)
+    # ``left`` is what the equations still miss, ``way`` the direction of the next step and ``pull`` what a step that way changes.
+    zero = F.lit(0.0)
+    start = F.when(F.col("label") == 1, (1 - follow) / seeds).otherwise(0.0)
+    state = nodes.select("node", "links", zero.alias("suspicion"), start.alias("left"), zero.alias("way"), zero.alias("pull"))
+    before = length = None
+    while True:
+        sent = lists.join(state.select("node", (F.col("left") / F.col("links")).alias("share")).where("share <> 0"), "node")
+        got = sent.select(F.explode("others").alias("node"), "share").groupBy("node").agg(F.sum("share").alias("got"))
+        state = state.join(got, "node", "left").withColumn("turn", F.col("left") - follow * F.coalesce("got", zero)).drop("got")
+        state = saved(state, "spread")
+        missed, bent = state.agg(F.sum(F.col("left") * F.col("left") / F.col("links")), F.sum(F.col("turn") * F.col("left") / F.col("links"))).first()
+        if math.sqrt(missed * most) <= 1e-9 * (1 - follow):
+            break
+        keep = missed / before if before else 0.0
+        length = missed / (bent - (keep * missed / length if before else 0.0))
+        before = missed
+        way, pull = F.col("left") / F.col("links") + keep * F.col("way"), F.col("turn") + keep * F.col("pull")
+        state = state.select(
+            "node", "links", (F.col("suspicion") + length * way).alias("suspicion"), (F.col("left") - length * pull).alias("left"), way.alias("way"), pull.alias("pull")
+        )
+    lists.unpersist()
+    rank = F.greatest(F.col("suspicion"), zero) * F.col("links")
+    told = nodes.join(state.select("node", rank.alias("rank")), "node")
+    return told.select("id", "id_type", "links", "label", "rank", (F.col("rank") / F.col("links")).alias("suspicion"))

@@ -85,6 +85,21 @@ def test_abuse_spread_solves_its_equations(spark):
     assert network.abuse_spread(df, labels.where("label = 0")).count() == 0
 
 
+@pytest.fixture
+def tables(monkeypatch):
+    """Name and columns of every table that a job saves on its way."""
+    seen, save = [], network.saved
+    monkeypatch.setattr(network, "saved", lambda df, name: seen.append((name, dict(df.dtypes))) or save(df, name))
+    return seen
+
+
+def test_spread_needs_few_rounds(spark, tables):
+    df = spark.createDataFrame(invented_links(5, 300, 3000), SCHEMA)
+    labels = spark.createDataFrame([("7", "t0", 1)], "id string, id_type string, label int")
+    assert abs(network.abuse_spread(df, labels).agg(F.sum("rank")).first()[0] - 1) < 1e-6
+    assert 0 < sum(name == "spread" for name, _ in tables) <= 30
+
+
 def test_cases_are_ranked_by_verdicts_flags_and_attempts(spark):
     groups = [("a", "t", "a", "t", 3), ("b", "t", "a", "t", 3), ("c", "t", "a", "t", 3), ("x", "t", "x", "t", 2), ("y", "t", "x", "t", 2), ("p", "t", "p", "t", 1)]
     found = spark.createDataFrame(groups, "id string, id_type string, group_id string, group_id_type string, members long")
