@@ -74,26 +74,28 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     each linked to at least k others of the set. All start with their number of links. In each
     round, one falls to the largest k such that k of its neighbours stand at k or more, until none
     falls. Neighbours are counted per value before the shuffle, so a hub's are never gathered.
-    Identifiers that have fallen to 1 are final and leave the later rounds with their links.
+    After the first round, only those are looked at again that a neighbour has fallen below.
     """
-    pairs = saved(both_ways(saved(linked_pairs(edges), "linked-pairs")), "linked-both-ways")
-    degrees = saved(pairs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")), "degrees")
-    core, total = degrees.select("node", F.col("links").alias("core")), None
+    pairs, names = numbered_links(edges)
+    degrees = link_counts(pairs)
+    lists = neighbour_lists(pairs, degrees)
+    core = degrees.select("node", F.col("links").alias("core"))
+    shaken = core
+    upwards = Window.partitionBy("b").orderBy(F.desc("level"))
     while True:
-        inner = core.where("core > 1")
-        ends = pairs.join(inner.select(F.col("node").alias("a"), F.col("core").alias("own")), "a")
-        ends = ends.join(inner.select(F.col("node").alias("b"), F.col("core").alias("other")), "b")
-        standing = ends.groupBy("a", F.least("own", "other").alias("level")).agg(F.count(F.lit(1)).alias("n"))
-        upwards = Window.partitionBy("a").orderBy(F.desc("level"))
-        reached = standing.withColumn("n", F.sum("n").over(upwards)).groupBy("a").agg(F.max(F.least("level", "n")).alias("core"))
-        fallen = inner.select("node").join(reached.withColumnRenamed("a", "node"), "node", "left").select("node", F.coalesce("core", F.lit(1)).alias("core"))
-        core = saved(fallen, "core-numbers")
-        now = tuple(core.agg(F.count(F.lit(1)), F.sum("core")).first())
-        if now == total:
+        ends = lists.join(shaken.withColumnRenamed("core", "own"), "node").select(F.col("node").alias("b"), F.explode("others").alias("node"), "own")
+        standing = ends.join(core, "node").groupBy("b", "own", F.least("own", "core").alias("level")).agg(F.count(F.lit(1)).alias("n"))
+        reached = standing.withColumn("n", F.sum("n").over(upwards)).groupBy("b", "own").agg(F.max(F.least("level", "n")).alias("now"))
+        fallen = saved(reached.where("now < own").withColumnRenamed("b", "node"), "fallen")
+        if fallen.isEmpty():
             break
-        total = now
-    told = degrees.join(core, "node", "left")
-    return told.select("node.id", "node.id_type", "links", F.coalesce("core", F.lit(1)).cast("long").alias("core"))
+        core = core.join(fallen, "node", "left").select("node", F.coalesce("now", "core").alias("core"))
+        core = saved(core, "core-numbers")
+        passed = lists.join(fallen, "node").select(F.explode("others").alias("node"), "now", "own")
+        passed = passed.groupBy("node").agg(F.min("now").alias("low"), F.max("own").alias("high"))
+        shaken = core.join(passed, "node").where("core > low and core <= high").select("node", "core")
+    lists.unpersist()
+    return names.join(degrees, "node").join(core, "node").select("id", "id_type", "links", "core")
 
 
 def shared_neighbours(edges: DataFrame) -> DataFrame:
