@@ -14,15 +14,6 @@ from pyspark.sql import functions as F
 from idsift.session import saved
 
 
-def linked_pairs(edges: DataFrame) -> DataFrame:
-    """Each linked pair once: ``a`` < ``b``, structs of ``id`` and ``id_type`` in binary order."""
-    source = F.struct("id", "id_type")
-    neighbour = F.struct(F.col("neighbour_id").alias("id"), F.col("neighbour_id_type").alias("id_type"))
-    whole = edges.dropna(subset=["id", "id_type", "neighbour_id", "neighbour_id_type"])
-    pairs = whole.select(F.least(source, neighbour).alias("a"), F.greatest(source, neighbour).alias("b"))
-    return pairs.where("a <> b").distinct()
-
-
 def number(salt: int, id_column: str, type_column: str) -> Column:
     """A 64-bit number for an identifier."""
     return F.xxhash64(F.lit(salt), id_column, type_column)
@@ -106,30 +97,30 @@ def shared_neighbours(edges: DataFrame) -> DataFrame:
     links. Towards better-linked ones, nobody has more links than the square root of twice
     the number of pairs, so hubs cost no more than others.
     """
-    pairs = saved(linked_pairs(edges), "linked-pairs")
-    degrees = saved(both_ways(pairs).groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")), "degrees")
+    pairs, names = numbered_links(edges)
+    degrees = link_counts(pairs)
     ends = pairs.join(degrees.select(F.col("node").alias("a"), F.col("links").alias("a_links")), "a")
-    ends = saved(ends.join(degrees.select(F.col("node").alias("b"), F.col("links").alias("b_links")), "b"), "pair-degrees")
-    one, other = F.struct(F.col("a_links").alias("links"), F.col("a").alias("node")), F.struct(F.col("b_links").alias("links"), F.col("b").alias("node"))
-    upwards = saved(ends.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")), "links-upwards")
-    first, second = upwards.select("low", F.col("high").alias("mid")), upwards.select("low", F.col("high").alias("top"))
-    corners = first.join(second, "low").where("mid < top")
-    closed = corners.join(upwards.select(F.col("low").alias("mid"), F.col("high").alias("top")), ["mid", "top"])
-    sides = F.explode(F.array(*[F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in (("low", "mid"), ("low", "top"), ("mid", "top"))]))
-    sides = closed.select(sides.alias("side")).select(
-        F.least("side.x.node", "side.y.node").alias("a"), F.greatest("side.x.node", "side.y.node").alias("b")
+    ends = ends.join(degrees.select(F.col("node").alias("b"), F.col("links").alias("b_links")), "b")
+    swap = F.expr("a_links > b_links or (a_links = b_links and a > b)")
+    upwards = ends.select(
+        *[F.when(swap, F.col(y)).otherwise(F.col(x)).alias(name) for x, y, name in (("a", "b", "low"), ("b", "a", "high"), ("a_links", "b_links", "low_links"), ("b_links", "a_links", "high_links"))]
     )
-    counted = ends.join(sides.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")), ["a", "b"], "left")
+    upwards = saved(upwards, "links-upwards")
+    first = upwards.select("low", F.col("high").alias("mid"), F.col("high_links").alias("mid_links"))
+    second = upwards.select("low", F.col("high").alias("top"), F.col("high_links").alias("top_links"))
+    corners = first.join(second, "low").where("mid_links < top_links or (mid_links = top_links and mid < top)").select("low", "mid", "top")
+    closed = corners.join(upwards.select(F.col("low").alias("mid"), F.col("high").alias("top")), ["mid", "top"])
+    sides = F.explode(F.array(*[F.struct(F.col(x).alias("low"), F.col(y).alias("high")) for x, y in (("low", "mid"), ("low", "top"), ("mid", "top"))]))
+    sides = closed.select(sides.alias("side")).groupBy("side.low", "side.high").agg(F.count(F.lit(1)).alias("shared"))
     shared = F.coalesce("shared", F.lit(0)).cast("long")
-    around = F.col("a_links") + F.col("b_links") - 2 - shared
-    return counted.select(
-        "a.id",
-        "a.id_type",
-        F.col("b.id").alias("other_id"),
-        F.col("b.id_type").alias("other_id_type"),
-        shared.alias("shared"),
-        F.when(around > 0, shared / around).otherwise(0.0).alias("overlap"),
-    )
+    around = F.col("low_links") + F.col("high_links") - 2 - shared
+    overlap = F.when(around > 0, shared / around).otherwise(0.0)
+    counted = upwards.join(sides, ["low", "high"], "left").select("low", "high", shared.alias("shared"), overlap.alias("overlap"))
+    named = F.struct("id", "id_type")
+    told = counted.join(names.select(F.col("node").alias("low"), named.alias("one")), "low").drop("low")
+    told = told.join(names.select(F.col("node").alias("high"), named.alias("other")), "high")
+    told = told.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "shared", "overlap")
+    return told.select("a.id", "a.id_type", F.col("b.id").alias("other_id"), F.col("b.id_type").alias("other_id_type"), "shared", "overlap")
 
 
 def abuse_spread(edges: DataFrame, labels: DataFrame, follow: float = 0.85) -> DataFrame:

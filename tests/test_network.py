@@ -100,12 +100,19 @@ def test_spread_needs_few_rounds(spark, tables):
     assert 0 < sum(name == "spread" for name, _ in tables) <= 30
 
 
-@pytest.mark.parametrize("job", [network.core_numbers])
+@pytest.mark.parametrize("job", [network.core_numbers, network.shared_neighbours])
 def test_links_are_saved_as_numbers(spark, tables, job):
     job(spark.createDataFrame(invented_links(6, 10, 30), SCHEMA))
     assert len(tables) > 2 and {kind for name, columns in tables if name != "names" for kind in columns.values()} == {"bigint"}
 
 
+def test_identifiers_with_equal_numbers_are_numbered_anew(spark, monkeypatch):
+    df = spark.createDataFrame(invented_links(7, 20, 60), SCHEMA)
+    want, number = sorted(map(tuple, network.shared_neighbours(df).collect())), network.number
+    monkeypatch.setattr(network, "number", lambda salt, *columns: number(salt, *columns) % (10**18 if salt else 7))
+    assert sorted(map(tuple, network.shared_neighbours(df).collect())) == want
+
+
 def test_cases_are_ranked_by_verdicts_flags_and_attempts(spark):
     groups = [("a", "t", "a", "t", 3), ("b", "t", "a", "t", 3), ("c", "t", "a", "t", 3), ("x", "t", "x", "t", 2), ("y", "t", "x", "t", 2), ("p", "t", "p", "t", 1)]
     found = spark.createDataFrame(groups, "id string, id_type string, group_id string, group_id_type string, members long")
